@@ -2,6 +2,7 @@
 
 from cardwatch.functions.columns import (
     exact_percent,
+    exact_ratio,
     iso_utc_text,
     nan_to_null,
     round_half_up,
@@ -13,6 +14,7 @@ from cardwatch.functions.columns import (
 
 __all__ = [
     "exact_percent",
+    "exact_ratio",
     "iso_utc_text",
     "nan_to_null",
     "round_half_up",

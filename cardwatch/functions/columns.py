@@ -43,6 +43,15 @@ def exact_percent(part: Column | str, whole: Column | str, scale: int = 2) -> Co
     return F.when(whole != 0, quotient / F.lit(float(unit)))
 
 
+def exact_ratio(num: Column | str, den: Column | str, scale: int = 2) -> Column:
+    """``num / den`` for non-negative integers, rounded half-up to ``scale`` decimals exactly."""
+    num, den = _col(num).cast("long"), _col(den).cast("long")
+    unit = 10**scale
+    top = num * F.lit(2 * unit) + den
+    bottom = den * F.lit(2)
+    return F.when(den != 0, ((top - F.pmod(top, bottom)) / bottom) / F.lit(float(unit)))
+
+
 def standin_score(txn_id: Column | str = "txn_id", label: Column | str = "is_fraud") -> Column:
     """A deterministic stand-in fraud score for evaluating metrics without a model.
 

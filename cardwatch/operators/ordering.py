@@ -131,10 +131,11 @@ def running_totals(
     values: Sequence[str],
     buckets: int = 64,
     suffix: str = "_cum",
+    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``<value><suffix>``: the sum of ``value`` over rows of the same ``part`` with ``order`` <= this row's.
 
-    ``df`` has one row per (part, order) value (aggregate first). Rows are put
+    ``df`` has one row per (part, order, *tiebreak) value (aggregate first). Rows are put
     into order buckets by approximate quantile edges per part; bucket totals
     (at most ``buckets`` per part) are prefix-summed, broadcast back, and the
     window runs inside each (part, bucket) only. The edges affect balance, not
@@ -157,8 +158,43 @@ def running_totals(
         "_bucket",
         *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"_{v}_offset") for v in values],
     )
-    within = Window.partitionBy(*part, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(*part, "_bucket").orderBy(order, *tiebreak).rowsBetween(Window.unboundedPreceding, 0)
     out = bucketed.join(F.broadcast(offsets), [*part, "_bucket"], "left")
     for v in values:
         out = out.withColumn(f"{v}{suffix}", F.sum(v).over(within) + F.col(f"_{v}_offset"))
     return out.drop("_bucket", *[f"_{v}_offset" for v in values])
+
+
+def positions_by_weight(
+    df: DataFrame,
+    order: str,
+    weight: str,
+    tiebreak: Sequence[str] = (),
+    chunk: int = 1_000_000,
+    name: str = "position",
+) -> DataFrame:
+    """Expand each row into ``weight`` rows numbered consecutively in (order, *tiebreak) order from 0.
+
+    ``df`` holds distinct rows with a count of copies in ``weight``. Start
+    positions come from ``running_totals``; rows with more than ``chunk``
+    copies are first cut into chunk descriptors that are spread over tasks
+    before expansion, so one heavily repeated row never lands in one task.
+    """
+    cum = running_totals(df, [], order, [weight], tiebreak=tiebreak)
+    cum = cum.withColumn("_start", F.col(f"{weight}_cum") - F.col(weight)).drop(f"{weight}_cum")
+    keep = [c for c in df.columns if c != weight]
+    small = cum.filter(F.col(weight) <= chunk).select(
+        *keep, F.explode(F.sequence(F.col("_start"), F.col("_start") + F.col(weight) - 1)).alias(name)
+    )
+    chunks = cum.filter(F.col(weight) > chunk).select(
+        *keep,
+        "_start",
+        weight,
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(weight) - 1) / F.lit(chunk)).cast("long"))).alias(
+            "_chunk"
+        ),
+    )
+    lo = F.col("_start") + F.col("_chunk") * F.lit(chunk)
+    hi = F.least(lo + F.lit(chunk), F.col("_start") + F.col(weight)) - 1
+    big = chunks.repartition(F.col("_chunk")).select(*keep, F.explode(F.sequence(lo, hi)).alias(name))
+    return small.unionByName(big)
