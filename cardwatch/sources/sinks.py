@@ -19,3 +19,45 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def read_or_empty(spark, path: str, schema: str) -> DataFrame:
+    """Read a Parquet table at ``path``; a table that does not exist yet reads as empty."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def append_new_keys(
+    spark,
+    batch: DataFrame,
+    path: str,
+    key: str,
+    schema: str,
+    partition_by: list[str] | None = None,
+) -> int:
+    """Append the rows of ``batch`` whose ``key`` is not yet in the table at ``path``.
+
+    ``batch`` must hold one row per key already. The existing keys are read
+    with only the key column (an anti join), so appending the same batch twice
+    equals appending it once. Returns the number of rows appended. Safe for
+    one writer at a time.
+    """
+    existing = read_or_empty(spark, path, schema).select(key)
+    new_rows = batch.join(existing, key, "left_anti")
+    new_rows = new_rows.persist()
+    try:
+        n = new_rows.count()
+        if n:
+            writer = new_rows.write.mode("append")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(path)
+        return n
+    finally:
+        new_rows.unpersist()
