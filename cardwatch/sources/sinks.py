@@ -61,3 +61,30 @@ def append_new_keys(
         return n
     finally:
         new_rows.unpersist()
+
+
+SNAPSHOT_MANIFEST_SCHEMA = "version INT, path STRING, written_at TIMESTAMP"
+
+
+def latest_snapshot_version(spark, root: str) -> tuple[int, str] | None:
+    """The newest published (version, path) under ``root``, or None before the first one."""
+    manifest = read_or_empty(spark, f"{root}/_versions", SNAPSHOT_MANIFEST_SCHEMA)
+    row = manifest.orderBy(manifest.version.desc()).limit(1).collect()
+    return (row[0].version, row[0].path) if row else None
+
+
+def publish_snapshot(spark, df: DataFrame, root: str) -> tuple[int, str]:
+    """Write ``df`` as the next version under ``root``, never over an existing one, and record it.
+
+    Readers of earlier versions are unaffected; the manifest row is written
+    last, so a failed write leaves no visible version.
+    """
+    from datetime import datetime, timezone
+
+    latest = latest_snapshot_version(spark, root)
+    version = (latest[0] if latest else 0) + 1
+    path = f"{root}/v{version:06d}"
+    df.write.mode("errorifexists").parquet(path)
+    row = spark.createDataFrame([(version, path, datetime.now(timezone.utc))], SNAPSHOT_MANIFEST_SCHEMA)
+    row.write.mode("append").parquet(f"{root}/_versions")
+    return version, path
