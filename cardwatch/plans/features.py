@@ -146,14 +146,23 @@ def training_features(spark: SparkSession, folder: str) -> DataFrame:
     return _training_features(spark, split.train, merchant_features(spark, folder))
 
 
-def _training_features(spark: SparkSession, train: DataFrame, features: DataFrame) -> DataFrame:
-    as_of = train.agg(F.max("event_timestamp")).first()[0]
+def merchant_snapshot_as_of(features: DataFrame, as_of) -> DataFrame:
+    """Newest merchant feature row per category within one TTL before ``as_of``, keyed as ``_key``."""
     snapshot = feat.newest_per_entity(features, ["merchant_category"], start=as_of - feat.FEATURE_TTL, end=as_of)
-    snapshot = snapshot.select(
+    return snapshot.select(
         F.col("merchant_category").alias("_key"), *feat.FEATURE_COLUMNS, F.col("event_timestamp").alias("feature_timestamp")
     )
-    joined = feat.join_small(train, snapshot, F.col("merchant_category") == F.col("_key")).drop("_key")
-    return joined.select(*train.columns, *feat.FEATURE_COLUMNS, "feature_timestamp")
+
+
+def attach_snapshot(rows: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Left-join a per-category snapshot (from ``merchant_snapshot_as_of``) onto rows; the row count is kept."""
+    joined = feat.join_small(rows, snapshot, F.col("merchant_category") == F.col("_key")).drop("_key")
+    return joined.select(*rows.columns, *feat.FEATURE_COLUMNS, "feature_timestamp")
+
+
+def _training_features(spark: SparkSession, train: DataFrame, features: DataFrame) -> DataFrame:
+    as_of = train.agg(F.max("event_timestamp")).first()[0]
+    return attach_snapshot(train, merchant_snapshot_as_of(features, as_of))
 
 
 TRAINING_FEATURES_SQL = f"""
