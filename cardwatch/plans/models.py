@@ -348,27 +348,27 @@ def champion_challenger_compare(spark: SparkSession, folder: str) -> DataFrame:
     scored = {}
     for alias in (CHAMPION, CHALLENGER):
         stored, info = load_version(spark, folder, alias)
-        rows = _test_rows(data, stored.vocabulary)
-        scored[alias] = score_rows(stored, info, rows, ["txn_id", "is_fraud"]).withColumnRenamed("is_fraud", "verdict")
-    both = scored[CHAMPION].alias("a").join(scored[CHALLENGER].alias("b"), "txn_id")
-    disagreements = both.agg(
+        rows = _test_rows(data, stored.vocabulary).withColumnRenamed("is_fraud", "label")
+        scored[alias] = score_rows(stored, info, rows, ["txn_id", "label"])
+    champion = scored[CHAMPION].select("txn_id", F.col("is_fraud").alias("_champion_verdict"))
+    challenger = scored[CHALLENGER].select("txn_id", F.col("is_fraud").alias("_challenger_verdict"))
+    disagreements = champion.join(challenger, "txn_id").agg(
         F.count(F.lit(1)).alias("common_rows"),
-        F.count_if(F.col("a.verdict") != F.col("b.verdict")).alias("disagreements"),
+        F.count_if(F.col("_champion_verdict") != F.col("_challenger_verdict")).alias("disagreements"),
     ).first()
     out = []
     for alias, df in scored.items():
-        df = df.withColumnRenamed("is_fraud", "label") if "label" in df.columns else df
         cm = df.agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("verdict")).alias("flagged"),
-            F.count_if(F.col("verdict") & (F.col("is_fraud") == 1)).alias("tp"),
-            F.count_if(F.col("verdict") & (F.col("is_fraud") != 1)).alias("fp"),
-            F.count_if(~F.col("verdict") & (F.col("is_fraud") == 1)).alias("fn"),
+            F.count_if(F.col("is_fraud")).alias("flagged"),
+            F.count_if(F.col("is_fraud") & (F.col("label") == 1)).alias("tp"),
+            F.count_if(F.col("is_fraud") & (F.col("label") != 1)).alias("fp"),
+            F.count_if(~F.col("is_fraud") & (F.col("label") == 1)).alias("fn"),
             F.first("model_version").alias("model_version"),
             F.first("threshold").alias("threshold"),
         ).first()
-        auc = ev.roc_auc(df, "_probability", "is_fraud").first()["roc_auc"]
-        ap = ev.average_precision(df, "_probability", "is_fraud").first()["average_precision"]
+        auc = ev.roc_auc(df, "_probability", "label").first()["roc_auc"]
+        ap = ev.average_precision(df, "_probability", "label").first()["average_precision"]
         tp, fp, fn = cm["tp"], cm["fp"], cm["fn"]
         precision = tp / (tp + fp) if tp + fp else 0.0
         recall = tp / (tp + fn) if tp + fn else 0.0
