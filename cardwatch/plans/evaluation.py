@@ -168,3 +168,46 @@ OPTIMAL_THRESHOLD_SQL = f"""
 WITH sweep AS ({THRESHOLD_SWEEP_SQL})
 SELECT threshold, tp, fp, fn, cost, f1 FROM sweep ORDER BY cost, f1 DESC, threshold LIMIT 1
 """
+
+
+RUN_RECORD_SCHEMA = "run_id STRING, params MAP<STRING, STRING>, metrics MAP<STRING, DOUBLE>"
+
+
+def run_record(spark: SparkSession, run_id: str, balance, counts: tuple[int, int], metrics: dict[str, float]) -> DataFrame:
+    """One run row: class balance and split sizes plus the tuned threshold as parameters, the metrics as a map."""
+    metrics = dict(metrics)
+    threshold = metrics.pop("optimal_threshold")
+    params = {
+        "class_0_count": str(balance["class_0_count"]),
+        "class_1_count": str(balance["class_1_count"]),
+        "imbalance_ratio": f"{balance['imbalance_ratio']:.2f}",
+        "train_samples": str(counts[0]),
+        "test_samples": str(counts[1]),
+        "optimal_threshold": repr(float(threshold)),
+    }
+    clean = {k: (None if v is None else float(v)) for k, v in metrics.items()}
+    return spark.createDataFrame([(run_id, params, clean)], RUN_RECORD_SCHEMA)
+
+
+def run_log(spark: SparkSession, folder: str, run_id: str = "standin", runs_path: str | None = None) -> DataFrame:
+    """Assemble one training-run record from the stand-in scores of both splits and append it to the run table.
+
+    Parameters hold the class balance of the training split, the split sizes
+    and the tuned threshold; metrics hold accuracy, precision, recall and F1
+    at score > 0.5, ROC AUC and average precision per split, and the cost and
+    F1 at the tuned threshold. Only aggregated single rows reach the driver.
+    """
+    from cardwatch.operators.labelled import class_balance
+    from cardwatch.plans.models import evaluate_scores
+    from cardwatch.session import new_run_dir
+
+    split = time_split(spark, folder)
+    train = with_standin_score(split.train, "probability")
+    test = with_standin_score(split.test, "probability")
+    metrics = evaluate_scores(train, test)
+    balance = class_balance(split.train).first()
+    counts = (split.cutoff.first_rows, split.cutoff.rows - split.cutoff.first_rows)
+    record = run_record(spark, run_id, balance, counts, metrics)
+    runs_path = runs_path or new_run_dir(spark, "runs") + "/runs"
+    record.write.mode("append").parquet(runs_path)
+    return record

@@ -170,7 +170,7 @@ def stream_prediction_stats(spark: SparkSession, folder: str, out_dir: str | Non
     return read_stream_stats(spark, f"{out_dir}/state")
 
 
-PREDICTION_STATS_TOTALS_SQL = """
+STREAM_PREDICTION_STATS_SQL = """
 WITH first_log AS (
   SELECT * FROM prediction_log
   QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY predicted_at) = 1
@@ -182,6 +182,12 @@ FROM first_log GROUP BY merchant_category
 """
 
 
+STREAM_PREDICTION_LOG_SQL = """
+SELECT * FROM prediction_log
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY predicted_at) = 1
+"""
+
+
 # -- drift check after each batch ------------------------------------------------------------------
 
 def drift_handler(spark: SparkSession, train: DataFrame, log: BatchLedger, drift_log: str, name: str) -> BatchHandler:
