@@ -126,7 +126,7 @@ def average_precision(df: DataFrame, score: str, label: str, by: Sequence[str] =
     Null when a group has no positives.
     """
     curve = score_curve(df, score, label, by)
-    term = (F.col("pos") / F.col("P")) * (F.col("tp") / (F.col("tp") + F.col("fp")))
+    term = F.try_divide(F.col("pos"), F.col("P")) * F.try_divide(F.col("tp"), F.col("tp") + F.col("fp"))
     agg = curve.groupBy(*by).agg(F.sum(term).alias("_ap"), F.first("P").alias("P"))
     return agg.select(*by, F.when(F.col("P") > 0, F.col("_ap")).alias("average_precision"))
 
