@@ -58,6 +58,11 @@ FROM train WHERE merchant_category IS NOT NULL GROUP BY merchant_category
 """
 
 
+def merchant_stats_of_distinct(transactions: DataFrame) -> DataFrame:
+    """Merchant features over all distinct transactions (copies count once)."""
+    return feat.merchant_stats(distinct_by(transactions, ["txn_id"]))
+
+
 def online_feature_materialize(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The serving snapshot: newest merchant feature row per category in [start, end], published as a new version."""
     snapshot = feat.newest_per_entity(
