@@ -25,34 +25,64 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+# Width of the first time buckets of a split search (about 9.5 hours): a century is ~90,000 buckets.
+TIME_BUCKET_MICROS = 1 << 35
+# Candidate rows collected to the driver once a search has narrowed to them.
+LOCAL_ROWS = 4096
 
 
 def micros_to_datetime(micros: int) -> datetime:
     return _EPOCH + timedelta(microseconds=micros)
 
 
+def _bucket_counts(df: DataFrame, c: str, lo: int, width: int) -> list[tuple[int, int]]:
+    bucket = F.floor((F.col(c) - F.lit(lo)) / F.lit(width)).cast("long")
+    return sorted((r[0], r[1]) for r in df.groupBy(bucket.alias("b")).count().collect())
+
+
+def _pick(counts: list[tuple[int, int]], k: int) -> tuple[int, int, int]:
+    """(bucket, rows before it, rows in it) for the bucket holding the k-th row."""
+    seen = 0
+    for b, cnt in counts:
+        if seen + cnt >= k:
+            return b, seen, cnt
+        seen += cnt
+    raise ValueError(f"asked for row {k} of {seen}")
+
+
 def kth_smallest(
     keys: DataFrame,
     cols: Sequence[str],
     k: int,
     buckets: int = 2048,
     local_rows: int = 4096,
+    first_width: int | None = None,
 ) -> tuple:
     """The k-th smallest (1-based) row of ``keys`` in lexicographic order of ``cols``.
 
     ``keys`` holds distinct, non-null integer columns. Each pass counts rows in
     equal-width buckets of the current column and keeps the bucket holding the
     k-th row; a bucket's width shrinks by ``buckets`` per pass, so a 64-bit
-    column needs at most six passes. Once few rows remain they are collected
-    (at most ``local_rows``).
+    column needs at most six passes. With ``first_width`` the first pass uses
+    buckets of that fixed width from 0 and needs no range scan first. Once at
+    most ``local_rows`` rows remain they are collected.
     """
     cols = list(cols)
     current = keys.select(*cols)
-    for c in cols:
+    known: tuple[int, int] | None = None  # rows left and, once known, nothing else
+    for i, c in enumerate(cols):
+        if i == 0 and first_width:
+            counts = _bucket_counts(current, c, 0, first_width)
+            b, before, n = _pick(counts, k)
+            k -= before
+            start = b * first_width
+            current = current.filter((F.col(c) >= F.lit(start)) & (F.col(c) < F.lit(start + first_width)))
+            known = (n, 0)
         while True:
-            n, lo, hi = current.agg(
-                F.count(F.lit(1)), F.min(c), F.max(c)
-            ).first()
+            if known is not None and known[0] <= local_rows:
+                rows = sorted(tuple(r) for r in current.collect())
+                return rows[k - 1]
+            n, lo, hi = current.agg(F.count(F.lit(1)), F.min(c), F.max(c)).first()
             if n < k:
                 raise ValueError(f"asked for row {k} of {n}")
             if n <= local_rows:
@@ -60,20 +90,14 @@ def kth_smallest(
                 return rows[k - 1]
             if lo == hi:
                 current = current.filter(F.col(c) == F.lit(lo))
+                known = None
                 break
             width = (hi - lo) // buckets + 1
-            bucket = F.floor((F.col(c) - F.lit(lo)) / F.lit(width)).cast("long")
-            counts = sorted(
-                (r[0], r[1]) for r in current.groupBy(bucket.alias("b")).count().collect()
-            )
-            seen = 0
-            for b, cnt in counts:
-                if seen + cnt >= k:
-                    break
-                seen += cnt
-            k -= seen
+            b, before, cnt = _pick(_bucket_counts(current, c, lo, width), k)
+            k -= before
             start = lo + b * width
             current = current.filter((F.col(c) >= F.lit(start)) & (F.col(c) < F.lit(start + width)))
+            known = (cnt, 0)
     rows = sorted(tuple(r) for r in current.collect())
     return rows[k - 1]
 
@@ -107,16 +131,40 @@ def time_cutoff(df: DataFrame, ts: str, key: str, fraction: float) -> TimeCutoff
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        n = keys.count()
+        # One pass counts rows per fixed time bucket; it gives the total and the first narrowing.
+        width = TIME_BUCKET_MICROS
+        counts = _bucket_counts(keys, "t", 0, width)
+        n = sum(cnt for _, cnt in counts)
         first = math.floor(Fraction(str(fraction)) * n)
         if first == 0:
             return TimeCutoff(None, None, n, 0)
-        t, k = kth_smallest(keys, ["t", "k"], first)
+        b, before, in_bucket = _pick(counts, first)
+        inside = keys.filter((F.col("t") >= F.lit(b * width)) & (F.col("t") < F.lit((b + 1) * width)))
+        if in_bucket <= LOCAL_ROWS:
+            t, k = sorted(tuple(r) for r in inside.select("t", "k").collect())[first - before - 1]
+        else:
+            t, k = kth_smallest(inside, ["t", "k"], first - before, local_rows=LOCAL_ROWS)
         return TimeCutoff(int(t), int(k), n, first)
     finally:
         keys.unpersist()
 
 
+def count_below(edges: Column, value: Column, n_edges: int) -> Column:
+    """Number of entries of the sorted array ``edges`` (length ``n_edges``) that are < ``value``.
+
+    A binary search written as nested CASE expressions: about log2(n_edges)
+    comparisons per row, all in generated code.
+    """
+
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(F.element_at(edges, mid + 1) < value, search(mid + 1, hi)).otherwise(search(lo, mid))
+
+    return search(0, n_edges)
+
+
 def _bucket_edges(df: DataFrame, part: Sequence[str], order: str, buckets: int) -> DataFrame:
     probs = [i / buckets for i in range(1, buckets)]
     return df.groupBy(*part).agg(
@@ -148,9 +196,7 @@ def running_totals(
     else:
         one = F.lit(1).alias("_one")
         with_edges = df.select("*", one).join(F.broadcast(edges.select("*", one)), "_one").drop("_one")
-    bucketed = with_edges.withColumn(
-        "_bucket", F.size(F.filter("_edges", lambda e: e < F.col(order)))
-    ).drop("_edges")
+    bucketed = with_edges.withColumn("_bucket", count_below(F.col("_edges"), F.col(order), buckets - 1)).drop("_edges")
     totals = bucketed.groupBy(*part, "_bucket").agg(*[F.sum(v).alias(v) for v in values])
     before = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

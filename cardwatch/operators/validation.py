@@ -32,6 +32,17 @@ _NUMBER_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 _NAN_TEXT = r"^\s*[+-]?(?i)nan\s*$"
 
 
+def materialize_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Compute ``cols`` once per row and expose them as plain columns.
+
+    The columns pass through a one-row generator. A filter on them can then
+    not be pushed below it by substituting their (costly) expressions into
+    the predicate, which would evaluate every JSON extraction many times.
+    """
+    keep = [c for c in df.columns if c not in cols]
+    return df.select(*keep, F.inline(F.array(F.struct(*[F.col(c) for c in cols]))))
+
+
 def _json_type_name(kind: Column) -> Column:
     """Python-style type name of a JSON value from its variant schema."""
     return (
@@ -114,7 +125,8 @@ def parse_requests(df: DataFrame, body: str = "body") -> DataFrame:
         # A fraction sent for an integer field is reported as a float.
         out = out.withColumn(f"_{f}_type", F.when(F.col(f"_{f}_bad"), _json_type_name(kind)))
     drop = ["_v"] + [c for f in REQUEST_FIELDS for c in (f"_{f}_v", f"_{f}_kind", f"_{f}_bad")]
-    return out.drop(*drop)
+    parsed_cols = ["body_ok", *REQUEST_FIELDS, "bad_fields", *[f"_{f}_type" for f in REQUEST_FIELDS]]
+    return materialize_columns(out.drop(*drop), parsed_cols)
 
 
 def _python_list_text(values: Sequence[str]) -> str:
@@ -157,7 +169,8 @@ def validate_requests(parsed: DataFrame, categories: Sequence[str] = MERCHANT_CA
         .when(~c.isin(*categories), F.format_string(f"merchant_category must be one of {allowed} (got '%s')", c))
     )
     errors = F.array_compact(F.array(amount_err, hour_err, day_err, cat_err))
-    return parsed.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
+    checked = parsed.withColumn("errors", errors)
+    return materialize_columns(checked, ["errors"]).withColumn("valid", F.size("errors") == 0)
 
 
 def parse_and_validate(requests: DataFrame, categories: Sequence[str] = MERCHANT_CATEGORIES) -> DataFrame:
