@@ -81,3 +81,37 @@ def iso_utc_text(ts: Column | str) -> Column:
 def weekday_label(day: Column | str) -> Column:
     """Weekday number 0..6 (Monday = 0) to its short label."""
     return F.get(F.array(*[F.lit(x) for x in WEEKDAY_LABELS]), _col(day))
+
+
+def parse_utc(text: Column | str, fmt: str | None = None) -> Column:
+    """Text to a UTC instant; with ANSI mode on, malformed text fails the job instead of becoming null."""
+    return F.to_timestamp(_col(text), fmt) if fmt else F.to_timestamp(_col(text))
+
+
+def time_offset(end: Column | str, days: int = 0, seconds: Column | int = 0) -> Column:
+    """``end - days + seconds``: an instant moved back by whole days and forward by seconds."""
+    secs = _col(seconds) if isinstance(seconds, Column) else F.lit(seconds)
+    back = F.make_dt_interval(F.lit(days), F.lit(0), F.lit(0), F.lit(0))
+    return _col(end) - back + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs.cast("decimal(18,6)"))
+
+
+def drift_stats_json(drifted: Column | str = "drifted_columns", stats: Column | str = "column_stats") -> Column:
+    """The drifted-column list and the per-column statistics map as one JSON text."""
+    return F.to_json(F.struct(_col(drifted).alias("drifted_columns"), _col(stats).alias("column_stats")))
+
+
+# Schema of the JSON text written by ``drift_stats_json``.
+DRIFT_STATS_JSON_SCHEMA = (
+    "drifted_columns ARRAY<STRING>, column_stats MAP<STRING, STRUCT<ks_statistic: DOUBLE, p_value: DOUBLE>>"
+)
+
+
+def drift_stats_from_json(text: Column | str) -> Column:
+    """Read back the struct written by ``drift_stats_json``."""
+    return F.from_json(_col(text), DRIFT_STATS_JSON_SCHEMA)
+
+
+def stable_request_id(*keys: Column | str) -> Column:
+    """A request id derived from a stable source key, so replays and retries map to the same id."""
+    parts = [F.coalesce(_col(k).cast("string"), F.lit("")) for k in keys]
+    return F.sha2(F.concat_ws("\u0001", *parts), 256)

@@ -99,6 +99,11 @@ def newest(df: DataFrame, n: int, ts: str, key: str) -> DataFrame:
     return df.orderBy(F.col(ts).desc(), F.col(key).desc()).limit(n)
 
 
+def head_rows(df: DataFrame, n: int, ts: str, key: str) -> DataFrame:
+    """The first ``n`` rows in (ts, key) order: a preview or a model input example."""
+    return df.orderBy(F.col(ts).asc(), F.col(key).asc()).limit(n)
+
+
 def recent_by_verdict(first: DataFrame, n: int = 50, verdict: str = "all") -> DataFrame:
     """Take the newest ``n`` rows, then keep all, fraud-only or legitimate-only ones."""
     top = newest(first, n, "predicted_at", "request_id")

@@ -9,8 +9,15 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with headed CSV (no index column)."""
-    df.write.mode("overwrite").option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(path)
+    """Overwrite ``path`` with headed CSV (no index column); text is written byte for byte, spaces included."""
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -85,3 +85,17 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def read_csv(spark: SparkSession, path: str, name: str = "transactions") -> DataFrame:
+    """Read headed CSV files (such as a written train or test split) with table ``name``'s schema."""
+    use_utc(spark)
+    return (
+        spark.read.schema(SCHEMAS[name])
+        .option("header", True)
+        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
+        # An empty field is null and a quoted "" is empty text: no text stands for null.
+        .option("nullValue", "\u0000")
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )

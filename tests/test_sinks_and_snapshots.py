@@ -62,3 +62,26 @@ def test_first_incremental_run_starts_one_ttl_back(spark, sf001):
     out = feature_jobs.materialize_incremental(spark, read_table(spark, sf001, "merchant_features"), root, end)
     lo = end.replace(tzinfo=None) - feat.FEATURE_TTL
     assert out.filter((F.col("event_timestamp") < F.lit(lo)) | (F.col("event_timestamp") > F.lit(end.replace(tzinfo=None)))).count() == 0
+
+
+def test_csv_round_trip_is_exact_on_odd_rows(spark, odd):
+    from cardwatch.sources.sinks import write_csv
+    from cardwatch.sources.tables import read_csv
+
+    txns = read_table(spark, odd, "transactions")
+    path = scratch() + "/csv"
+    write_csv(txns, path)
+    back = read_csv(spark, path)
+    assert back.count() == txns.count()
+    assert back.exceptAll(txns).count() == 0 and txns.exceptAll(back).count() == 0
+
+
+def test_drift_stats_json_round_trip(spark):
+    from cardwatch.functions.columns import drift_stats_from_json, drift_stats_json
+
+    df = spark.createDataFrame(
+        [(["hour"], {"hour": (0.18, 0.0027), "amount": (0.05, 0.7)}), ([], {})],
+        "drifted_columns ARRAY<STRING>, column_stats MAP<STRING, STRUCT<ks_statistic: DOUBLE, p_value: DOUBLE>>",
+    )
+    back = df.select(drift_stats_from_json(drift_stats_json()).alias("x")).select("x.*")
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
