@@ -29,6 +29,8 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 TIME_BUCKET_MICROS = 1 << 35
 # Candidate rows collected to the driver once a search has narrowed to them.
 LOCAL_ROWS = 4096
+# Largest group a single window task may sort for running totals; beyond it they are bucketed.
+WINDOW_ROW_LIMIT = 2_000_000
 
 
 def micros_to_datetime(micros: int) -> datetime:
@@ -180,6 +182,7 @@ def running_totals(
     buckets: int = 64,
     suffix: str = "_cum",
     tiebreak: Sequence[str] = (),
+    window_rows: int | None = WINDOW_ROW_LIMIT,
 ) -> DataFrame:
     """Add ``<value><suffix>``: the sum of ``value`` over rows of the same ``part`` with ``order`` <= this row's.
 
@@ -188,8 +191,21 @@ def running_totals(
     (at most ``buckets`` per part) are prefix-summed, broadcast back, and the
     window runs inside each (part, bucket) only. The edges affect balance, not
     the result.
+
+    The rows per ``part`` are counted first: when no part has more than
+    ``window_rows`` rows, one window per part is cheaper and each task holds
+    a bounded number of rows, so that plan is used instead (``None`` always
+    buckets).
     """
     part = list(part)
+    if window_rows is not None:
+        largest = df.groupBy(*part).count().agg(F.max("count")).first()[0] or 0
+        if largest <= window_rows:
+            per_part = Window.partitionBy(*part).orderBy(order, *tiebreak).rowsBetween(Window.unboundedPreceding, 0)
+            out = df
+            for v in values:
+                out = out.withColumn(f"{v}{suffix}", F.sum(v).over(per_part))
+            return out
     edges = _bucket_edges(df, part, order, buckets)
     if part:
         with_edges = df.join(F.broadcast(edges), part, "left")
