@@ -74,7 +74,7 @@ def attach(df: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.select("*", one).join(F.broadcast(small.select("*", one)), "_one", "left").drop("_one")
 
 
-def score_curve(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
+def score_curve(df: DataFrame, score: str, label: str, by: Sequence[str] = (), rows_hint: int | None = None) -> DataFrame:
     """Per group and distinct score v: pos, neg at v and tp, fp = positives, negatives with score >= v.
 
     Also carries the group totals P and N.
@@ -86,7 +86,7 @@ def score_curve(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -
     )
     # Running totals from the top score down: order by the negated score.
     counts = counts.withColumn("_desc", -F.col(score))
-    curve = running_totals(counts, by, "_desc", ["pos", "neg"])
+    curve = running_totals(counts, by, "_desc", ["pos", "neg"], rows_hint=rows_hint)
     totals = counts.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     joined = attach(curve, totals, by)
     return joined.select(
@@ -101,12 +101,12 @@ def score_curve(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -
     )
 
 
-def roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
+def roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = (), rows_hint: int | None = None) -> DataFrame:
     """Exact area under the ROC curve: the share of (positive, negative) pairs ranked correctly, ties half.
 
     Null when a group has only one class.
     """
-    curve = score_curve(df, score, label, by)
+    curve = score_curve(df, score, label, by, rows_hint)
     above = F.col("tp") - F.col("pos")
     pairs = F.col("neg").cast("double") * (above.cast("double") + F.col("pos").cast("double") / 2.0)
     agg = curve.groupBy(*by).agg(
@@ -120,12 +120,14 @@ def roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> Da
     )
 
 
-def average_precision(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
+def average_precision(
+    df: DataFrame, score: str, label: str, by: Sequence[str] = (), rows_hint: int | None = None
+) -> DataFrame:
     """Step-wise average precision: sum over distinct scores of recall gain times precision there.
 
     Null when a group has no positives.
     """
-    curve = score_curve(df, score, label, by)
+    curve = score_curve(df, score, label, by, rows_hint)
     term = F.try_divide(F.col("pos"), F.col("P")) * F.try_divide(F.col("tp"), F.col("tp") + F.col("fp"))
     agg = curve.groupBy(*by).agg(F.sum(term).alias("_ap"), F.first("P").alias("P"))
     return agg.select(*by, F.when(F.col("P") > 0, F.col("_ap")).alias("average_precision"))

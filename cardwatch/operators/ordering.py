@@ -183,6 +183,7 @@ def running_totals(
     suffix: str = "_cum",
     tiebreak: Sequence[str] = (),
     window_rows: int | None = WINDOW_ROW_LIMIT,
+    rows_hint: int | None = None,
 ) -> DataFrame:
     """Add ``<value><suffix>``: the sum of ``value`` over rows of the same ``part`` with ``order`` <= this row's.
 
@@ -195,11 +196,15 @@ def running_totals(
     The rows per ``part`` are counted first: when no part has more than
     ``window_rows`` rows, one window per part is cheaper and each task holds
     a bounded number of rows, so that plan is used instead (``None`` always
-    buckets).
+    buckets). A caller that knows an upper bound of the rows per part passes
+    it as ``rows_hint`` and saves the counting pass.
     """
     part = list(part)
     if window_rows is not None:
-        largest = df.groupBy(*part).count().agg(F.max("count")).first()[0] or 0
+        if rows_hint is not None and rows_hint <= window_rows:
+            largest = rows_hint
+        else:
+            largest = df.groupBy(*part).count().agg(F.max("count")).first()[0] or 0
         if largest <= window_rows:
             per_part = Window.partitionBy(*part).orderBy(order, *tiebreak).rowsBetween(Window.unboundedPreceding, 0)
             out = df

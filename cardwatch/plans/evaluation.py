@@ -20,8 +20,10 @@ FALSE_POSITIVE_COST = 1.0
 FALSE_NEGATIVE_COST = 10.0
 
 
-def _scored_splits(spark: SparkSession, folder: str) -> DataFrame:
-    return with_standin_score(time_split(spark, folder).labelled())
+def _scored_splits(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    """Both splits with the stand-in score, and the number of distinct rows (a bound on distinct scores)."""
+    split = time_split(spark, folder)
+    return with_standin_score(split.labelled()), split.cutoff.rows
 
 
 def apply_threshold(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +61,7 @@ FROM s
 
 def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy, precision, recall and F1 per split, predicting fraud when the score exceeds 0.5."""
-    return ev.classification_metrics(_scored_splits(spark, folder), "score", "is_fraud", ["split"])
+    return ev.classification_metrics(_scored_splits(spark, folder)[0], "score", "is_fraud", ["split"])
 
 
 CLASSIFICATION_METRICS_SQL = f"""
@@ -86,7 +88,8 @@ FROM r
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Exact ROC AUC per split with tied scores counting half."""
-    return ev.roc_auc(_scored_splits(spark, folder), "score", "is_fraud", ["split"])
+    scored, rows = _scored_splits(spark, folder)
+    return ev.roc_auc(scored, "score", "is_fraud", ["split"], rows_hint=rows)
 
 
 ROC_AUC_SQL = f"""
@@ -108,7 +111,8 @@ FROM k GROUP BY split
 
 def average_precision(spark: SparkSession, folder: str) -> DataFrame:
     """Step-wise average precision per split (the metric logged as PR-AUC)."""
-    return ev.average_precision(_scored_splits(spark, folder), "score", "is_fraud", ["split"])
+    scored, rows = _scored_splits(spark, folder)
+    return ev.average_precision(scored, "score", "is_fraud", ["split"], rows_hint=rows)
 
 
 AVERAGE_PRECISION_SQL = f"""

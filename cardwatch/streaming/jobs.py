@@ -195,9 +195,10 @@ def drift_handler(spark: SparkSession, train: DataFrame, log: BatchLedger, drift
         new, _ = _new_first_rows(batch, log, batch_id)
         log.write(batch_id, new.withColumn("predicted_date", utc_date("predicted_at")))
         report = drift_check(spark, train, log.read().select(*LOG_COLUMNS))
-        if report is not None:
-            keyed = report.withColumn("check_id", F.lit(f"{name}-batch-{batch_id}"))
-            store_drift_check(spark, keyed, drift_log)
+        rows = report.collect()
+        if rows:
+            computed = spark.createDataFrame(rows, report.schema)
+            store_drift_check(spark, computed.withColumn("check_id", F.lit(f"{name}-batch-{batch_id}")), drift_log)
 
     return handle
 
@@ -217,12 +218,8 @@ def stream_drift_check(spark: SparkSession, folder: str, out_dir: str | None = N
     try:
         q = start_drift_check(_source(spark, folder, "prediction_log"), train, f"{out_dir}/state", f"{out_dir}/checkpoint")
         q.awaitTermination()
-        report = drift_check(spark, train, read_stream_log(spark, f"{out_dir}/state/log"))
-        if report is None:
-            from cardwatch.plans.drift import _REPORT_SCHEMA
-
-            return spark.createDataFrame([], _REPORT_SCHEMA)
-        return spark.createDataFrame(report.select(*REPORT_COLUMNS).collect(), report.select(*REPORT_COLUMNS).schema)
+        report = drift_check(spark, train, read_stream_log(spark, f"{out_dir}/state/log")).select(*REPORT_COLUMNS)
+        return spark.createDataFrame(report.collect(), report.schema)
     finally:
         train.unpersist()
 
