@@ -270,3 +270,24 @@ SELECT check_id, created_at, (drift_share * 100)::DOUBLE AS drift_pct, drift_sha
   drift_share * 100 > 30 AS above_30
 FROM top ORDER BY created_at, check_id
 """
+
+
+# DuckDB: the stored column statistics as a map from column name to its two numbers.
+_STATS_MAP_SQL = (
+    "map_from_entries(list_transform(column_stats, lambda x: {'key': x.column, "
+    "'value': {'ks_statistic': x.ks_statistic, 'p_value': x.p_value}}))"
+)
+
+DRIFT_HISTORY_SQL = f"""
+SELECT check_id, strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f') || '+00:00' AS timestamp,
+  window_size, current_samples, drift_share::DOUBLE AS drift_share, n_features, n_drifted, alert,
+  threshold::DOUBLE AS threshold, drifted_columns, {_STATS_MAP_SQL} AS column_stats
+FROM drift_checks ORDER BY created_at DESC, check_id DESC LIMIT 50
+"""
+
+DRIFT_LOG_APPEND_SQL = f"""
+SELECT check_id, created_at, window_size, current_samples, drift_share, n_features, n_drifted, alert, threshold,
+  drifted_columns, {_STATS_MAP_SQL} AS column_stats
+FROM drift_checks
+QUALIFY row_number() OVER (PARTITION BY check_id ORDER BY created_at) = 1
+"""

@@ -422,3 +422,10 @@ def stream_scoring(spark: SparkSession, folder: str, out_dir: str | None = None)
     finally:
         snapshot.unpersist()
     return read_scored(spark, f"{out_dir}/state")
+
+
+STREAM_FEATURE_SNAPSHOT_SQL = """
+SELECT account_id, event_timestamp, avg_amount, transaction_count, fraud_rate, created_at
+FROM account_features
+QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY event_timestamp DESC, created_at DESC) = 1
+"""
