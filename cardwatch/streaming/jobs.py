@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.functions.columns import nan_to_null, utc_date
-from cardwatch.operators import features as feat
 from cardwatch.operators import monitoring as mon
 from cardwatch.operators import validation as val
 from cardwatch.operators.dedup import earliest_per_key

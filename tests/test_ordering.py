@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
 
 from cardwatch.operators.labelled import seeded_shuffle
 from cardwatch.operators.ordering import kth_smallest, positions_by_weight, running_totals
