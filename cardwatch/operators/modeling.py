@@ -93,6 +93,9 @@ def forest(config: ForestConfig, label: str = "label") -> RandomForestClassifier
         featureSubsetStrategy=str(config.inputs_per_split),
         maxBins=config.bins,
         seed=config.seed,
+        # More nodes per pass over the data and cached node ids make deep trees cheaper; the trees are the same.
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
         probabilityCol="_probability",
         rawPredictionCol="_raw",
         predictionCol="_prediction",

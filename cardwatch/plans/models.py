@@ -124,6 +124,16 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 def evaluate_scores(train_scored: DataFrame, test_scored: DataFrame) -> dict[str, float]:
     """Split metrics at probability > 0.5, ROC AUC, average precision and the cost-optimal test threshold."""
     both = train_scored.withColumn("split", F.lit("train")).unionByName(test_scored.withColumn("split", F.lit("test")))
+    # Score once: every metric below reads the same scored rows.
+    both = both.select("split", "probability", "is_fraud").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _metrics_of(both)
+    finally:
+        both.unpersist()
+
+
+def _metrics_of(both: DataFrame) -> dict[str, float]:
+    test_scored = both.filter(F.col("split") == "test")
     metrics: dict[str, float] = {}
     for r in ev.classification_metrics(both, "probability", "is_fraud", ["split"]).collect():
         for k in ("accuracy", "precision", "recall", "f1"):
