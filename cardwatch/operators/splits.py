@@ -39,6 +39,17 @@ class TimeSplit:
     def distinct(self) -> DataFrame:
         return self.source.dropDuplicates([self.key])
 
+    def both(self) -> tuple[DataFrame, DataFrame]:
+        """(train, test) as filters of one de-duplicated table, for jobs that read both parts.
+
+        Both parts share one scan and one de-duplication; ``train`` and
+        ``test`` alone push the cutoff into the scan instead.
+        """
+        labelled = self.labelled("_split")
+        train = labelled.filter(F.col("_split") == "train").drop("_split")
+        test = labelled.filter(F.col("_split") == "test").drop("_split")
+        return train, test
+
     def labelled(self, name: str = "split") -> DataFrame:
         """All distinct transactions with a ``split`` column of 'train' or 'test'."""
         return self.distinct.withColumn(

@@ -206,8 +206,9 @@ def run_log(spark: SparkSession, folder: str, run_id: str = "standin", runs_path
     from cardwatch.session import new_run_dir
 
     split = time_split(spark, folder)
-    train = with_standin_score(split.train, "probability")
-    test = with_standin_score(split.test, "probability")
+    train_rows, test_rows = split.both()
+    train = with_standin_score(train_rows, "probability")
+    test = with_standin_score(test_rows, "probability")
     metrics = evaluate_scores(train, test)
     balance = class_balance(split.train).first()
     counts = (split.cutoff.first_rows, split.cutoff.rows - split.cutoff.first_rows)

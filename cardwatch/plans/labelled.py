@@ -93,9 +93,9 @@ SELECT (row_number() OVER (ORDER BY merchant_category COLLATE C) - 1)::INT AS po
 
 def label_encode(spark: SparkSession, folder: str, on_unseen: str = "error") -> DataFrame:
     """Test-split categories encoded by their position in the training vocabulary."""
-    split = time_split(spark, folder)
-    vocab = lab.category_vocabulary(split.train)
-    test = split.test.filter(F.col("merchant_category").isNotNull())
+    train, test = time_split(spark, folder).both()
+    vocab = lab.category_vocabulary(train)
+    test = test.filter(F.col("merchant_category").isNotNull())
     encoded = lab.label_encode(test, vocab, on_unseen=on_unseen)
     return encoded.select("txn_id", "merchant_category", F.col("merchant_encoded").cast("int"))
 

@@ -59,11 +59,11 @@ class ModelData:
 
 def model_data(spark: SparkSession, folder: str) -> ModelData:
     split = time_split(spark, folder)
-    train = split.train
-    as_of = train.agg(F.max("event_timestamp")).first()[0]
+    train, test = split.both()
+    as_of = split.train.agg(F.max("event_timestamp")).first()[0]
     snapshot = merchant_snapshot_as_of(merchant_features(spark, folder), as_of)
     vocabulary = lab.category_vocabulary(train)
-    return ModelData(attach_snapshot(train, snapshot), attach_snapshot(split.test, snapshot), vocabulary, as_of)
+    return ModelData(attach_snapshot(train, snapshot), attach_snapshot(test, snapshot), vocabulary, as_of)
 
 
 def model_store(spark: SparkSession, folder: str, root: str | None = None) -> ModelStore:
