@@ -36,6 +36,8 @@ LIVE, FALLBACK = "live", "fallback"
 
 # Largest feature snapshot joined by broadcast; larger ones are joined by shuffle.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Largest feature history (rows after de-duplication) an as-of join broadcasts as validity intervals.
+ASOF_BROADCAST_ROWS = 100_000
 
 
 def join_small(df: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -127,6 +129,10 @@ def _bucket(ts: Column, seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
 
 
+def _ttl_interval(ttl: timedelta) -> Column:
+    return F.make_dt_interval(F.lit(ttl.days), F.lit(0), F.lit(0), F.lit(ttl.seconds + ttl.microseconds / 1e6))
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -138,14 +144,20 @@ def asof_join(
     right_order: Sequence[str] = ("created_at",),
     bucket_seconds: int = 3600,
     found_ts: str = "feature_timestamp",
+    strategy: str = "auto",
 ) -> DataFrame:
     """For every left row, the right row of the same keys with the latest ``right_ts`` <= ``left_ts``.
 
     Among right rows tied on time, the largest ``right_order`` wins. With a
     ``ttl``, a match older than ``left_ts - ttl`` is dropped (both ends
     inclusive). Every left row is kept; unmatched ones get nulls. Adds
-    ``found_ts`` and ``values`` to the left columns. See the module notes for
-    how hot keys are split by time bucket.
+    ``found_ts`` and ``values`` to the left columns.
+
+    ``strategy``: 'intervals' turns each right row into its validity interval
+    and broadcasts the intervals (the left side is not shuffled at all);
+    'buckets' runs the time-bucketed plan of the module notes; 'auto' counts
+    the de-duplicated right rows and broadcasts up to ``ASOF_BROADCAST_ROWS``
+    (with a TTL, which bounds every interval), else buckets.
     """
     keys = list(keys)
     values = list(values)
@@ -156,6 +168,66 @@ def asof_join(
     # 1. One right row per (keys, time).
     r = right.select(*keys, right_ts, *values, *right_order).filter(not_null & F.col(right_ts).isNotNull())
     r = latest_per_key(r, [*keys, right_ts], list(right_order)).select(*keys, right_ts, *values)
+    if strategy not in ("auto", "intervals", "buckets"):
+        raise ValueError(f"unknown as-of strategy {strategy!r}")
+    if ttl is not None and strategy != "buckets":
+        if strategy == "intervals" or r.count() <= ASOF_BROADCAST_ROWS:
+            return _asof_intervals(left, r, keys, left_ts, right_ts, values, ttl, found_ts)
+    return _asof_buckets(left, r, keys, left_ts, right_ts, values, ttl, bucket_seconds, found_ts, not_null)
+
+
+def _asof_intervals(
+    left: DataFrame,
+    r: DataFrame,
+    keys: list[str],
+    left_ts: str,
+    right_ts: str,
+    values: list[str],
+    ttl: timedelta,
+    found_ts: str,
+) -> DataFrame:
+    """Broadcast plan: each feature row is valid from its time until the next row or the TTL, whichever is first.
+
+    Intervals are expanded into the UTC days they touch (at most TTL + 1 days
+    each), so lookups join on (keys, day) by hash and check the interval;
+    intervals of a key never overlap, so each lookup matches at most once.
+    """
+    following = Window.partitionBy(*keys).orderBy(right_ts)
+    horizon = F.col(right_ts) + _ttl_interval(ttl) + F.expr("INTERVAL 1 MICROSECOND")
+    nxt = F.lead(right_ts).over(following)
+    intervals = r.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys],
+        F.col(right_ts).alias("_from"),
+        F.when(nxt.isNotNull(), F.least(nxt, horizon)).otherwise(horizon).alias("_to"),
+        *[F.col(v).alias(f"_v_{v}") for v in values],
+    )
+    last_micro = F.col("_to") - F.expr("INTERVAL 1 MICROSECOND")
+    by_day = intervals.withColumn("_day", F.explode(F.sequence(F.to_date("_from"), F.to_date(last_micro))))
+    cond = F.to_date(F.col(left_ts)) == F.col("_day")
+    for k in keys:
+        cond = cond & (F.col(k) == F.col(f"_k_{k}"))
+    cond = cond & (F.col(left_ts) >= F.col("_from")) & (F.col(left_ts) < F.col("_to"))
+    joined = left.join(F.broadcast(by_day), cond, "left")
+    return joined.select(
+        *[F.col(c) for c in left.columns],
+        F.col("_from").alias(found_ts),
+        *[F.col(f"_v_{v}").alias(v) for v in values],
+    )
+
+
+def _asof_buckets(
+    left: DataFrame,
+    r: DataFrame,
+    keys: list[str],
+    left_ts: str,
+    right_ts: str,
+    values: list[str],
+    ttl: timedelta | None,
+    bucket_seconds: int,
+    found_ts: str,
+    not_null: Column,
+) -> DataFrame:
+    """Time-bucketed plan for large feature histories (see the module notes)."""
     payload = F.struct(F.col(right_ts).alias("ts"), *[F.col(v) for v in values])
     r = r.select(*keys, _bucket(F.col(right_ts), bucket_seconds).alias("_b"), F.col(right_ts).alias("_t"), payload.alias("_r"))
 
@@ -187,8 +259,7 @@ def asof_join(
 
     m = F.col("_m")
     if ttl is not None:
-        fresh = m["ts"] >= F.col("_t") - F.make_dt_interval(F.lit(ttl.days), F.lit(0), F.lit(0), F.lit(ttl.seconds + ttl.microseconds / 1e6))
-        m = F.when(fresh, m)
+        m = F.when(m["ts"] >= F.col("_t") - _ttl_interval(ttl), m)
     out = matched.select("_l", m.alias("_m"))
     return out.select(
         *[F.col(f"_l.{c}").alias(c) for c in l_cols],

@@ -126,7 +126,11 @@ def feature_rows(spark, rows):
     return spark.createDataFrame(rows, SCHEMAS["account_features"])
 
 
-def test_asof_join_ttl_edges(spark):
+STRATEGIES = ["intervals", "buckets", "auto"]
+
+
+@pytest.mark.parametrize("strategy", STRATEGIES)
+def test_asof_join_ttl_edges(spark, strategy):
     t = T0
     features = feature_rows(spark, [(1, t, 1.0, 1, 0.1, t)])
     us = timedelta(microseconds=1)
@@ -134,11 +138,12 @@ def test_asof_join_ttl_edges(spark):
         [(0, 1, t - us), (1, 1, t), (2, 1, t + timedelta(days=7)), (3, 1, t + timedelta(days=7) + us), (4, None, t)],
         "id INT, account_id BIGINT, ts TIMESTAMP",
     )
-    out = {r.id: r for r in feat.asof_join(lookups, features, ["account_id"], "ts").collect()}
+    out = {r.id: r for r in feat.asof_join(lookups, features, ["account_id"], "ts", strategy=strategy).collect()}
     assert [out[i].avg_amount for i in range(5)] == [None, 1.0, 1.0, None, None]
 
 
-def test_asof_join_prefers_latest_write_and_keeps_null_features(spark):
+@pytest.mark.parametrize("strategy", STRATEGIES)
+def test_asof_join_prefers_latest_write_and_keeps_null_features(spark, strategy):
     t = T0
     features = feature_rows(spark, [
         (1, t, 1.0, 1, 0.1, t),
@@ -146,11 +151,12 @@ def test_asof_join_prefers_latest_write_and_keeps_null_features(spark):
         (1, t - timedelta(days=1), 3.0, 3, 0.3, t),
     ])
     lookups = spark.createDataFrame([(0, 1, t + timedelta(hours=30))], "id INT, account_id BIGINT, ts TIMESTAMP")
-    r = feat.asof_join(lookups, features, ["account_id"], "ts").first()
+    r = feat.asof_join(lookups, features, ["account_id"], "ts", strategy=strategy).first()
     assert (r.avg_amount, r.transaction_count, r.fraud_rate) == (2.0, 2, None)
 
 
-def test_asof_join_matches_brute_force_for_a_hot_key(spark):
+@pytest.mark.parametrize("strategy", STRATEGIES)
+def test_asof_join_matches_brute_force_for_a_hot_key(spark, strategy):
     import random
 
     rnd = random.Random(7)
@@ -160,7 +166,7 @@ def test_asof_join_matches_brute_force_for_a_hot_key(spark):
     looks = [(i, rnd.choice([1, 1, 1, 2, 3]), T0 + timedelta(minutes=rnd.randrange(-600, 60 * 24 * 25))) for i in range(800)]
     lookups = spark.createDataFrame(looks, "id INT, account_id BIGINT, ts TIMESTAMP")
     got = {r.id: r.avg_amount for r in feat.asof_join(lookups, feature_rows(spark, feats), ["account_id"], "ts",
-                                                     bucket_seconds=6 * 3600).collect()}
+                                                     bucket_seconds=6 * 3600, strategy=strategy).collect()}
     for i, acct, ts in looks:
         ok = [f for f in feats if f[0] == acct and ts - timedelta(days=7) <= f[1] <= ts]
         best = max(ok, key=lambda f: f[1])[2] if ok else None
