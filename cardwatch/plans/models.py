@@ -24,7 +24,7 @@ from cardwatch.operators import evaluation as ev
 from cardwatch.operators import labelled as lab
 from cardwatch.operators import modeling as mdl
 from cardwatch.operators.features import with_fallback
-from cardwatch.plans.common import time_split
+from cardwatch.plans.common import SPLIT_CTE, time_split
 from cardwatch.plans.evaluation import DECISION_THRESHOLD, FALSE_NEGATIVE_COST, FALSE_POSITIVE_COST
 from cardwatch.plans.features import attach_snapshot, merchant_features, merchant_snapshot_as_of
 from cardwatch.session import new_run_dir, shared_dir
@@ -81,6 +81,33 @@ def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return mdl.feature_array(rows).select("txn_id", "features", F.col("is_fraud").cast("int").alias("label"))
 
 
+FEATURE_MATRIX_SQL = f"""
+WITH {SPLIT_CTE},
+as_of AS (SELECT max(event_timestamp) AS t FROM train),
+snap AS (
+  SELECT m.* FROM merchant_features m, as_of
+  WHERE m.event_timestamp BETWEEN as_of.t - INTERVAL 7 DAY AND as_of.t
+  QUALIFY row_number() OVER (PARTITION BY merchant_category ORDER BY event_timestamp DESC, created_at DESC) = 1
+),
+vocab AS (
+  SELECT merchant_category, row_number() OVER (ORDER BY merchant_category COLLATE C) - 1 AS position
+  FROM (SELECT DISTINCT merchant_category FROM train WHERE merchant_category IS NOT NULL)
+),
+j AS (
+  SELECT t.txn_id, t.amount, t.hour, t.day_of_week, v.position, t.is_fraud, s.avg_amount, s.transaction_count,
+    s.fraud_rate, s.avg_amount IS NULL OR s.transaction_count IS NULL OR s.fraud_rate IS NULL AS missing
+  FROM train t
+  LEFT JOIN snap s ON t.merchant_category = s.merchant_category
+  LEFT JOIN vocab v ON t.merchant_category = v.merchant_category
+)
+SELECT txn_id, [amount, hour::DOUBLE, day_of_week::DOUBLE, position::DOUBLE,
+  CASE WHEN missing THEN 100.0 ELSE avg_amount::DOUBLE END,
+  CASE WHEN missing THEN 0.0 ELSE transaction_count::DOUBLE END,
+  CASE WHEN missing THEN 0.05 ELSE fraud_rate::DOUBLE END] AS features, is_fraud::INT AS label
+FROM j
+"""
+
+
 def _fit_and_store(spark: SparkSession, store: ModelStore, data: ModelData, config: mdl.ForestConfig, name: str,
                    threshold: float = 0.5, run_id: str | None = None, version: str | None = None) -> StoredModel:
     train_rows = mdl.model_rows(data.train, data.vocabulary)
