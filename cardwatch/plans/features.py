@@ -11,6 +11,7 @@ from cardwatch.operators import features as feat
 from cardwatch.operators import validation as val
 from cardwatch.operators.dedup import distinct_by
 from cardwatch.plans.common import SPLIT_CTE, time_split, transactions
+from cardwatch.plans.quality import request_checks_cte
 from cardwatch.session import new_run_dir
 from cardwatch.sources.sinks import latest_snapshot_version, publish_snapshot, write_parquet
 from cardwatch.sources.tables import read_table
@@ -145,6 +146,23 @@ def lookup_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
     return feat.with_fallback(joined)
 
 
+LOOKUP_WITH_FALLBACK_SQL = f"""
+WITH {NEWEST_MERCHANT_CTE},
+__REQUEST_CHECKS__
+SELECT e.request_id, e.received_at, e.merchant_category,
+  CASE WHEN n.avg_amount IS NULL OR n.transaction_count IS NULL OR n.fraud_rate IS NULL THEN 100.0
+       ELSE n.avg_amount::DOUBLE END AS avg_amount,
+  CASE WHEN n.avg_amount IS NULL OR n.transaction_count IS NULL OR n.fraud_rate IS NULL THEN 0
+       ELSE n.transaction_count END AS transaction_count,
+  CASE WHEN n.avg_amount IS NULL OR n.transaction_count IS NULL OR n.fraud_rate IS NULL THEN 0.05
+       ELSE n.fraud_rate::DOUBLE END AS fraud_rate,
+  CASE WHEN n.avg_amount IS NULL OR n.transaction_count IS NULL OR n.fraud_rate IS NULL THEN 'fallback'
+       ELSE 'live' END AS feature_status
+FROM e LEFT JOIN newest_merchant n ON e.merchant_category = n.merchant_category
+WHERE len(e.errors) = 0
+""".replace("__REQUEST_CHECKS__", request_checks_cte("scoring_requests"))
+
+
 def training_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every training transaction with the merchant features valid at the last training event (7-day TTL)."""
     split = time_split(spark, folder)

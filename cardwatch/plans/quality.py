@@ -134,3 +134,109 @@ SELECT position, "check", success, unexpected::BIGINT AS unexpected, checked::BI
   (sum(success::INT) OVER ())::DOUBLE / 8 AS pass_rate
 FROM c
 """
+
+
+def request_checks_cte(source: str) -> str:
+    """DuckDB CTEs that parse and validate requests of ``source`` with DuckDB's JSON functions; the last is ``e``."""
+    return REQUEST_CHECKS_TEMPLATE.replace("{source}", source)
+
+
+# DuckDB: requests parsed and validated field by field (a CTE chain ending in ``e``).
+REQUEST_CHECKS_TEMPLATE = r"""
+r AS (
+  SELECT request_id, received_at, account_id, body,
+    coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok
+  FROM {source}
+),
+t AS (
+  SELECT *,
+    CASE WHEN ok THEN json_type(body, '$.amount') END AS ta,
+    CASE WHEN ok THEN json_type(body, '$.hour') END AS th,
+    CASE WHEN ok THEN json_type(body, '$.day_of_week') END AS td,
+    CASE WHEN ok THEN json_type(body, '$.merchant_category') END AS tc,
+    CASE WHEN ok THEN json_extract_string(body, '$.amount') END AS sa,
+    CASE WHEN ok THEN json_extract_string(body, '$.hour') END AS sh,
+    CASE WHEN ok THEN json_extract_string(body, '$.day_of_week') END AS sd,
+    CASE WHEN ok THEN json_extract_string(body, '$.merchant_category') END AS sc
+  FROM r
+),
+v AS (
+  SELECT *,
+    CASE WHEN ta IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(sa AS DOUBLE)
+         WHEN ta = 'VARCHAR' AND regexp_full_match(sa, '\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*')
+           THEN TRY_CAST(trim(sa) AS DOUBLE) END AS amount,
+    ta IS NOT NULL AND ta <> 'NULL' AND ta NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+      AND NOT (ta = 'VARCHAR' AND (regexp_full_match(sa, '\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*')
+                                   OR regexp_full_match(lower(sa), '\s*[+-]?nan\s*'))) AS amount_bad,
+    CASE WHEN th IN ('UBIGINT', 'BIGINT', 'DOUBLE') OR (th = 'VARCHAR'
+           AND regexp_full_match(sh, '\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*'))
+         THEN TRY_CAST(trim(sh) AS DOUBLE) END AS hour_num,
+    CASE WHEN td IN ('UBIGINT', 'BIGINT', 'DOUBLE') OR (td = 'VARCHAR'
+           AND regexp_full_match(sd, '\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*'))
+         THEN TRY_CAST(trim(sd) AS DOUBLE) END AS day_num
+  FROM t
+),
+w AS (
+  SELECT *,
+    CASE WHEN hour_num = floor(hour_num) THEN hour_num::BIGINT END AS hour,
+    th IS NOT NULL AND th <> 'NULL' AND (hour_num IS NULL OR hour_num <> floor(hour_num)) AS hour_bad,
+    CASE WHEN day_num = floor(day_num) THEN day_num::BIGINT END AS day_of_week,
+    td IS NOT NULL AND td <> 'NULL' AND (day_num IS NULL OR day_num <> floor(day_num)) AS day_bad,
+    CASE WHEN tc = 'VARCHAR' THEN sc END AS merchant_category,
+    tc IS NOT NULL AND tc <> 'NULL' AND tc <> 'VARCHAR' AS cat_bad
+  FROM v
+),
+named AS (
+  SELECT *,
+    CASE ta WHEN 'BOOLEAN' THEN 'bool' WHEN 'VARCHAR' THEN 'str' WHEN 'ARRAY' THEN 'list' WHEN 'OBJECT' THEN 'dict'
+      WHEN 'DOUBLE' THEN 'float' ELSE 'int' END AS na,
+    CASE th WHEN 'BOOLEAN' THEN 'bool' WHEN 'VARCHAR' THEN 'str' WHEN 'ARRAY' THEN 'list' WHEN 'OBJECT' THEN 'dict'
+      WHEN 'DOUBLE' THEN 'float' ELSE 'int' END AS nh,
+    CASE td WHEN 'BOOLEAN' THEN 'bool' WHEN 'VARCHAR' THEN 'str' WHEN 'ARRAY' THEN 'list' WHEN 'OBJECT' THEN 'dict'
+      WHEN 'DOUBLE' THEN 'float' ELSE 'int' END AS nd,
+    CASE tc WHEN 'BOOLEAN' THEN 'bool' WHEN 'VARCHAR' THEN 'str' WHEN 'ARRAY' THEN 'list' WHEN 'OBJECT' THEN 'dict'
+      WHEN 'DOUBLE' THEN 'float' ELSE 'int' END AS nc
+  FROM w
+),
+e AS (
+  SELECT request_id, received_at, account_id, body, merchant_category, list_filter([
+    CASE WHEN amount_bad THEN 'amount must be a number (got ' || na || ')'
+         WHEN amount IS NULL THEN 'amount is required'
+         WHEN amount <= 0 THEN 'amount must be positive'
+         WHEN amount > 50000 THEN format('amount exceeds maximum allowed value of 50,000 (got {:,.2f})', amount) END,
+    CASE WHEN hour_bad THEN 'hour must be an integer (got ' || CASE WHEN th = 'VARCHAR' THEN 'str' WHEN th IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN 'float' ELSE nh END || ')'
+         WHEN hour IS NULL THEN 'hour is required'
+         WHEN hour NOT BETWEEN 0 AND 23 THEN 'hour must be between 0 and 23 (got ' || hour || ')' END,
+    CASE WHEN day_bad THEN 'day_of_week must be an integer (got ' || CASE WHEN td = 'VARCHAR' THEN 'str' WHEN td IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN 'float' ELSE nd END || ')'
+         WHEN day_of_week IS NULL THEN 'day_of_week is required'
+         WHEN day_of_week NOT BETWEEN 0 AND 6
+           THEN 'day_of_week must be between 0 (Monday) and 6 (Sunday) (got ' || day_of_week || ')' END,
+    CASE WHEN cat_bad THEN 'merchant_category must be a string (got ' || nc || ')'
+         WHEN merchant_category IS NULL THEN 'merchant_category is required'
+         WHEN merchant_category NOT IN ('grocery', 'online', 'restaurant', 'retail', 'travel')
+           THEN 'merchant_category must be one of [''grocery'', ''online'', ''restaurant'', ''retail'', ''travel''] (got '''
+                || merchant_category || ''')' END
+  ], lambda x: x IS NOT NULL) AS errors
+  FROM named
+)
+"""
+
+REQUEST_VALIDATE_SQL = f"""
+WITH {request_checks_cte("scoring_requests")}
+SELECT request_id, received_at, len(errors) = 0 AS valid, errors FROM e
+"""
+
+REQUEST_QUARANTINE_SQL = f"""
+WITH {request_checks_cte("scoring_requests")}
+SELECT request_id, received_at, account_id, body, errors FROM e WHERE len(errors) > 0
+"""
+
+UNLOGGED_REQUESTS_SQL = f"""
+WITH first_requests AS (
+  SELECT * FROM scoring_requests
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at) = 1
+),
+{request_checks_cte("first_requests")}
+SELECT request_id, received_at, account_id FROM e
+WHERE len(errors) = 0 AND request_id NOT IN (SELECT request_id FROM prediction_log)
+"""

@@ -31,6 +31,7 @@ from cardwatch.plans.drift import DRIFT_COLUMNS, REPORT_COLUMNS, drift_check, st
 from cardwatch.plans.features import merchant_features
 from cardwatch.plans.models import CHAMPION, load_version
 from cardwatch.plans.monitoring import LOG_COLUMNS, append_predictions
+from cardwatch.plans.quality import request_checks_cte
 from cardwatch.plans.scoring import SCORED_COLUMNS, log_rows, score_valid_requests, serving_snapshot
 from cardwatch.session import new_run_dir
 from cardwatch.sources.tables import SCHEMAS, stream_table
@@ -346,6 +347,12 @@ def start_request_validation(stream: DataFrame, root: str, checkpoint: str, trig
     return _run(stream, validation_handler(stream.sparkSession, root), checkpoint, "request_validation", trigger=trigger)
 
 
+STREAM_REQUEST_VALIDATION_SQL = f"""
+WITH {request_checks_cte("scoring_requests")}
+SELECT request_id, received_at, len(errors) = 0 AS valid, errors FROM e
+"""
+
+
 def read_validated(spark: SparkSession, root: str) -> DataFrame:
     valid = BatchLedger(spark, f"{root}/scoring_input", VALIDATED_SCHEMA).read()
     invalid = BatchLedger(spark, f"{root}/quarantine", VALIDATED_SCHEMA).read()
