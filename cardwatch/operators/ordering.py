@@ -125,46 +125,37 @@ def time_cutoff(df: DataFrame, ts: str, key: str, fraction: float) -> TimeCutoff
     """Cutoff so that the first ``floor(fraction * n)`` distinct keys in (ts, key) order fall at or before it.
 
     Rows sharing ``key`` are copies and count once. Only the two ordering
-    columns are read and de-duplicated.
+    columns are read. One pass counts distinct keys per fixed time bucket
+    (this also gives n); the bucket holding the cutoff is then read again
+    with its time range pushed into the scan, before de-duplication (copies
+    share their time), and searched on its own. Nothing is cached.
     """
-    keys = (
-        df.select(F.unix_micros(F.col(ts)).alias("t"), F.col(key).alias("k"))
-        .dropDuplicates(["k"])
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        # One pass counts rows per fixed time bucket; it gives the total and the first narrowing.
-        width = TIME_BUCKET_MICROS
-        counts = _bucket_counts(keys, "t", 0, width)
-        n = sum(cnt for _, cnt in counts)
-        first = math.floor(Fraction(str(fraction)) * n)
-        if first == 0:
-            return TimeCutoff(None, None, n, 0)
-        b, before, in_bucket = _pick(counts, first)
-        inside = keys.filter((F.col("t") >= F.lit(b * width)) & (F.col("t") < F.lit((b + 1) * width)))
-        if in_bucket <= LOCAL_ROWS:
-            t, k = sorted(tuple(r) for r in inside.select("t", "k").collect())[first - before - 1]
-        else:
-            t, k = kth_smallest(inside, ["t", "k"], first - before, local_rows=LOCAL_ROWS)
-        return TimeCutoff(int(t), int(k), n, first)
-    finally:
-        keys.unpersist()
-
-
-def count_below(edges: Column, value: Column, n_edges: int) -> Column:
-    """Number of entries of the sorted array ``edges`` (length ``n_edges``) that are < ``value``.
 
-    A binary search written as nested CASE expressions: about log2(n_edges)
-    comparisons per row, all in generated code.
-    """
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(F.element_at(edges, mid + 1) < value, search(mid + 1, hi)).otherwise(search(lo, mid))
-
-    return search(0, n_edges)
+    def keys_between(lo: int | None = None, hi: int | None = None) -> DataFrame:
+        rows = df
+        if lo is not None:
+            rows = rows.filter(
+                (F.col(ts) >= F.lit(micros_to_datetime(lo))) & (F.col(ts) < F.lit(micros_to_datetime(hi)))
+            )
+        return rows.select(F.unix_micros(F.col(ts)).alias("t"), F.col(key).alias("k")).dropDuplicates(["k"])
+
+    width = TIME_BUCKET_MICROS
+    counts = _bucket_counts(keys_between(), "t", 0, width)
+    n = sum(cnt for _, cnt in counts)
+    first = math.floor(Fraction(str(fraction)) * n)
+    if first == 0:
+        return TimeCutoff(None, None, n, 0)
+    b, before, in_bucket = _pick(counts, first)
+    inside = keys_between(b * width, (b + 1) * width)
+    if in_bucket <= LOCAL_ROWS:
+        t, k = sorted(tuple(r) for r in inside.select("t", "k").collect())[first - before - 1]
+    else:
+        inside = inside.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            t, k = kth_smallest(inside, ["t", "k"], first - before, local_rows=LOCAL_ROWS)
+        finally:
+            inside.unpersist()
+    return TimeCutoff(int(t), int(k), n, first)
 
 
 def _bucket_edges(df: DataFrame, part: Sequence[str], order: str, buckets: int) -> DataFrame:
