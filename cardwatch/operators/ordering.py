@@ -158,6 +158,22 @@ def time_cutoff(df: DataFrame, ts: str, key: str, fraction: float) -> TimeCutoff
     return TimeCutoff(int(t), int(k), n, first)
 
 
+def count_below(edges: Column, value: Column, n_edges: int) -> Column:
+    """Number of entries of the sorted array ``edges`` (length ``n_edges``) that are < ``value``.
+
+    A binary search written as nested CASE expressions: about log2(n_edges)
+    comparisons per row, all in generated code.
+    """
+
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(F.element_at(edges, mid + 1) < value, search(mid + 1, hi)).otherwise(search(lo, mid))
+
+    return search(0, n_edges)
+
+
 def _bucket_edges(df: DataFrame, part: Sequence[str], order: str, buckets: int) -> DataFrame:
     probs = [i / buckets for i in range(1, buckets)]
     return df.groupBy(*part).agg(
