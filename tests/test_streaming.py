@@ -83,3 +83,24 @@ def test_feature_snapshot_stream_equals_newest_rows(spark, odd):
     streamed = {r.account_id: (r.event_timestamp, r.created_at) for r in jobs.read_feature_snapshot(spark, out).collect()}
     newest = af.groupBy("account_id").agg(F.max(F.struct("event_timestamp", "created_at")).alias("m"))
     assert streamed == {r.account_id: (r.m.event_timestamp, r.m.created_at) for r in newest.collect()}
+
+
+def test_stream_scoring_equals_batch_scoring(spark):
+    from tests.conftest import data_root
+
+    from cardwatch.plans import models, scoring
+    from cardwatch.plans.features import merchant_features
+
+    folder = f"{data_root()}/sf0.001"
+    stored, info = models.load_version(spark, folder, models.CHAMPION)
+    snapshot = scoring.serving_snapshot(merchant_features(spark, folder))
+    reqs = read_table(spark, folder, "scoring_requests")
+
+    def start(source, out, checkpoint):
+        return jobs.start_scoring(source, out, checkpoint, stored, info, snapshot)
+
+    out = run_in_two_steps(spark, "scoring_requests", reqs, start)
+    streamed = jobs.read_scored(spark, out)
+    batch = scoring.batch_scoring(spark, folder)
+    assert streamed.count() == batch.count()
+    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.collect()))
