@@ -38,7 +38,8 @@ def score_valid_requests(validated: DataFrame, snapshot: DataFrame, stored: Stor
     valid = validated.filter(F.col("valid")).select("request_id", "received_at", "amount", "hour", "day_of_week", "merchant_category")
     right = F.broadcast(snapshot) if broadcast_snapshot else snapshot
     joined = valid.join(right, F.col("merchant_category") == F.col("_key"), "left").drop("_key")
-    rows = mdl.model_rows(joined, stored.vocabulary, on_unseen="keep")
+    # A valid request's category missing from the model's vocabulary is a setup error: fail loudly.
+    rows = mdl.model_rows(joined, stored.vocabulary, on_unseen="error")
     predicted = mdl.predict_probability(stored.model, rows, [
         "request_id", "received_at", "merchant_category", "feature_status", "amount", "hour", "day_of_week",
         "avg_amount", "transaction_count", "fraud_rate",

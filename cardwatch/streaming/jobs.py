@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.functions.columns import nan_to_null, utc_date
 from cardwatch.operators import monitoring as mon
+from cardwatch.operators.features import BROADCAST_ROW_LIMIT
 from cardwatch.operators import validation as val
 from cardwatch.operators.dedup import earliest_per_key
 from cardwatch.plans.common import time_split
@@ -377,7 +378,8 @@ RECEIPT_SCHEMA = (
 )
 
 
-def scoring_handler(spark: SparkSession, root: str, stored, info: dict, snapshot: DataFrame) -> BatchHandler:
+def scoring_handler(spark: SparkSession, root: str, stored, info: dict, snapshot: DataFrame,
+                    broadcast_snapshot: bool = True) -> BatchHandler:
     receipts = BatchLedger(spark, f"{root}/receipts", RECEIPT_SCHEMA)
     names = [c.split()[0] for c in RECEIPT_SCHEMA.split(", ")]
 
@@ -389,7 +391,7 @@ def scoring_handler(spark: SparkSession, root: str, stored, info: dict, snapshot
         ).drop("_prior_at")
         checked = val.parse_and_validate(new).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            scored = score_valid_requests(checked, snapshot, stored, info)
+            scored = score_valid_requests(checked, snapshot, stored, info, broadcast_snapshot)
             rows = checked.select("request_id", "received_at", "account_id", "body", "valid", "errors").join(
                 scored.drop("received_at", "amount", "hour", "day_of_week", "merchant_category"), "request_id", "left"
             ).join(checked.select("request_id", "amount", "hour", "day_of_week", "merchant_category"), "request_id")
@@ -404,9 +406,14 @@ def scoring_handler(spark: SparkSession, root: str, stored, info: dict, snapshot
 
 def start_scoring(stream: DataFrame, root: str, checkpoint: str, stored, info: dict, snapshot: DataFrame,
                   trigger: dict | None = None) -> StreamingQuery:
-    """Score arriving requests with a model fixed at query start; quarantine invalid ones; log each request once."""
-    return _run(stream, scoring_handler(stream.sparkSession, root, stored, info, snapshot), checkpoint, "scoring",
-                trigger=trigger)
+    """Score arriving requests with a model fixed at query start; quarantine invalid ones; log each request once.
+
+    The feature snapshot is fixed too; its size is checked once to decide
+    whether batches join it by broadcast.
+    """
+    small = snapshot.count() <= BROADCAST_ROW_LIMIT
+    handler = scoring_handler(stream.sparkSession, root, stored, info, snapshot, small)
+    return _run(stream, handler, checkpoint, "scoring", trigger=trigger)
 
 
 def read_scored(spark: SparkSession, root: str) -> DataFrame:
