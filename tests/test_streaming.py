@@ -104,3 +104,21 @@ def test_stream_scoring_equals_batch_scoring(spark):
     batch = scoring.batch_scoring(spark, folder)
     assert streamed.count() == batch.count()
     assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.collect()))
+
+
+def test_drift_stream_stores_one_report_per_batch(spark, sf001):
+    from cardwatch.plans.common import time_split
+    from cardwatch.plans.drift import DRIFT_COLUMNS, drift_check
+
+    log = read_table(spark, sf001, "prediction_log")
+    train = time_split(spark, sf001).train.select(*DRIFT_COLUMNS)
+
+    def start(source, out, checkpoint):
+        return jobs.start_drift_check(source, train, out, checkpoint)
+
+    out = run_in_two_steps(spark, "prediction_log", log, start)
+    ids = [r.check_id for r in spark.read.parquet(f"{out}/drift_log").collect()]
+    assert len(ids) == len(set(ids)) == 4
+    final = drift_check(spark, train, jobs.read_stream_log(spark, f"{out}/log")).drop("check_id")
+    whole = drift_check(spark, train, log).drop("check_id")
+    assert sorted(map(repr, final.collect())) == sorted(map(repr, whole.collect()))
