@@ -111,9 +111,11 @@ def label_encode(
 def category_share(df: DataFrame, col: str = "merchant_category", count_name: str = "fraud_rows") -> DataFrame:
     """Rows per non-null category and each category's share of them."""
     counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
-    # One row per category: the total is a window over the aggregated counts.
-    total = F.sum(count_name).over(Window.partitionBy())
-    return counts.select(col, count_name, (F.col(count_name) / total).alias("share"))
+    # The number of distinct texts is not bounded, so the total is a one-row aggregate attached to every row.
+    total = counts.agg(F.sum(count_name).alias("_total"))
+    one = F.lit(1).alias("_one")
+    joined = counts.select("*", one).join(F.broadcast(total.select("*", one)), "_one")
+    return joined.select(col, count_name, (F.col(count_name) / F.col("_total")).alias("share"))
 
 
 def entity_frame(df: DataFrame, keys: Sequence[str], as_of, ts: str = "event_timestamp") -> DataFrame:
