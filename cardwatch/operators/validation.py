@@ -9,6 +9,7 @@ rules yield at most one error per field, in field order.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -202,55 +203,82 @@ def validate_transactions(df: DataFrame, categories: Sequence[str] = MERCHANT_CA
     return df.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
 
 
-def validation_suite(df: DataFrame, categories: Sequence[str] = MERCHANT_CATEGORIES) -> DataFrame:
-    """The eight named batch checks over all rows, computed in one aggregation pass.
+@dataclass(frozen=True)
+class Expectation:
+    """A named batch check: how many values it examines, how many are unexpected, and when it passes."""
 
-    Not-null checks count nulls (NaN amounts included) among all rows. Range
-    checks count values outside the range among non-null values; the amount
-    range passes when at least 99% of values are inside, the others only with
-    none outside; a check with no values passes. The category check counts
-    non-null categories outside the allowed names.
-    """
+    name: str
+    checked: Column
+    unexpected: Column
+    mostly: float = 1.0
+
+    def success(self, checked: Column, unexpected: Column) -> Column:
+        """Pass when no value is examined, or the share of expected values is at least ``mostly``."""
+        if self.mostly >= 1.0:
+            return unexpected == 0
+        inside = (checked - unexpected).cast("double")
+        return (checked == 0) | (inside / checked >= F.lit(self.mostly))
+
+
+def expect_not_null(name: str, col: Column) -> Expectation:
+    """Every row has a value (NaN counts as missing when ``col`` maps it to null)."""
+    return Expectation(name, F.count(F.lit(1)), F.count_if(col.isNull()))
+
+
+def expect_between(name: str, col: Column, lo, hi, mostly: float = 1.0) -> Expectation:
+    """Values lie in [lo, hi] (inclusive) for at least a ``mostly`` share of the non-null values."""
+    return Expectation(name, F.count(col), F.count_if(col.isNotNull() & ~col.between(lo, hi)), mostly)
+
+
+def expect_in_set(name: str, col: Column, values: Sequence) -> Expectation:
+    """Every non-null value is one of ``values`` (exact match)."""
+    return Expectation(name, F.count(col), F.count_if(col.isNotNull() & ~col.isin(*values)))
+
+
+def transaction_expectations(categories: Sequence[str] = MERCHANT_CATEGORIES) -> list[Expectation]:
+    """The eight batch checks of stored transactions, in order. NaN amounts count as missing."""
     amount = F.when(~F.isnan("amount"), F.col("amount"))
     lo, hi = BATCH_AMOUNT_RANGE
-    agg = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(amount).alias("amount_n"),
-        F.count_if(amount.isNotNull() & ~amount.between(lo, hi)).alias("amount_out"),
-        F.count("hour").alias("hour_n"),
-        F.count_if(F.col("hour").isNotNull() & ~F.col("hour").between(*HOUR_RANGE)).alias("hour_out"),
-        F.count("day_of_week").alias("day_n"),
-        F.count_if(F.col("day_of_week").isNotNull() & ~F.col("day_of_week").between(*WEEKDAY_RANGE)).alias("day_out"),
-        F.count("merchant_category").alias("cat_n"),
-        F.count_if(F.col("merchant_category").isNotNull() & ~F.col("merchant_category").isin(*categories)).alias("cat_out"),
-    )
-    rows, nulls = F.col("rows"), lambda n: F.col("rows") - F.col(n)
-
-    def check(pos: int, name: str, success: Column, unexpected: Column, checked: Column) -> Column:
-        return F.struct(
-            F.lit(pos).alias("position"),
-            F.lit(name).alias("check"),
-            success.alias("success"),
-            unexpected.cast("long").alias("unexpected"),
-            checked.cast("long").alias("checked"),
-        )
+    return [
+        expect_not_null("amount_not_null", amount),
+        expect_between("amount_range", amount, lo, hi, BATCH_AMOUNT_MOSTLY),
+        expect_not_null("hour_not_null", F.col("hour")),
+        expect_between("hour_range", F.col("hour"), *HOUR_RANGE),
+        expect_not_null("day_of_week_not_null", F.col("day_of_week")),
+        expect_between("day_range", F.col("day_of_week"), *WEEKDAY_RANGE),
+        expect_not_null("merchant_category_not_null", F.col("merchant_category")),
+        expect_in_set("category_valid", F.col("merchant_category"), categories),
+    ]
 
-    def mostly(out: str, n: str, share: float) -> Column:
-        inside = (F.col(n) - F.col(out)).cast("double")
-        return (F.col(n) == 0) | (inside / F.col(n) >= F.lit(share))
-
-    checks = F.array(
-        check(1, "amount_not_null", nulls("amount_n") == 0, nulls("amount_n"), rows),
-        check(2, "amount_range", mostly("amount_out", "amount_n", BATCH_AMOUNT_MOSTLY), F.col("amount_out"), F.col("amount_n")),
-        check(3, "hour_not_null", nulls("hour_n") == 0, nulls("hour_n"), rows),
-        check(4, "hour_range", F.col("hour_out") == 0, F.col("hour_out"), F.col("hour_n")),
-        check(5, "day_of_week_not_null", nulls("day_n") == 0, nulls("day_n"), rows),
-        check(6, "day_range", F.col("day_out") == 0, F.col("day_out"), F.col("day_n")),
-        check(7, "merchant_category_not_null", nulls("cat_n") == 0, nulls("cat_n"), rows),
-        check(8, "category_valid", F.col("cat_out") == 0, F.col("cat_out"), F.col("cat_n")),
-    )
-    total = 8
-    with_checks = agg.select(checks.alias("_checks"))
+
+def validation_suite(df: DataFrame, checks: Sequence[Expectation] | None = None) -> DataFrame:
+    """Run ``checks`` (default: the eight transaction checks) in one aggregation pass; one row per check.
+
+    Each row has the check's position, name, success, unexpected and checked
+    counts, plus the suite's passed and total counts, overall success and
+    pass rate (0.0 with no checks).
+    """
+    checks = list(checks) if checks is not None else transaction_expectations()
+    total = len(checks)
+    if not total:
+        schema = ("position INT, check STRING, success BOOLEAN, unexpected BIGINT, checked BIGINT, passed INT, "
+                  "total INT, suite_success BOOLEAN, pass_rate DOUBLE")
+        return df.sparkSession.createDataFrame([], schema)
+    aggs = []
+    for i, c in enumerate(checks):
+        aggs += [c.checked.alias(f"_n{i}"), c.unexpected.alias(f"_u{i}")]
+    agg = df.agg(*aggs)
+    rows = F.array(*[
+        F.struct(
+            F.lit(i + 1).alias("position"),
+            F.lit(c.name).alias("check"),
+            c.success(F.col(f"_n{i}"), F.col(f"_u{i}")).alias("success"),
+            F.col(f"_u{i}").cast("long").alias("unexpected"),
+            F.col(f"_n{i}").cast("long").alias("checked"),
+        )
+        for i, c in enumerate(checks)
+    ])
+    with_checks = agg.select(rows.alias("_checks"))
     passed = F.aggregate("_checks", F.lit(0), lambda acc, x: acc + F.when(x["success"], 1).otherwise(0))
     return with_checks.select(F.inline("_checks"), passed.alias("passed")).select(
         "position",

@@ -278,3 +278,18 @@ def test_alert_severity_and_message(spark):
 def test_alert_tail_is_the_oldest_five(spark):
     alerts = mon.drift_alerts(drift_rows(spark, [0.5] * 8))
     assert [r.check_id for r in mon.alert_tail(alerts).collect()] == ["c4", "c3", "c2", "c1", "c0"]
+
+
+def test_custom_expectation_suite(spark):
+    rows = [(i, 1, T0, float(i), i % 30, 1, "retail" if i % 4 else "Retail", 0, T0) for i in range(100)]
+    checks = [
+        val.expect_between("amount_mostly_small", F.col("amount"), 0, 59, mostly=0.6),
+        val.expect_between("hour_in_day", F.col("hour"), 0, 23),
+        val.expect_in_set("category_known", F.col("merchant_category"), ["retail"]),
+        val.expect_not_null("account_present", F.col("account_id")),
+    ]
+    out = {r.check: r for r in val.validation_suite(txn_rows(spark, rows), checks).collect()}
+    assert out["amount_mostly_small"].success and out["amount_mostly_small"].unexpected == 40
+    assert not out["hour_in_day"].success and out["hour_in_day"].unexpected == 18
+    assert out["category_known"].unexpected == 25 and out["account_present"].success
+    assert out["account_present"].passed == 2 and out["account_present"].pass_rate == 0.5
