@@ -38,6 +38,8 @@ LIVE, FALLBACK = "live", "fallback"
 BROADCAST_ROW_LIMIT = 2_000_000
 # Largest feature history (rows after de-duplication) an as-of join broadcasts as validity intervals.
 ASOF_BROADCAST_ROWS = 100_000
+# Lookups per (key, time bucket) the bucketed as-of join aims at; hotter keys get narrower buckets.
+HOT_BUCKET_ROWS = 1_000_000
 
 
 def join_small(df: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -125,8 +127,43 @@ def with_fallback(df: DataFrame, status: str = "feature_status") -> DataFrame:
     return out
 
 
-def _bucket(ts: Column, seconds: int) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
+def _bucket_by(ts: Column, base_micros: int) -> Column:
+    """Bucket id of an instant with the row's own width (``_w``, microseconds), or the base width."""
+    width = F.coalesce(F.col("_w"), F.lit(base_micros))
+    return F.floor(F.unix_micros(ts) / width).cast("long")
+
+
+def hot_key_widths(left: DataFrame, keys: Sequence[str], ts: str, base_micros: int, target_rows: int) -> DataFrame | None:
+    """Narrower bucket widths for keys with more than ``target_rows`` rows: about ``target_rows`` rows per bucket.
+
+    A key's width is its time span divided by the buckets it needs, never
+    wider than the base width nor narrower than one second. One small
+    aggregate finds the keys; None when there are none. The table has at
+    most ``rows / target_rows`` entries and is broadcast after a size check.
+    """
+    keys = list(keys)
+    stats = left.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_lo"), F.max(ts).alias("_hi")
+    ).filter(F.col("_n") > F.lit(target_rows))
+    span = F.unix_micros("_hi") - F.unix_micros("_lo") + F.lit(1)
+    needed = F.ceil(F.col("_n") / F.lit(target_rows))
+    width = F.least(F.lit(base_micros), F.greatest(F.lit(1_000_000), F.floor(span / needed))).cast("long")
+    table = stats.select(*[F.col(k).alias(f"_wk_{k}") for k in keys], width.alias("_w"))
+    rows = table.count()
+    if rows == 0:
+        return None
+    return F.broadcast(table) if rows <= BROADCAST_ROW_LIMIT else table
+
+
+def _with_width(df: DataFrame, widths: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    if widths is None:
+        return df.withColumn("_w", F.lit(None).cast("long"))
+    cond = None
+    for k in keys:
+        c = F.col(k) == F.col(f"_wk_{k}")
+        cond = c if cond is None else cond & c
+    joined = df.join(widths, cond, "left")
+    return joined.drop(*[f"_wk_{k}" for k in keys])
 
 
 def _ttl_interval(ttl: timedelta) -> Column:
@@ -145,6 +182,7 @@ def asof_join(
     bucket_seconds: int = 3600,
     found_ts: str = "feature_timestamp",
     strategy: str = "auto",
+    target_rows: int = HOT_BUCKET_ROWS,
 ) -> DataFrame:
     """For every left row, the right row of the same keys with the latest ``right_ts`` <= ``left_ts``.
 
@@ -157,7 +195,9 @@ def asof_join(
     and broadcasts the intervals (the left side is not shuffled at all);
     'buckets' runs the time-bucketed plan of the module notes; 'auto' counts
     the de-duplicated right rows and broadcasts up to ``ASOF_BROADCAST_ROWS``
-    (with a TTL, which bounds every interval), else buckets.
+    (with a TTL, which bounds every interval), else buckets. In the bucketed
+    plan, keys with more than ``target_rows`` lookups get narrower buckets, so
+    that a (key, bucket) group holds about ``target_rows`` lookups.
     """
     keys = list(keys)
     values = list(values)
@@ -173,7 +213,7 @@ def asof_join(
     if ttl is not None and strategy != "buckets":
         if strategy == "intervals" or r.count() <= ASOF_BROADCAST_ROWS:
             return _asof_intervals(left, r, keys, left_ts, right_ts, values, ttl, found_ts)
-    return _asof_buckets(left, r, keys, left_ts, right_ts, values, ttl, bucket_seconds, found_ts, not_null)
+    return _asof_buckets(left, r, keys, left_ts, right_ts, values, ttl, bucket_seconds, found_ts, not_null, target_rows)
 
 
 def _asof_intervals(
@@ -226,15 +266,20 @@ def _asof_buckets(
     bucket_seconds: int,
     found_ts: str,
     not_null: Column,
+    target_rows: int,
 ) -> DataFrame:
     """Time-bucketed plan for large feature histories (see the module notes)."""
+    base = bucket_seconds * 1_000_000
+    widths = hot_key_widths(left, keys, left_ts, base, target_rows)
     payload = F.struct(F.col(right_ts).alias("ts"), *[F.col(v) for v in values])
-    r = r.select(*keys, _bucket(F.col(right_ts), bucket_seconds).alias("_b"), F.col(right_ts).alias("_t"), payload.alias("_r"))
+    r = _with_width(r, widths, keys).select(
+        *keys, _bucket_by(F.col(right_ts), base).alias("_b"), F.col(right_ts).alias("_t"), payload.alias("_r")
+    )
 
     l_cols = left.columns
-    lrows = left.select(
+    lrows = _with_width(left.select(*[F.col(c) for c in l_cols]), widths, keys).select(
         *[F.col(k) for k in keys],
-        _bucket(F.col(left_ts), bucket_seconds).alias("_b"),
+        _bucket_by(F.col(left_ts), base).alias("_b"),
         F.col(left_ts).alias("_t"),
         F.struct(*[F.col(c) for c in l_cols]).alias("_l"),
     )

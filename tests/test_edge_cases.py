@@ -155,8 +155,8 @@ def test_asof_join_prefers_latest_write_and_keeps_null_features(spark, strategy)
     assert (r.avg_amount, r.transaction_count, r.fraud_rate) == (2.0, 2, None)
 
 
-@pytest.mark.parametrize("strategy", STRATEGIES)
-def test_asof_join_matches_brute_force_for_a_hot_key(spark, strategy):
+@pytest.mark.parametrize("strategy, target_rows", [("intervals", 10**6), ("buckets", 10**6), ("buckets", 40), ("auto", 10**6)])
+def test_asof_join_matches_brute_force_for_a_hot_key(spark, strategy, target_rows):
     import random
 
     rnd = random.Random(7)
@@ -166,7 +166,8 @@ def test_asof_join_matches_brute_force_for_a_hot_key(spark, strategy):
     looks = [(i, rnd.choice([1, 1, 1, 2, 3]), T0 + timedelta(minutes=rnd.randrange(-600, 60 * 24 * 25))) for i in range(800)]
     lookups = spark.createDataFrame(looks, "id INT, account_id BIGINT, ts TIMESTAMP")
     got = {r.id: r.avg_amount for r in feat.asof_join(lookups, feature_rows(spark, feats), ["account_id"], "ts",
-                                                     bucket_seconds=6 * 3600, strategy=strategy).collect()}
+                                                     bucket_seconds=6 * 3600, strategy=strategy,
+                                                     target_rows=target_rows).collect()}
     for i, acct, ts in looks:
         ok = [f for f in feats if f[0] == acct and ts - timedelta(days=7) <= f[1] <= ts]
         best = max(ok, key=lambda f: f[1])[2] if ok else None

@@ -43,3 +43,17 @@ def test_job_matches_reference_sql(spark, request, tables, job, sql):
     got = rows_of(job(spark, folder).collect())
     expected = rows_of(duck(folder).sql(sql).fetchall())
     assert got == expected
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_bucketed_asof_join_with_narrow_hot_buckets_matches_sql(spark, request, tables):
+    from cardwatch.operators import features as feat
+    from cardwatch.operators.dedup import distinct_by
+    from cardwatch.plans import features as feature_jobs
+    from cardwatch.sources.tables import read_table
+
+    folder = request.getfixturevalue(tables)
+    txns = distinct_by(read_table(spark, folder, "transactions"), ["txn_id"]).select("txn_id", "account_id", "event_timestamp")
+    joined = feat.asof_join(txns, read_table(spark, folder, "account_features"), ["account_id"], "event_timestamp",
+                            strategy="buckets", target_rows=200)
+    assert rows_of(joined.collect()) == rows_of(duck(folder).sql(feature_jobs.POINT_IN_TIME_JOIN_SQL).fetchall())
