@@ -3,18 +3,20 @@
 The point-in-time (as-of) join is the central piece. Spark has no native
 as-of join, and the obvious forms do not scale: a window over all rows of an
 entity puts a hot entity (a third of all rows) into one task, and a range
-join emits every feature row in the TTL for every transaction. Here both
-sides are cut into (entity, time bucket) groups instead:
-
-1. Feature rows are reduced to one per (entity, feature time).
-2. For each (entity, bucket) that holds lookups, the newest feature row of
-   any earlier bucket is found on a per-bucket summary table (one row per
-   entity and bucket, so small next to the data) and carried in.
-3. Lookups, feature rows of the same bucket and the carried-in row are
-   ordered inside each (entity, bucket) group, and every lookup takes the
-   last feature row at or before it; the TTL is checked last.
-
-A hot entity is spread over as many tasks as it has buckets.
+join emits every feature row in the TTL for every transaction. Two plans
+avoid both, chosen by the size of the de-duplicated feature history:
+
+* Small history: each feature row becomes its validity interval (until the
+  next row or the TTL), expanded into the UTC days it touches and broadcast.
+  Lookups join on (entity, day) by hash and check the interval; the lookup
+  side is never shuffled and hot entities cost nothing extra.
+* Large history: both sides are cut into (entity, time bucket) groups. For
+  each group holding lookups, the newest feature row of any earlier bucket
+  is found on a per-bucket summary table (one row per entity and bucket)
+  and carried in; inside the group, every lookup takes the last feature row
+  at or before it, and the TTL is checked last. Entities with many lookups
+  get proportionally narrower buckets, so each group holds about the same
+  number of rows however hot the entity.
 """
 
 from __future__ import annotations
