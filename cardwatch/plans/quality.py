@@ -78,7 +78,8 @@ def unlogged_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Valid first receipts of requests whose id never reached the prediction log."""
     first = earliest_per_key(requests(spark, folder), ["request_id"], ["received_at"])
     valid = val.parse_and_validate(first).filter(F.col("valid"))
-    logged = read_table(spark, folder, "prediction_log").select("request_id")
+    # Distinct ids first: repeats of one id collapse map-side instead of meeting in one join task.
+    logged = read_table(spark, folder, "prediction_log").select("request_id").distinct()
     return valid.join(logged, "request_id", "left_anti").select("request_id", "received_at", "account_id")
 
 
