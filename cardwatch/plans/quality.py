@@ -241,3 +241,13 @@ WITH first_requests AS (
 SELECT request_id, received_at, account_id FROM e
 WHERE len(errors) = 0 AND request_id NOT IN (SELECT request_id FROM prediction_log)
 """
+
+REQUEST_PARSE_SQL = f"""
+WITH {request_checks_cte("scoring_requests")}
+SELECT request_id, received_at, account_id, ok AS body_ok, amount, hour::INT AS hour, day_of_week::INT AS day_of_week,
+  merchant_category,
+  list_filter([CASE WHEN amount_bad THEN 'amount' END, CASE WHEN hour_bad THEN 'hour' END,
+               CASE WHEN day_bad THEN 'day_of_week' END, CASE WHEN cat_bad THEN 'merchant_category' END],
+              lambda x: x IS NOT NULL) AS bad_fields
+FROM named
+"""
