@@ -28,7 +28,7 @@ from cardwatch.operators.features import BROADCAST_ROW_LIMIT
 from cardwatch.operators import validation as val
 from cardwatch.operators.dedup import earliest_per_key
 from cardwatch.plans.common import time_split
-from cardwatch.plans.drift import DRIFT_COLUMNS, REPORT_COLUMNS, drift_check, store_drift_check
+from cardwatch.plans.drift import DRIFT_CHECK_RECENT_SQL, DRIFT_COLUMNS, REPORT_COLUMNS, drift_check, store_drift_check
 from cardwatch.plans.features import merchant_features
 from cardwatch.plans.models import CHAMPION, load_version
 from cardwatch.plans.monitoring import LOG_COLUMNS, append_predictions
@@ -225,6 +225,10 @@ def stream_drift_check(spark: SparkSession, folder: str, out_dir: str | None = N
         train.unpersist()
 
 
+# After the last batch, the check equals the on-demand check over the whole log.
+STREAM_DRIFT_CHECK_SQL = DRIFT_CHECK_RECENT_SQL
+
+
 # -- merchant features from transactions ----------------------------------------------------------
 
 MERCHANT_STATE_SCHEMA = (
