@@ -115,3 +115,18 @@ def stable_request_id(*keys: Column | str) -> Column:
     """A request id derived from a stable source key, so replays and retries map to the same id."""
     parts = [F.coalesce(_col(k).cast("string"), F.lit("")) for k in keys]
     return F.sha2(F.concat_ws("\u0001", *parts), 256)
+
+
+def with_row_values(df, one_row) -> "DataFrame":
+    """Add the columns of a one-row DataFrame (an aggregate) to every row of ``df`` as literals.
+
+    The single row is computed once and reaches the driver; the values then
+    travel inside the plan, so no join with the one-row table is needed.
+    An empty ``one_row`` gives nulls.
+    """
+    row = one_row.first()
+    out = df
+    for field in one_row.schema.fields:
+        value = row[field.name] if row is not None else None
+        out = out.withColumn(field.name, F.lit(value).cast(field.dataType))
+    return out

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.functions.columns import threshold_grid_value
+from cardwatch.functions.columns import threshold_grid_value, with_row_values
 from cardwatch.operators.ordering import running_totals
 
 
@@ -70,8 +70,7 @@ def attach(df: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
     keys = list(keys)
     if keys:
         return df.join(F.broadcast(small), keys, "left")
-    one = F.lit(1).alias("_one")
-    return df.select("*", one).join(F.broadcast(small.select("*", one)), "_one", "left").drop("_one")
+    return with_row_values(df, small)
 
 
 def score_curve(df: DataFrame, score: str, label: str, by: Sequence[str] = (), rows_hint: int | None = None) -> DataFrame:

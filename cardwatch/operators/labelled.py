@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.functions.columns import exact_ratio, nan_to_null
+from cardwatch.functions.columns import exact_ratio, nan_to_null, with_row_values
 from cardwatch.operators.ordering import positions_by_weight
 
 # Largest vocabulary the encoder accepts; it is broadcast to every task.
@@ -113,8 +113,7 @@ def category_share(df: DataFrame, col: str = "merchant_category", count_name: st
     counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
     # The number of distinct texts is not bounded, so the total is a one-row aggregate attached to every row.
     total = counts.agg(F.sum(count_name).alias("_total"))
-    one = F.lit(1).alias("_one")
-    joined = counts.select("*", one).join(F.broadcast(total.select("*", one)), "_one")
+    joined = with_row_values(counts, total)
     return joined.select(col, count_name, (F.col(count_name) / F.col("_total")).alias("share"))
 
 

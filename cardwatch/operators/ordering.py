@@ -24,6 +24,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.functions.columns import with_row_values
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 # Width of the first time buckets of a split search (about 9.5 hours): a century is ~90,000 buckets.
 TIME_BUCKET_MICROS = 1 << 35
@@ -222,8 +224,7 @@ def running_totals(
     if part:
         with_edges = df.join(F.broadcast(edges), part, "left")
     else:
-        one = F.lit(1).alias("_one")
-        with_edges = df.select("*", one).join(F.broadcast(edges.select("*", one)), "_one").drop("_one")
+        with_edges = with_row_values(df, edges)
     bucketed = with_edges.withColumn("_bucket", count_below(F.col("_edges"), F.col(order), buckets - 1)).drop("_edges")
     totals = bucketed.groupBy(*part, "_bucket").agg(*[F.sum(v).alias(v) for v in values])
     before = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
