@@ -216,3 +216,63 @@ def run_log(spark: SparkSession, folder: str, run_id: str = "standin", runs_path
     runs_path = runs_path or new_run_dir(spark, "runs") + "/runs"
     record.write.mode("append").parquet(runs_path)
     return record
+
+
+RUN_LOG_SQL = f"""
+WITH {SPLIT_CTE},
+s AS (SELECT split, is_fraud, {STANDIN_SCORE_SQL} AS score FROM labelled),
+cls AS (
+  SELECT split,
+    count(*) FILTER (WHERE score > 0.5 AND is_fraud = 1) AS tp, count(*) FILTER (WHERE score > 0.5 AND is_fraud <> 1) AS fp,
+    count(*) FILTER (WHERE score <= 0.5 AND is_fraud = 1) AS fn, count(*) FILTER (WHERE score <= 0.5 AND is_fraud <> 1) AS tn
+  FROM s GROUP BY split
+),
+rates AS (
+  SELECT split, (tp + tn)::DOUBLE / (tp + fp + fn + tn) AS accuracy,
+    CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp::DOUBLE / (tp + fp) END AS precision,
+    CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp::DOUBLE / (tp + fn) END AS recall
+  FROM cls
+),
+scores AS (
+  SELECT split, score, count(*) FILTER (WHERE is_fraud = 1) AS pos, count(*) FILTER (WHERE is_fraud <> 1) AS neg
+  FROM s GROUP BY split, score
+),
+curve AS (
+  SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp, sum(pos) OVER (PARTITION BY split) AS P,
+         sum(neg) OVER (PARTITION BY split) AS N
+  FROM scores WINDOW w AS (PARTITION BY split ORDER BY score DESC ROWS UNBOUNDED PRECEDING)
+),
+ranking AS (
+  SELECT split,
+    CASE WHEN max(P) > 0 AND max(N) > 0 THEN sum(neg * (tp - pos + pos / 2.0)) / (max(P) * max(N))::DOUBLE END AS roc_auc,
+    CASE WHEN max(P) > 0 THEN sum(pos / P * tp / (tp + fp)) END AS pr_auc
+  FROM curve GROUP BY split
+),
+sweep AS ({THRESHOLD_SWEEP_SQL}),
+best AS (SELECT * FROM sweep ORDER BY cost, f1 DESC, threshold LIMIT 1),
+balance AS (
+  SELECT count(*) FILTER (WHERE split = 'train' AND is_fraud = 0) AS c0,
+         count(*) FILTER (WHERE split = 'train' AND is_fraud = 1) AS c1,
+         count(*) FILTER (WHERE split = 'train') AS n_train, count(*) FILTER (WHERE split = 'test') AS n_test
+  FROM labelled
+),
+entries AS (
+  SELECT split || '_accuracy' AS k, accuracy AS v FROM rates
+  UNION ALL SELECT split || '_precision', precision FROM rates
+  UNION ALL SELECT split || '_recall', recall FROM rates
+  UNION ALL SELECT split || '_f1', CASE WHEN precision + recall = 0 THEN 0.0
+                                        ELSE 2 * precision * recall / (precision + recall) END FROM rates
+  UNION ALL SELECT split || '_roc_auc', roc_auc FROM ranking
+  UNION ALL SELECT split || '_pr_auc', pr_auc FROM ranking
+  UNION ALL SELECT 'optimal_threshold_cost', cost FROM best
+  UNION ALL SELECT 'optimal_threshold_f1', f1 FROM best
+)
+SELECT 'standin' AS run_id,
+  MAP {{
+    'class_0_count': c0::VARCHAR, 'class_1_count': c1::VARCHAR,
+    'imbalance_ratio': format('{{:.2f}}', ((200 * c0 + greatest(c1, 1)) // (2 * greatest(c1, 1)))::DOUBLE / 100),
+    'train_samples': n_train::VARCHAR, 'test_samples': n_test::VARCHAR, 'optimal_threshold': best.threshold::VARCHAR
+  }} AS params,
+  (SELECT map_from_entries(list({{'key': k, 'value': v}})) FROM entries) AS metrics
+FROM balance, best
+"""
