@@ -126,15 +126,16 @@ def entity_frame(df: DataFrame, keys: Sequence[str], as_of, ts: str = "event_tim
     return df.select(*keys).filter(cond).distinct().withColumn(ts, F.lit(as_of).cast("timestamp"))
 
 
-def seeded_shuffle(df: DataFrame, seed: int = 42, name: str = "position") -> DataFrame:
+def seeded_shuffle(df: DataFrame, seed: int = 42, name: str = "position", rows_hint: int | None = None) -> DataFrame:
     """A reproducible permutation: every row gets a unique position 0..n-1 ordered by a seeded hash.
 
     Identical rows are collapsed to one row with a count first (map-side), then
     expanded into consecutive positions, so the result depends only on the
     multiset of rows and the seed, never on partitioning or file order.
+    ``rows_hint`` bounds the number of rows when known.
     """
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     hashed = counted.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]))
-    out = positions_by_weight(hashed, "_h", "_copies", tiebreak=cols, name=name)
+    out = positions_by_weight(hashed, "_h", "_copies", tiebreak=cols, name=name, rows_hint=rows_hint)
     return out.select(F.col(name).cast("long").alias(name), *cols)

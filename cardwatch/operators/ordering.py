@@ -247,6 +247,7 @@ def positions_by_weight(
     tiebreak: Sequence[str] = (),
     chunk: int = 1_000_000,
     name: str = "position",
+    rows_hint: int | None = None,
 ) -> DataFrame:
     """Expand each row into ``weight`` rows numbered consecutively in (order, *tiebreak) order from 0.
 
@@ -255,7 +256,7 @@ def positions_by_weight(
     copies are first cut into chunk descriptors that are spread over tasks
     before expansion, so one heavily repeated row never lands in one task.
     """
-    cum = running_totals(df, [], order, [weight], tiebreak=tiebreak)
+    cum = running_totals(df, [], order, [weight], tiebreak=tiebreak, rows_hint=rows_hint)
     cum = cum.withColumn("_start", F.col(f"{weight}_cum") - F.col(weight)).drop(f"{weight}_cum")
     keep = [c for c in df.columns if c != weight]
     small = cum.filter(F.col(weight) <= chunk).select(

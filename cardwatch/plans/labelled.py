@@ -136,4 +136,6 @@ FROM transactions WHERE merchant_category IS NOT NULL
 
 def seeded_shuffle(spark: SparkSession, folder: str, seed: int = SHUFFLE_SEED) -> DataFrame:
     """A reproducible permutation of all stored transaction rows with a fresh position column."""
-    return lab.seeded_shuffle(transactions(spark, folder), seed)
+    txns = transactions(spark, folder)
+    # The stored row count (answered from Parquet metadata) bounds the distinct rows.
+    return lab.seeded_shuffle(txns, seed, rows_hint=txns.count())
