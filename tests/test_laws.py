@@ -40,3 +40,31 @@ def test_exact_pvalues_agree_with_asymptotic_ones_roughly(spark, sf001):
     for r in rows:
         assert 0.0 <= r.p_value_exact <= 1.0
         assert r.p_value_exact == pytest.approx(r.p_value_asymptotic, abs=0.05)
+
+
+@pytest.mark.parametrize("job", [
+    "cardwatch.plans.evaluation.roc_auc",
+    "cardwatch.plans.drift.ks_statistic",
+    "cardwatch.plans.drift.drift_backfill_daily",
+    "cardwatch.plans.features.point_in_time_join",
+    "cardwatch.plans.labelled.seeded_shuffle",
+    "cardwatch.plans.monitoring.prediction_stats_by_version",
+])
+def test_results_do_not_depend_on_partitioning(spark, odd, job):
+    import importlib
+
+    from tests.conftest import rows_of
+
+    module, name = job.rsplit(".", 1)
+    fn = getattr(importlib.import_module(module), name)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    results = []
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        for parts in ("3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append(rows_of(fn(spark, odd).collect()))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert results[0] == results[1]
