@@ -23,7 +23,7 @@ from cardwatch.functions.columns import round_half_up
 from cardwatch.operators import evaluation as ev
 from cardwatch.operators import labelled as lab
 from cardwatch.operators import modeling as mdl
-from cardwatch.operators.features import with_fallback
+from cardwatch.operators.features import merchant_stats, with_fallback
 from cardwatch.plans.common import SPLIT_CTE, time_split
 from cardwatch.plans.evaluation import DECISION_THRESHOLD, FALSE_NEGATIVE_COST, FALSE_POSITIVE_COST
 from cardwatch.plans.features import attach_snapshot, merchant_features, merchant_snapshot_as_of
@@ -31,7 +31,6 @@ from cardwatch.session import new_run_dir, shared_dir
 from cardwatch.sources.models import ModelStore, StoredModel
 from cardwatch.sources.sinks import write_csv, write_parquet
 from cardwatch.sources.tables import read_table
-from cardwatch.operators.features import merchant_stats
 
 CHAMPION = "champion"
 CHALLENGER = "challenger"

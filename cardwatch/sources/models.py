@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwatch.sources.sinks import read_or_empty
 
@@ -40,7 +41,7 @@ class ModelStore:
         return read_or_empty(self.spark, f"{self.root}/_registry", REGISTRY_SCHEMA)
 
     def find(self, name: str):
-        rows = self._registry().filter(f"name = '{name}'").limit(1).collect()
+        rows = self._registry().filter(F.col("name") == F.lit(name)).limit(1).collect()
         return rows[0] if rows else None
 
     def save(
