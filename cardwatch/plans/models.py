@@ -24,6 +24,7 @@ from cardwatch.operators import evaluation as ev
 from cardwatch.operators import labelled as lab
 from cardwatch.operators import modeling as mdl
 from cardwatch.operators.features import merchant_stats, with_fallback
+from cardwatch.operators.splits import TimeSplit
 from cardwatch.plans.common import SPLIT_CTE, time_split
 from cardwatch.plans.evaluation import DECISION_THRESHOLD, FALSE_NEGATIVE_COST, FALSE_POSITIVE_COST
 from cardwatch.plans.features import attach_snapshot, merchant_features, merchant_snapshot_as_of
@@ -56,8 +57,9 @@ class ModelData:
     as_of: datetime
 
 
-def model_data(spark: SparkSession, folder: str) -> ModelData:
-    split = time_split(spark, folder)
+def model_data(spark: SparkSession, folder: str, split: TimeSplit | None = None) -> ModelData:
+    """Training and test rows with merchant features as of the last training event, and the vocabulary."""
+    split = split or time_split(spark, folder)
     train, test = split.both()
     as_of = split.train.agg(F.max("event_timestamp")).first()[0]
     snapshot = merchant_snapshot_as_of(merchant_features(spark, folder), as_of)
@@ -195,7 +197,7 @@ def fraud_model_train(spark: SparkSession, folder: str, out_dir: str | None = No
     write_csv(split.train, f"{out_dir}/data/train")
     write_csv(split.test, f"{out_dir}/data/test")
     write_parquet(merchant_stats(split.train), f"{out_dir}/features/merchant_features")
-    data = model_data(spark, folder)
+    data = model_data(spark, folder, split)
     train_rows = mdl.model_rows(data.train, data.vocabulary).persist(StorageLevel.MEMORY_AND_DISK)
     test_rows = _test_rows(data, data.vocabulary).persist(StorageLevel.MEMORY_AND_DISK)
     try:
