@@ -30,8 +30,10 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "folder"] and inspect.getdoc(fn):
+            signature = inspect.signature(fn)
+            params = list(signature.parameters)
+            returns_frame = signature.return_annotation in ("DataFrame", DataFrame)
+            if params[:2] == ["spark", "folder"] and returns_frame and inspect.getdoc(fn):
                 found[name] = fn
     return dict(sorted(found.items()))
 
