@@ -13,7 +13,13 @@ from cardwatch.operators.dedup import distinct_by
 from cardwatch.plans.common import SPLIT_CTE, time_split, transactions
 from cardwatch.plans.quality import request_checks_cte
 from cardwatch.session import new_run_dir
-from cardwatch.sources.sinks import latest_snapshot_version, publish_snapshot, write_parquet
+from cardwatch.sources.sinks import (
+    SNAPSHOT_MANIFEST_SCHEMA,
+    ensure_table,
+    latest_snapshot_version,
+    publish_snapshot,
+    write_parquet,
+)
 from cardwatch.sources.tables import read_table
 
 # Time range of the serving snapshot, and the cutoff of the previous incremental run.
@@ -90,6 +96,7 @@ def materialize_incremental(
     A first run (no snapshot yet) starts one TTL before ``end``. Categories
     without new rows keep their previous row.
     """
+    ensure_table(spark, f"{root}/_versions", SNAPSHOT_MANIFEST_SCHEMA)
     latest = latest_snapshot_version(spark, root)
     if latest is None:
         start, inclusive = end - feat.FEATURE_TTL, True

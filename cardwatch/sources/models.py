@@ -9,7 +9,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.sources.sinks import read_or_empty
+from cardwatch.sources.sinks import ensure_table, read_or_empty
 
 REGISTRY_SCHEMA = "name STRING, run_id STRING, model_version STRING, path STRING, threshold DOUBLE, meta STRING"
 
@@ -36,6 +36,7 @@ class ModelStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        ensure_table(spark, f"{self.root}/_registry", REGISTRY_SCHEMA)
 
     def _registry(self) -> DataFrame:
         return read_or_empty(self.spark, f"{self.root}/_registry", REGISTRY_SCHEMA)

@@ -28,6 +28,14 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def ensure_table(spark, path: str, schema: str, partition_by: list[str] | None = None) -> None:
+    """Create an empty Parquet table at ``path`` unless one exists (a table this code owns and appends to)."""
+    writer = spark.createDataFrame([], schema).write.mode("ignore")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 def read_or_empty(spark, path: str, schema: str) -> DataFrame:
     """Read a Parquet table at ``path``; a table that does not exist yet reads as empty."""
     from pyspark.errors import AnalysisException
@@ -55,7 +63,8 @@ def append_new_keys(
     equals appending it once. Returns the number of rows appended. Safe for
     one writer at a time.
     """
-    existing = read_or_empty(spark, path, schema).select(key)
+    ensure_table(spark, path, schema, partition_by)
+    existing = spark.read.schema(schema).parquet(path).select(key)
     new_rows = batch.join(existing, key, "left_anti")
     new_rows = new_rows.persist()
     try:
@@ -88,6 +97,7 @@ def publish_snapshot(spark, df: DataFrame, root: str) -> tuple[int, str]:
     """
     from datetime import datetime, timezone
 
+    ensure_table(spark, f"{root}/_versions", SNAPSHOT_MANIFEST_SCHEMA)
     latest = latest_snapshot_version(spark, root)
     version = (latest[0] if latest else 0) + 1
     path = f"{root}/v{version:06d}"

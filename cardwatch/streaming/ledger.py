@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.sources.sinks import read_or_empty
+from cardwatch.sources.sinks import ensure_table, read_or_empty
 
 
 class BatchLedger:
@@ -24,6 +24,7 @@ class BatchLedger:
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = list(partition_by)
+        ensure_table(spark, self.root, self._full_schema(), [*self.partition_by, "batch_id"])
 
     def _full_schema(self) -> str:
         extra = "".join(f", {c} DATE" if c.endswith("date") else f", {c} STRING" for c in self.partition_by)
