@@ -66,7 +66,10 @@ def prediction_log_ledger(spark: SparkSession, root: str) -> BatchLedger:
 def _new_first_rows(batch: DataFrame, ledger: BatchLedger, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """Rows of this batch that are the earliest known for their request, and the earlier-logged rows they replace."""
     first = mon.first_predictions(batch.select(*LOG_COLUMNS))
-    prior = mon.first_predictions(ledger.read(before=batch_id).select(*LOG_COLUMNS))
+    # Only stored rows of this batch's requests matter: a semi join on the batch's ids keeps the
+    # aggregation proportional to the batch, not to the whole log.
+    earlier = ledger.read(before=batch_id).select(*LOG_COLUMNS).join(first.select("request_id"), "request_id", "left_semi")
+    prior = mon.first_predictions(earlier)
     prior_time = prior.select("request_id", F.col("predicted_at").alias("_prior_at"))
     joined = first.join(prior_time, "request_id", "left")
     new = joined.filter(F.col("_prior_at").isNull() | (F.col("predicted_at") < F.col("_prior_at"))).drop("_prior_at")
@@ -389,7 +392,8 @@ def scoring_handler(spark: SparkSession, root: str, stored, info: dict, snapshot
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         first = earliest_per_key(batch, ["request_id"], ["received_at"])
-        prior = receipts.read(before=batch_id).groupBy("request_id").agg(F.min("received_at").alias("_prior_at"))
+        earlier = receipts.read(before=batch_id).join(first.select("request_id"), "request_id", "left_semi")
+        prior = earlier.groupBy("request_id").agg(F.min("received_at").alias("_prior_at"))
         new = first.join(prior, "request_id", "left").filter(
             F.col("_prior_at").isNull() | (F.col("received_at") < F.col("_prior_at"))
         ).drop("_prior_at")
