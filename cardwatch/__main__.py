@@ -39,6 +39,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run one job (or list them); returns the exit status."""
     parser = argparse.ArgumentParser(prog="cardwatch", description="Run one cardwatch job over a folder of tables.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("folder", nargs="?", help="folder holding <table>.parquet files")

@@ -73,6 +73,7 @@ def feature_array(df: DataFrame) -> DataFrame:
 
 
 def assemble(df: DataFrame) -> DataFrame:
+    """The seven inputs as one feature vector column for MLlib."""
     return VectorAssembler(inputCols=MODEL_INPUTS, outputCol="_x", handleInvalid="error").transform(df)
 
 
@@ -83,6 +84,7 @@ def with_class_weights(train: DataFrame, label: str, mode: str | None) -> DataFr
 
 
 def forest(config: ForestConfig, label: str = "label") -> RandomForestClassifier:
+    """An MLlib random forest configured from ``config`` (weights from ``_w``)."""
     return RandomForestClassifier(
         featuresCol="_x",
         labelCol=label,

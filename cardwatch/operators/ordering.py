@@ -36,6 +36,7 @@ WINDOW_ROW_LIMIT = 2_000_000
 
 
 def micros_to_datetime(micros: int) -> datetime:
+    """Microseconds since the epoch to a UTC datetime."""
     return _EPOCH + timedelta(microseconds=micros)
 
 

@@ -45,4 +45,5 @@ def time_split(spark: SparkSession, folder: str) -> TimeSplit:
 
 
 def with_standin_score(df: DataFrame, name: str = "score") -> DataFrame:
+    """Add the deterministic stand-in score as column ``name``."""
     return df.withColumn(name, standin_score("txn_id", "is_fraud"))

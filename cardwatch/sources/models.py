@@ -16,6 +16,7 @@ REGISTRY_SCHEMA = "name STRING, run_id STRING, model_version STRING, path STRING
 
 @dataclass(frozen=True)
 class StoredModel:
+    """A saved forest with the vocabulary and threshold of its version."""
     name: str
     run_id: str | None
     model_version: str | None

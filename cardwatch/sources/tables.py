@@ -57,6 +57,7 @@ SCHEMAS: dict[str, str] = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` as a Parquet file in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

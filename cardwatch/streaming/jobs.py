@@ -60,6 +60,7 @@ def _source(spark: SparkSession, folder: str, table: str) -> DataFrame:
 # -- prediction log ---------------------------------------------------------------------------
 
 def prediction_log_ledger(spark: SparkSession, root: str) -> BatchLedger:
+    """The date-partitioned per-batch ledger that holds a streamed prediction log."""
     return BatchLedger(spark, root, SCHEMAS["prediction_log"], partition_by=["predicted_date"])
 
 
@@ -78,6 +79,7 @@ def _new_first_rows(batch: DataFrame, ledger: BatchLedger, batch_id: int) -> tup
 
 
 def log_predictions_handler(ledger: BatchLedger) -> BatchHandler:
+    """Micro-batch handler that stores each batch's new earliest rows per request."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         new, _ = _new_first_rows(batch, ledger, batch_id)
         ledger.write(batch_id, new.withColumn("predicted_date", utc_date("predicted_at")))
@@ -124,6 +126,7 @@ def _signed_stats(rows: DataFrame, sign: int) -> DataFrame:
 
 
 def stats_handler(log: BatchLedger, deltas: BatchLedger) -> BatchHandler:
+    """Micro-batch handler that logs new rows and stores the change they make to the totals."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         new, replaced = _new_first_rows(batch, log, batch_id)
         new = new.persist(StorageLevel.MEMORY_AND_DISK)
@@ -155,6 +158,7 @@ def start_prediction_stats(stream: DataFrame, root: str, checkpoint: str, trigge
 
 
 def read_stream_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per-category totals: the sum of all stored changes."""
     deltas = BatchLedger(spark, f"{root}/deltas", STATS_SCHEMA).read()
     totals = deltas.groupBy("merchant_category").agg(
         F.sum("count").alias("count"),
@@ -195,6 +199,7 @@ QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY predicted_at) = 1
 # -- drift check after each batch ------------------------------------------------------------------
 
 def drift_handler(spark: SparkSession, train: DataFrame, log: BatchLedger, drift_log: str, name: str) -> BatchHandler:
+    """Micro-batch handler that logs new rows, then checks and stores drift keyed by batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         new, _ = _new_first_rows(batch, log, batch_id)
         log.write(batch_id, new.withColumn("predicted_date", utc_date("predicted_at")))
@@ -265,6 +270,7 @@ def start_merchant_features(stream: DataFrame, root: str, checkpoint: str, trigg
 
 
 def read_merchant_features(spark: SparkSession, root: str) -> DataFrame:
+    """The merchant feature table from the newest running sums per category."""
     state = latest_by_batch(BatchLedger(spark, root, MERCHANT_STATE_SCHEMA).read(), ["merchant_category"])
     return state.select(
         "merchant_category",
@@ -314,6 +320,7 @@ def start_feature_snapshot(stream: DataFrame, root: str, checkpoint: str, trigge
 
 
 def read_feature_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The account snapshot from the newest state row per account."""
     state = latest_by_batch(BatchLedger(spark, root, SNAPSHOT_STATE_SCHEMA).read(), ["account_id"])
     return state.select(
         "account_id", "newest.event_timestamp", "newest.avg_amount", "newest.transaction_count", "newest.fraud_rate",
@@ -335,6 +342,7 @@ VALIDATED_SCHEMA = "request_id STRING, received_at TIMESTAMP, account_id BIGINT,
 
 
 def validation_handler(spark: SparkSession, root: str) -> BatchHandler:
+    """Micro-batch handler that writes valid rows to the scoring input and the rest to quarantine."""
     scoring_input = BatchLedger(spark, f"{root}/scoring_input", VALIDATED_SCHEMA)
     quarantined = BatchLedger(spark, f"{root}/quarantine", VALIDATED_SCHEMA)
 
@@ -362,6 +370,7 @@ SELECT request_id, received_at, len(errors) = 0 AS valid, errors FROM e
 
 
 def read_validated(spark: SparkSession, root: str) -> DataFrame:
+    """Every validated request row from both ledgers."""
     valid = BatchLedger(spark, f"{root}/scoring_input", VALIDATED_SCHEMA).read()
     invalid = BatchLedger(spark, f"{root}/quarantine", VALIDATED_SCHEMA).read()
     return valid.unionByName(invalid).select("request_id", "received_at", "valid", "errors")
@@ -387,6 +396,7 @@ RECEIPT_SCHEMA = (
 
 def scoring_handler(spark: SparkSession, root: str, stored, info: dict, snapshot: DataFrame,
                     broadcast_snapshot: bool = True) -> BatchHandler:
+    """Micro-batch handler that scores earliest receipts, quarantines invalid ones and logs once."""
     receipts = BatchLedger(spark, f"{root}/receipts", RECEIPT_SCHEMA)
     names = [c.split()[0] for c in RECEIPT_SCHEMA.split(", ")]
 
