@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.llm import repeats
+from cardwatch.llm import near_duplicates, repeats
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 13-word windows that an earlier document already holds."""
     return repeats.remove_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document and the one document of each group that is kept."""
+    return near_duplicates.near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
