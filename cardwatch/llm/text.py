@@ -63,8 +63,11 @@ class Words:
     _SPACE = np.zeros(256, bool)
     _SPACE[_SPACES] = True
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, rewrite=None):
+        """``rewrite`` may change the bytes first, one for one."""
         self.data, offsets = text_bytes(texts)
+        if rewrite is not None:
+            self.data = rewrite(self.data)
         data, n = self.data, len(self.data)
         solid = ~self._SPACE[data]
         opens = solid.copy()
