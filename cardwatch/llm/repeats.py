@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.llm.storage import written
 from cardwatch.llm.text import Spans, Words, byte_slices, inside_texts, mix, text_of
 
 WINDOW = 13
@@ -166,20 +167,24 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW, with_text: bool = False)
     Only whole texts that equal an earlier one skip the search: all their windows
     are repeated, and the earlier text stands for them.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartition("doc_id")
-    whole = docs.where("doc_id is not null and text is not null").select("doc_id", F.unhex(F.md5(F.col("text").cast("binary"))).alias("name"))
-    earliest = whole.groupBy("name").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest")
-    copies = whole.join(earliest, "name").where("doc_id > earliest").select("doc_id").distinct().withColumn("copy", F.lit(True))
-    docs = docs.join(copies, "doc_id", "left").select("doc_id", "text", F.coalesce("copy", F.lit(False)).alias("copy"))
-
-    originals = docs.where("doc_id is not null and not copy and text is not null")
-    symbols = originals.select("doc_id", "text").mapInArrow(_symbols(size), "symbol long, doc_id long")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    named = docs.where("doc_id is not null and text is not null").select("doc_id", F.unhex(F.md5(F.col("text").cast("binary"))).alias("name"))
+    # An id that is repeated with different texts is no copy as a whole.
+    named = named.groupBy("doc_id").agg(F.min("name").alias("name"), F.max("name").alias("other")).where("name = other").select("doc_id", "name")
+    earliest = named.groupBy("name").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest")
+    copies = written(named.join(earliest, "name").where("doc_id > earliest").select("doc_id"), "copies")
+    originals = docs.where("doc_id is not null and text is not null").join(copies, "doc_id", "left_anti")
+
+    symbols = originals.mapInArrow(_symbols(size), "symbol long, doc_id long")
     shared = symbols.groupBy("symbol").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("symbol")
-    by_doc = symbols.join(shared, "symbol").groupBy("doc_id").agg(F.collect_set("symbol").alias("symbols"))
+    by_doc = written(symbols.join(shared, "symbol").groupBy("doc_id").agg(F.collect_set("symbol").alias("symbols")), "symbols")
 
     suspects = originals.join(by_doc, "doc_id").select("doc_id", "text", "symbols").mapInArrow(_suspects(size), "passage long, doc_id long")
     first = suspects.groupBy("passage").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("passage", "a")
     repeated = suspects.join(first, "passage").where("doc_id > a").groupBy("doc_id").agg(F.collect_set("passage").alias("passages"))
+    marked = written(repeated.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True), "repeats")
+    marked = marked.groupBy("doc_id").agg(F.first("passages", ignorenulls=True).alias("passages"), F.max("copy").alias("copy"))
 
     schema = "doc_id long, n_words long, n_removed long, kept_sha256 string" + ", kept string" * with_text
-    return docs.join(repeated, "doc_id", "left").select("doc_id", "text", "passages", "copy").mapInArrow(_remove(size, with_text), schema)
+    return docs.join(marked, "doc_id", "left").select("doc_id", "text", "passages", F.coalesce("copy", F.lit(False)).alias("copy")).mapInArrow(
+        _remove(size, with_text), schema)
