@@ -113,7 +113,7 @@ def roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = (), rows_
     )
     return agg.select(
         *by,
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_good") / (F.col("P") * F.col("N")).cast("double")).alias(
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_good") / (F.col("P").cast("double") * F.col("N"))).alias(
             "roc_auc"
         ),
     )

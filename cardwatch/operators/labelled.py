@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from cardwatch.functions.columns import exact_ratio, nan_to_null, with_row_values
 from cardwatch.operators.ordering import positions_by_weight
 
-# Largest vocabulary the encoder accepts; it is broadcast to every task.
-MAX_VOCABULARY = 1_000_000
-
 
 def dataset_profile(labelled: DataFrame, split: str = "split", label: str = "is_fraud", amount: str = "amount") -> DataFrame:
     """Rows, fraud rows, fraud ratio and mean amount per class, for all rows and per split.
@@ -67,16 +64,9 @@ def class_weights(train: DataFrame, label: str = "is_fraud", mode: str | None =
 
 
 def category_vocabulary(train: DataFrame, col: str = "merchant_category") -> DataFrame:
-    """Sorted distinct non-null categories with their 0-based position (code-point order, exact text).
-
-    The vocabulary is the encoder's lookup table and is broadcast wherever it is
-    used, so its size is checked here.
-    """
+    """Sorted distinct non-null categories with their 0-based position (code-point order, exact text)."""
     distinct = train.select(col).filter(F.col(col).isNotNull()).distinct()
-    size = distinct.count()
-    if size > MAX_VOCABULARY:
-        raise ValueError(f"vocabulary of {size} values exceeds {MAX_VOCABULARY}")
-    # Bounded by the check above: the window sees at most MAX_VOCABULARY rows.
+    # The window sees one short row per category, not the training rows.
     position = F.row_number().over(Window.orderBy(col)) - 1
     return distinct.select(position.cast("int").alias("position"), col)
 
@@ -93,8 +83,8 @@ def label_encode(
     ``on_unseen='error'`` fails when a non-null value is missing from the
     vocabulary, ``'skip'`` drops such rows and ``'keep'`` leaves them null.
     """
-    vocab = F.broadcast(vocabulary.select(F.col(col).alias("_key"), F.col("position").alias(out)))
-    encoded = df.join(vocab, df[col].eqNullSafe(F.col("_key")) & F.col("_key").isNotNull(), "left").drop("_key")
+    vocab = vocabulary.select(F.col(col).alias("_key"), F.col("position").alias(out))
+    encoded = df.join(vocab, df[col] == F.col("_key"), "left").drop("_key")
     unseen = F.col(col).isNotNull() & F.col(out).isNull()
     if on_unseen == "error":
         bad = encoded.filter(unseen).select(col).limit(5).collect()

@@ -12,11 +12,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from cardwatch.operators.features import with_fallback
 from cardwatch.operators.labelled import class_weights, label_encode
@@ -32,6 +36,8 @@ MODEL_INPUTS = [
     "fraud_rate",
 ]
 SEED = 42
+# Partitions of the rows a forest is fitted on; the trees depend on this number and on nothing else about the layout.
+TRAINING_PARTITIONS = 64
 
 
 @dataclass(frozen=True)
@@ -107,17 +113,54 @@ def forest(config: ForestConfig, label: str = "label") -> RandomForestClassifier
 def training_input(train_rows: DataFrame, label: str, mode: str | None) -> DataFrame:
     """Weighted, assembled training rows (persist this when fitting several forests)."""
     weighted = with_class_weights(train_rows.withColumn("label", F.col(label).cast("double")), label, mode)
-    return assemble(weighted).select("_x", "label", "_w")
+    # MLlib draws its samples per partition: a fixed layout gives the same trees however the input was split.
+    placed = weighted.repartition(TRAINING_PARTITIONS, *MODEL_INPUTS, "label").sortWithinPartitions(*MODEL_INPUTS, "label")
+    return assemble(placed).select("_x", "label", "_w")
 
 
 def train_forest(train_rows: DataFrame, config: ForestConfig, label: str = "is_fraud") -> RandomForestClassificationModel:
     """Fit a binary random forest with MLlib (distributed tree induction)."""
-    data = training_input(train_rows, label, config.class_weight)
-    return forest(config).fit(data)
-
-
-def predict_probability(model: RandomForestClassificationModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    data = training_input(train_rows, label, config.class_weight).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return forest(config).fit(data)
+    finally:
+        data.unpersist()
+
+
+class SavedForest:
+    """A forest kept as a table of nodes (tree, node, input, split, left, right, fraud_share)."""
+
+    def __init__(self, nodes: Sequence):
+        place = {(x["tree"], x["node"]): i for i, x in enumerate(nodes)}
+        leaf = [x["input"] is None for x in nodes]
+        self.inputs = np.array([0 if end else MODEL_INPUTS.index(x["input"]) for x, end in zip(nodes, leaf)])
+        self.splits = np.array([np.inf if end else x["split"] for x, end in zip(nodes, leaf)])
+        self.left, self.right = (
+            np.array([i if end else place[x["tree"], x[side]] for i, (x, end) in enumerate(zip(nodes, leaf))]) for side in ("left", "right"))
+        self.shares = np.array([x["fraud_share"] if end else np.nan for x, end in zip(nodes, leaf)], float)
+        self.roots = np.array([i for (_, node), i in sorted(place.items()) if node == 0])
+
+    def probability(self) -> Column:
+        """The mean fraud share of the leaves that a row of model inputs reaches."""
+        inputs, splits, left, right, shares, roots = self.inputs, self.splits, self.left, self.right, self.shares, self.roots
+
+        def walk(*columns: pd.Series) -> pd.Series:
+            x = np.column_stack([c.to_numpy(float) for c in columns])
+            node, rows = np.tile(roots, (len(x), 1)), np.arange(len(x))[:, None]
+            while True:
+                after = np.where(x[rows, inputs[node]] <= splits[node], left[node], right[node])
+                if (after == node).all():
+                    return pd.Series(shares[node].mean(axis=1))
+                node = after
+
+        return F.pandas_udf(walk, DoubleType())(*[F.col(c).cast("double") for c in MODEL_INPUTS])
+
+
+def predict_probability(model: RandomForestClassificationModel | SavedForest, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``keep`` columns plus ``probability`` (class 1) and ``predicted`` (1 when probability > 0.5)."""
+    if isinstance(model, SavedForest):
+        p = model.probability()
+        return rows.withColumn("probability", p).select(*keep, "probability", F.when(F.col("probability") > 0.5, 1).otherwise(0).alias("predicted"))
     scored = model.transform(assemble(rows))
     p = vector_to_array("_probability")[1]
     return scored.select(*keep, p.alias("probability"), F.when(p > 0.5, 1).otherwise(0).alias("predicted"))

@@ -221,6 +221,8 @@ def running_totals(
             for v in values:
                 out = out.withColumn(f"{v}{suffix}", F.sum(v).over(per_part))
             return out
+        # More rows get more buckets, so that a bucket stays a task's worth of rows.
+        buckets = max(buckets, min(1024, largest // (window_rows // 2)))
     edges = _bucket_edges(df, part, order, buckets)
     if part:
         with_edges = df.join(F.broadcast(edges), part, "left")

@@ -104,8 +104,12 @@ def parse_requests(df: DataFrame, body: str = "body") -> DataFrame:
             F.when(_is_number_kind(kind), F.expr(f"try_variant_get(_{f}_v, '$', 'decimal(38,10)')"))
             .when((kind == "STRING") & text.rlike(_NUMBER_TEXT), F.trim(text).try_cast("decimal(38,10)"))
         )
-        whole = as_decimal.isNotNull() & (as_decimal == F.floor(as_decimal))
-        cols[f] = F.when(whole, as_decimal.try_cast("int"))
+        # The decimal is rounded, so the text decides whether there is a fraction.
+        fraction = text.rlike(r"^[^eE]*\.0*[1-9][^eE]*$")
+        whole = as_decimal.isNotNull() & (as_decimal == F.floor(as_decimal)) & ~fraction
+        # What an int cannot hold is far outside every domain: it stays at the nearest int and fails there.
+        near = F.least(F.greatest(as_decimal, F.lit(-(2**31))), F.lit(2**31 - 1))
+        cols[f] = F.when(whole, near.cast("int"))
         present = kind.isNotNull() & (kind != "VOID")
         int_bad[f] = present & ~whole
     # merchant_category: a JSON string, unchanged.

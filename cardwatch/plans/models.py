@@ -330,35 +330,32 @@ SELECT *, (row_number() OVER (ORDER BY cost ASC NULLS LAST, test_pr_auc DESC NUL
 """
 
 
-def _config_from_params(params: dict) -> mdl.ForestConfig:
-    weighting = params.get("class_weight")
-    return mdl.ForestConfig(
-        trees=int(params.get("n_estimators", 100)),
-        depth=int(params.get("max_depth", 10)),
-        min_leaf=int(params.get("min_samples_leaf", 1)),
-        class_weight="balanced" if weighting == "balanced" else None,
-    )
-
-
 def load_version(spark: SparkSession, folder: str, alias: str = CHAMPION) -> tuple[StoredModel, dict]:
     """Resolve ``alias`` and load that version's model, vocabulary and threshold together.
 
-    A version missing from the store is rebuilt once from its logged
-    parameters (fixed seed) and saved under its version name.
+    The model comes from the store if it was trained here, else from the table of saved
+    artifacts. A version that never had a saved model fails: another forest under its
+    name would not be that version.
     """
     resolved = resolve_alias(model_runs(spark, folder), alias).first()
     info = {"model_version": resolved["model_version"], "run_id": resolved["run_id"], "threshold": resolved["threshold"]}
-    store = model_store(spark, folder)
-    name = f"run-{resolved['run_id']}"
-    stored = store.load(name)
+    stored = model_store(spark, folder).load_run(resolved["run_id"])
     if stored is None:
-        data = model_data(spark, folder)
-        config = _config_from_params(dict(resolved["_params"] or {}))
-        stored = _fit_and_store(spark, store, data, config, name, resolved["threshold"], resolved["run_id"],
-                                resolved["model_version"])
+        stored = _saved_artifact(spark, folder, info)
+    if stored is None:
+        raise LookupError(f"version {info['model_version']} has no saved model")
     return stored, info
 
 
+def _saved_artifact(spark: SparkSession, folder: str, info: dict) -> StoredModel | None:
+    """The forest and vocabulary of one version from the table of saved artifacts (one row per version)."""
+    row = read_table(spark, folder, "model_artifacts").where(F.col("run_id") == F.lit(info["run_id"])).first()
+    if row is None:
+        return None
+    vocabulary = spark.createDataFrame(list(enumerate(row["categories"])), "position INT, merchant_category STRING")
+    return StoredModel(f"run-{row['run_id']}", row["run_id"], row["model_version"], info["threshold"], "", mdl.SavedForest(row["nodes"]), vocabulary)
+
+
 def score_rows(stored: StoredModel, info: dict, rows: DataFrame, keep: list[str]) -> DataFrame:
     """Probability rounded to 4 decimals, verdict at the version's threshold on the unrounded probability."""
     scored = mdl.predict_probability(stored.model, rows, keep)

@@ -16,7 +16,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
     It is the folder named by ``spark.checkpoint.dir``. When a session has none
-    (a bare local session), the warehouse folder is used and registered as the
+    (a bare local session; on a cluster that is an error), the warehouse folder is used and registered as the
     checkpoint folder so that ``DataFrame.checkpoint`` works too.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -25,6 +25,9 @@ def shared_dir(spark: SparkSession) -> str:
     active = spark.sparkContext.getCheckpointDir()
     if active:
         return active.rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback

@@ -9,6 +9,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.operators.modeling import SavedForest
 from cardwatch.sources.sinks import ensure_table, read_or_empty
 
 REGISTRY_SCHEMA = "name STRING, run_id STRING, model_version STRING, path STRING, threshold DOUBLE, meta STRING"
@@ -22,7 +23,7 @@ class StoredModel:
     model_version: str | None
     threshold: float
     path: str
-    model: RandomForestClassificationModel
+    model: RandomForestClassificationModel | SavedForest
     vocabulary: DataFrame
 
 
@@ -71,7 +72,11 @@ class ModelStore:
         vocabulary = self.spark.read.parquet(f"{row.path}/vocabulary")
         return StoredModel(row.name, row.run_id, row.model_version, row.threshold, row.path, model, vocabulary)
 
+    def load_run(self, run_id: str) -> StoredModel | None:
+        """The model that a training run saved, whatever name it has."""
+        row = self._registry().filter(F.col("run_id") == F.lit(run_id)).select("name").first()
+        return self.load(row.name) if row else None
+
     def next_version(self) -> str:
-        versions = [r.model_version for r in self._registry().select("model_version").collect() if r.model_version]
-        numbers = [int(v) for v in versions if v.isdigit()]
-        return str(max(numbers, default=0) + 1)
+        largest = self._registry().agg(F.max(F.col("model_version").try_cast("long"))).first()[0]
+        return str((largest or 0) + 1)

@@ -53,6 +53,11 @@ SCHEMAS: dict[str, str] = {
         "params ARRAY<STRUCT<key: STRING, value: STRING>>, "
         "metrics ARRAY<STRUCT<key: STRING, value: DOUBLE>>, aliases ARRAY<STRING>"
     ),
+    # the saved forest and category vocabulary of each registered version
+    "model_artifacts": (
+        "run_id STRING, model_version STRING, categories ARRAY<STRING>, nodes ARRAY<STRUCT<tree: INT, node: INT, "
+        "input: STRING, split: DOUBLE, left: INT, right: INT, fraud_share: DOUBLE>>"
+    ),
 }
 
 

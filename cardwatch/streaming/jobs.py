@@ -54,6 +54,10 @@ def _run(stream: DataFrame, handler: BatchHandler, checkpoint: str, name: str, o
 
 
 def _source(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The table's files as a stream, stored as one file or, as Spark writes tables, as a folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}.parquet")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return stream_table(spark, f"{folder}/{table}.parquet", table)
     return stream_table(spark, folder, table, file_glob=f"{table}.parquet")
 
 
