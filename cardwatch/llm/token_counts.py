@@ -17,7 +17,9 @@ RULES = "start", "end", "share"
 
 def tokens_before(ends: np.ndarray, at: np.ndarray, rule: str) -> np.ndarray:
     """How many tokens of a text count as lying before each position, given where the tokens end."""
-    begins = np.r_[0, ends[:-1]] if len(ends) else ends
+    begins = np.r_[0, ends[:-1]][:len(ends)]
+    # A token without a character of its own finishes the one before and starts where that does.
+    begins = np.where(begins == ends, ends - 1, begins)
     if rule == "start":
         return np.searchsorted(begins, at, side="left").astype(float)
     if rule == "end":
