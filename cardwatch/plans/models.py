@@ -269,8 +269,13 @@ def hyperparameter_sweep(spark: SparkSession, folder: str, out_dir: str | None =
     return spark.createDataFrame(rows, schema)
 
 
-def model_runs(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "model_runs")
+def model_runs(spark: SparkSession, folder: str, aliases: str | None = None) -> DataFrame:
+    """Logged runs; with ``aliases``, a table written by ``promote_version``, under the aliases that it assigned."""
+    runs = read_table(spark, folder, "model_runs")
+    if aliases is None:
+        return runs
+    moved = spark.read.parquet(aliases).select("run_id", F.col("aliases").alias("_moved"))
+    return runs.join(moved, "run_id", "left").withColumn("aliases", F.coalesce("_moved", "aliases")).drop("_moved")
 
 
 def resolve_alias(runs: DataFrame, alias: str = CHAMPION, default_threshold: float = DECISION_THRESHOLD) -> DataFrame:
@@ -294,9 +299,9 @@ def resolve_alias(runs: DataFrame, alias: str = CHAMPION, default_threshold: flo
     return picked
 
 
-def champion_resolve(spark: SparkSession, folder: str) -> DataFrame:
+def champion_resolve(spark: SparkSession, folder: str, aliases: str | None = None) -> DataFrame:
     """The champion version with its run and decision threshold, resolved as one unit."""
-    return resolve_alias(model_runs(spark, folder)).drop("_params")
+    return resolve_alias(model_runs(spark, folder, aliases)).drop("_params")
 
 
 CHAMPION_RESOLVE_SQL = """
@@ -330,14 +335,35 @@ SELECT *, (row_number() OVER (ORDER BY cost ASC NULLS LAST, test_pr_auc DESC NUL
 """
 
 
-def load_version(spark: SparkSession, folder: str, alias: str = CHAMPION) -> tuple[StoredModel, dict]:
+def promote_version(spark: SparkSession, folder: str, version: str | None = None, alias: str = CHAMPION,
+                    out: str | None = None) -> DataFrame:
+    """Move ``alias`` to a registered version, by default the best one of the leaderboard.
+
+    Writes every registered version's aliases to ``out`` (a fresh folder by default) and returns
+    them; champion lookups given that path follow the promotion. A version that is not
+    registered fails before anything is written.
+    """
+    registered = model_runs(spark, folder).where("model_version is not null")
+    if version is None:
+        best = run_leaderboard(spark, folder).where("model_version is not null").orderBy("rank").first()
+        version = best.model_version if best else None
+    if version is None or registered.where(F.col("model_version") == F.lit(version)).isEmpty():
+        raise LookupError(f"no registered model version {version!r}")
+    others = F.array_remove(F.coalesce("aliases", F.array().cast("array<string>")), alias)
+    held = F.when(F.col("model_version") == F.lit(version), F.array_append(others, F.lit(alias))).otherwise(others)
+    out = out or new_run_dir(spark, "aliases")
+    registered.select("run_id", "model_version", F.array_sort(F.array_distinct(held)).alias("aliases")).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def load_version(spark: SparkSession, folder: str, alias: str = CHAMPION, aliases: str | None = None) -> tuple[StoredModel, dict]:
     """Resolve ``alias`` and load that version's model, vocabulary and threshold together.
 
     The model comes from the store if it was trained here, else from the table of saved
     artifacts. A version that never had a saved model fails: another forest under its
     name would not be that version.
     """
-    resolved = resolve_alias(model_runs(spark, folder), alias).first()
+    resolved = resolve_alias(model_runs(spark, folder, aliases), alias).first()
     info = {"model_version": resolved["model_version"], "run_id": resolved["run_id"], "threshold": resolved["threshold"]}
     stored = model_store(spark, folder).load_run(resolved["run_id"])
     if stored is None:
@@ -370,9 +396,9 @@ def score_rows(stored: StoredModel, info: dict, rows: DataFrame, keep: list[str]
     )
 
 
-def score_with_champion(spark: SparkSession, folder: str) -> DataFrame:
+def score_with_champion(spark: SparkSession, folder: str, aliases: str | None = None) -> DataFrame:
     """Score the test split with the champion version, at that version's own threshold."""
-    stored, info = load_version(spark, folder, CHAMPION)
+    stored, info = load_version(spark, folder, CHAMPION, aliases)
     data = model_data(spark, folder)
     return score_rows(stored, info, _test_rows(data, stored.vocabulary), ["txn_id"]).drop("_probability")
 

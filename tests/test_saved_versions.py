@@ -5,6 +5,7 @@ from __future__ import annotations
 import shutil
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.operators import modeling as mdl
@@ -72,3 +73,17 @@ def test_gap_of_billions_of_rows_does_not_overflow(spark):
     big = F.lit(8_000_000_000).cast("long")
     gap = spark.range(1).select(_gap(big, F.lit(0).cast("long"), big, F.lit(0).cast("long"), big, big).alias("h")).first().h
     assert int(gap) == 8_000_000_000 ** 2
+
+
+def test_promotion_moves_the_alias_and_scoring_follows(spark, sf001, tmp_path):
+    before = models.champion_resolve(spark, sf001).first().model_version
+    version = next(r.model_version for r in models.model_runs(spark, sf001).where("model_version is not null").collect() if r.model_version != before)
+    path = str(tmp_path / "aliases")
+    promoted = models.promote_version(spark, sf001, version, out=path).collect()
+    assert [r.model_version for r in promoted if "champion" in r.aliases] == [version]
+    assert models.champion_resolve(spark, sf001, path).first().model_version == version
+    assert models.score_with_champion(spark, sf001, path).first().model_version == version
+    again = models.promote_version(spark, sf001, version).collect()
+    assert sorted(map(str, again)) == sorted(map(str, promoted))
+    with pytest.raises(LookupError):
+        models.promote_version(spark, sf001, "no such version")
