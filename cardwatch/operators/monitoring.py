@@ -99,6 +99,27 @@ def newest(df: DataFrame, n: int, ts: str, key: str) -> DataFrame:
     return df.orderBy(F.col(ts).desc(), F.col(key).desc()).limit(n)
 
 
+def newest_first_predictions(log: DataFrame, n: int) -> DataFrame:
+    """The ``n`` newest rows of ``first_predictions(log)``, newest first, as a local table.
+
+    The newest stored rows name the candidates, and only copies of their requests are
+    looked up and compared, so the log is never shuffled. If too few candidates turn
+    out to be first rows, more stored rows are taken.
+    """
+    spark, stored = log.sparkSession, 2 * n
+    at = F.unix_micros("predicted_at")
+    while True:
+        top = newest(log, stored, "predicted_at", "request_id").select("request_id", at.alias("at")).collect()
+        ids = spark.createDataFrame([(i,) for i in {r.request_id for r in top}], "id STRING")
+        first = first_predictions(log.join(F.broadcast(ids), F.col("request_id").eqNullSafe(F.col("id")), "left_semi"))
+        whole = len(top) < stored
+        # Every row newer than the oldest one taken is among those taken.
+        found = newest(first if whole else first.filter(at > F.lit(top[-1]["at"])), n, "predicted_at", "request_id").toArrow()
+        if whole or found.num_rows == n:
+            return spark.createDataFrame(found, log.schema)
+        stored *= 4
+
+
 def head_rows(df: DataFrame, n: int, ts: str, key: str) -> DataFrame:
     """The first ``n`` rows in (ts, key) order: a preview or a model input example."""
     return df.orderBy(F.col(ts).asc(), F.col(key).asc()).limit(n)

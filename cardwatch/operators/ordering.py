@@ -31,8 +31,9 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 TIME_BUCKET_MICROS = 1 << 35
 # Candidate rows collected to the driver once a search has narrowed to them.
 LOCAL_ROWS = 4096
-# Largest group a single window task may sort for running totals; beyond it they are bucketed.
-WINDOW_ROW_LIMIT = 2_000_000
+# Rows that one window task sorts for running totals, and the most buckets a part is cut into.
+BUCKET_ROWS = 250_000
+MOST_BUCKETS = 1024
 
 
 def micros_to_datetime(micros: int) -> datetime:
@@ -189,58 +190,42 @@ def running_totals(
     part: Sequence[str],
     order: str,
     values: Sequence[str],
-    buckets: int = 64,
     suffix: str = "_cum",
     tiebreak: Sequence[str] = (),
-    window_rows: int | None = WINDOW_ROW_LIMIT,
+    bucket_rows: int = BUCKET_ROWS,
     rows_hint: int | None = None,
 ) -> DataFrame:
     """Add ``<value><suffix>``: the sum of ``value`` over rows of the same ``part`` with ``order`` <= this row's.
 
-    ``df`` has one row per (part, order, *tiebreak) value (aggregate first). Rows are put
-    into order buckets by approximate quantile edges per part; bucket totals
-    (at most ``buckets`` per part) are prefix-summed, broadcast back, and the
-    window runs inside each (part, bucket) only. The edges affect balance, not
-    the result.
-
-    The rows per ``part`` are counted first: when no part has more than
-    ``window_rows`` rows, one window per part is cheaper and each task holds
-    a bounded number of rows, so that plan is used instead (``None`` always
-    buckets). A caller that knows an upper bound of the rows per part passes
-    it as ``rows_hint`` and saves the counting pass.
+    ``df`` has one row per (part, order, *tiebreak) value (aggregate first). Each part is
+    cut into order buckets of about ``bucket_rows`` rows by approximate quantiles, so
+    the number of tasks follows the number of rows. The window runs inside each bucket,
+    and every bucket but a part's first starts from the prefix sum of the bucket totals.
+    The cuts affect balance, not the result.
+
+    The rows per part are counted first, unless the caller knows by ``rows_hint`` that
+    no part fills more than one bucket.
     """
     part = list(part)
-    if window_rows is not None:
-        if rows_hint is not None and rows_hint <= window_rows:
-            largest = rows_hint
-        else:
-            largest = df.groupBy(*part).count().agg(F.max("count")).first()[0] or 0
-        if largest <= window_rows:
-            per_part = Window.partitionBy(*part).orderBy(order, *tiebreak).rowsBetween(Window.unboundedPreceding, 0)
-            out = df
-            for v in values:
-                out = out.withColumn(f"{v}{suffix}", F.sum(v).over(per_part))
-            return out
-        # More rows get more buckets, so that a bucket stays a task's worth of rows.
-        buckets = max(buckets, min(1024, largest // (window_rows // 2)))
-    edges = _bucket_edges(df, part, order, buckets)
-    if part:
-        with_edges = df.join(F.broadcast(edges), part, "left")
-    else:
-        with_edges = with_row_values(df, edges)
-    bucketed = with_edges.withColumn("_bucket", count_below(F.col("_edges"), F.col(order), buckets - 1)).drop("_edges")
-    totals = bucketed.groupBy(*part, "_bucket").agg(*[F.sum(v).alias(v) for v in values])
+    largest = rows_hint
+    if largest is None or largest > bucket_rows:
+        largest = df.groupBy(*part).count().agg(F.max("count")).first()[0] or 0
+    buckets = max(1, min(MOST_BUCKETS, -(-largest // bucket_rows)))
+    bucketed, keys = df, part
+    if buckets > 1:
+        edges = _bucket_edges(df, part, order, buckets)
+        with_edges = df.join(F.broadcast(edges), part, "left") if part else with_row_values(df, edges)
+        bucketed = with_edges.withColumn("_bucket", count_below(F.col("_edges"), F.col(order), buckets - 1)).drop("_edges")
+        keys = [*part, "_bucket"]
+    within = Window.partitionBy(*keys).orderBy(order, *tiebreak).rowsBetween(Window.unboundedPreceding, 0)
+    out = bucketed.select("*", *[F.sum(v).over(within).alias(f"{v}{suffix}") for v in values])
+    if buckets == 1:
+        return out
+    totals = bucketed.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
     before = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *part,
-        "_bucket",
-        *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"_{v}_offset") for v in values],
-    )
-    within = Window.partitionBy(*part, "_bucket").orderBy(order, *tiebreak).rowsBetween(Window.unboundedPreceding, 0)
-    out = bucketed.join(F.broadcast(offsets), [*part, "_bucket"], "left")
-    for v in values:
-        out = out.withColumn(f"{v}{suffix}", F.sum(v).over(within) + F.col(f"_{v}_offset"))
-    return out.drop("_bucket", *[f"_{v}_offset" for v in values])
+    offsets = totals.select(*keys, *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"_{v}_offset") for v in values])
+    out = out.join(F.broadcast(offsets), keys, "left")
+    return out.select(*df.columns, *[(F.col(f"{v}{suffix}") + F.col(f"_{v}_offset")).alias(f"{v}{suffix}") for v in values])
 
 
 def positions_by_weight(

@@ -27,6 +27,7 @@ BATCH_AMOUNT_RANGE = (0.01, 50000.0)
 BATCH_AMOUNT_MOSTLY = 0.99
 
 REQUEST_FIELDS = ["amount", "hour", "day_of_week", "merchant_category"]
+_HELPERS = [*[f"_{f}_type" for f in REQUEST_FIELDS], "_hour_given", "_day_of_week_given"]
 
 # Text that reads as a number: optional sign, digits with an optional fraction, optional exponent.
 _NUMBER_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -66,11 +67,14 @@ def parse_requests(df: DataFrame, body: str = "body") -> DataFrame:
 
     Adds ``body_ok`` (the body is a JSON object), the four typed values and
     ``bad_fields`` (fields present with a wrong type, in field order) plus
-    ``_<field>_type`` columns naming the JSON type of each wrong value.
+    ``_<field>_type`` columns naming the JSON type of each wrong value and
+    ``_<field>_given`` columns with the integers as sent.
     Missing fields and JSON nulls give nulls and are not bad. Numbers may come
     as text; whole numbers such as 14.0 are accepted as integers; NaN text is
     missing.
     """
+    # Of a repeated key the last value counts, as in most JSON readers; without this setting the whole body is rejected.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = F.expr(f"try_parse_json(`{body}`)")
     parsed = df.withColumn("_v", v)
     ok = F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
@@ -107,9 +111,10 @@ def parse_requests(df: DataFrame, body: str = "body") -> DataFrame:
         # The decimal is rounded, so the text decides whether there is a fraction.
         fraction = text.rlike(r"^[^eE]*\.0*[1-9][^eE]*$")
         whole = as_decimal.isNotNull() & (as_decimal == F.floor(as_decimal)) & ~fraction
-        # What an int cannot hold is far outside every domain: it stays at the nearest int and fails there.
+        # What an int cannot hold is far outside every domain: it stays at the nearest int and fails there, reported as given.
         near = F.least(F.greatest(as_decimal, F.lit(-(2**31))), F.lit(2**31 - 1))
         cols[f] = F.when(whole, near.cast("int"))
+        parsed = parsed.withColumn(f"_{f}_given", F.when(whole, F.floor(as_decimal).cast("string")))
         present = kind.isNotNull() & (kind != "VOID")
         int_bad[f] = present & ~whole
     # merchant_category: a JSON string, unchanged.
@@ -130,7 +135,7 @@ def parse_requests(df: DataFrame, body: str = "body") -> DataFrame:
         # A fraction sent for an integer field is reported as a float.
         out = out.withColumn(f"_{f}_type", F.when(F.col(f"_{f}_bad"), _json_type_name(kind)))
     drop = ["_v"] + [c for f in REQUEST_FIELDS for c in (f"_{f}_v", f"_{f}_kind", f"_{f}_bad")]
-    parsed_cols = ["body_ok", *REQUEST_FIELDS, "bad_fields", *[f"_{f}_type" for f in REQUEST_FIELDS]]
+    parsed_cols = ["body_ok", *REQUEST_FIELDS, "bad_fields", *_HELPERS]
     return materialize_columns(out.drop(*drop), parsed_cols)
 
 
@@ -162,11 +167,11 @@ def validate_requests(parsed: DataFrame, categories: Sequence[str] = MERCHANT_CA
         return (
             F.when(col.isNull() & t.isNull(), F.lit(f"{name} is required"))
             .when(t.isNotNull(), F.format_string(f"{name} must be an integer (got %s)", t))
-            .when((col < lo) | (col > hi), F.format_string(domain, col))
+            .when((col < lo) | (col > hi), F.format_string(domain, F.col(f"_{name}_given")))
         )
 
-    hour_err = int_err(h, "hour", *HOUR_RANGE, "hour must be between 0 and 23 (got %d)")
-    day_err = int_err(d, "day_of_week", *WEEKDAY_RANGE, "day_of_week must be between 0 (Monday) and 6 (Sunday) (got %d)")
+    hour_err = int_err(h, "hour", *HOUR_RANGE, "hour must be between 0 and 23 (got %s)")
+    day_err = int_err(d, "day_of_week", *WEEKDAY_RANGE, "day_of_week must be between 0 (Monday) and 6 (Sunday) (got %s)")
     cat_type = F.col("_merchant_category_type")
     cat_err = (
         F.when(c.isNull() & cat_type.isNull(), F.lit("merchant_category is required"))
@@ -179,9 +184,9 @@ def validate_requests(parsed: DataFrame, categories: Sequence[str] = MERCHANT_CA
 
 
 def parse_and_validate(requests: DataFrame, categories: Sequence[str] = MERCHANT_CATEGORIES) -> DataFrame:
-    """``parse_requests`` then ``validate_requests``; drops the helper type columns."""
+    """``parse_requests`` then ``validate_requests``; drops the helper columns."""
     out = validate_requests(parse_requests(requests), categories)
-    return out.drop(*[f"_{f}_type" for f in REQUEST_FIELDS])
+    return out.drop(*_HELPERS)
 
 
 def quarantine(validated: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -132,7 +132,8 @@ FROM first_log GROUP BY 1, 2
 
 def recent_predictions(spark: SparkSession, folder: str, limit: int = 100) -> DataFrame:
     """The newest logged predictions with all columns, newest first."""
-    return mon.newest(_first(spark, folder), limit, "predicted_at", "request_id")
+    found = mon.newest_first_predictions(prediction_log(spark, folder), limit)
+    return mon.newest(found, limit, "predicted_at", "request_id")
 
 
 RECENT_PREDICTIONS_SQL = f"""
@@ -143,7 +144,7 @@ SELECT * FROM first_log ORDER BY predicted_at DESC, request_id DESC LIMIT 100
 
 def recent_by_verdict(spark: SparkSession, folder: str, n: int = 50, verdict: str = "all") -> DataFrame:
     """Dashboard table: the newest ``n`` predictions, then all, fraud-only or legitimate-only."""
-    return mon.recent_by_verdict(_first(spark, folder), n, verdict)
+    return mon.recent_by_verdict(mon.newest_first_predictions(prediction_log(spark, folder), n), n, verdict)
 
 
 RECENT_BY_VERDICT_SQL = f"""

@@ -391,8 +391,7 @@ def stream_request_validation(spark: SparkSession, folder: str, out_dir: str | N
 # -- scoring ---------------------------------------------------------------------------------------------
 
 RECEIPT_SCHEMA = (
-    "request_id STRING, received_at TIMESTAMP, account_id BIGINT, body STRING, valid BOOLEAN, errors ARRAY<STRING>, "
-    "fraud_probability DOUBLE, is_fraud BOOLEAN, feature_avg_amount DOUBLE, feature_tx_count INT, "
+    "request_id STRING, received_at TIMESTAMP, valid BOOLEAN, fraud_probability DOUBLE, is_fraud BOOLEAN, feature_avg_amount DOUBLE, feature_tx_count INT, "
     "feature_fraud_rate DOUBLE, feature_status STRING, model_version STRING, model_source STRING, amount DOUBLE, "
     "hour INT, day_of_week INT, merchant_category STRING"
 )
@@ -400,8 +399,13 @@ RECEIPT_SCHEMA = (
 
 def scoring_handler(spark: SparkSession, root: str, stored, info: dict, snapshot: DataFrame,
                     broadcast_snapshot: bool = True) -> BatchHandler:
-    """Micro-batch handler that scores earliest receipts, quarantines invalid ones and logs once."""
+    """Micro-batch handler that scores earliest receipts, quarantines invalid ones and logs once.
+
+    The receipts keep when each request came and how it was scored; the input and the
+    errors of invalid requests are in the quarantine table only.
+    """
     receipts = BatchLedger(spark, f"{root}/receipts", RECEIPT_SCHEMA)
+    quarantined = BatchLedger(spark, f"{root}/quarantine", VALIDATED_SCHEMA)
     names = [c.split()[0] for c in RECEIPT_SCHEMA.split(", ")]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -414,7 +418,8 @@ def scoring_handler(spark: SparkSession, root: str, stored, info: dict, snapshot
         checked = val.parse_and_validate(new).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             scored = score_valid_requests(checked, snapshot, stored, info, broadcast_snapshot)
-            rows = checked.select("request_id", "received_at", "account_id", "body", "valid", "errors").join(
+            quarantined.write(batch_id, checked.filter(~F.col("valid")))
+            rows = checked.select("request_id", "received_at", "valid").join(
                 scored.drop("received_at", "amount", "hour", "day_of_week", "merchant_category"), "request_id", "left"
             ).join(checked.select("request_id", "amount", "hour", "day_of_week", "merchant_category"), "request_id")
             receipts.write(batch_id, rows.select(*names))

@@ -66,7 +66,7 @@ def test_request_validation_messages(spark):
     assert out["r1"].errors == ["amount must be positive"]
     assert out["r2"].errors == ["hour must be between 0 and 23 (got 24)"]
     assert len(out["r3"].errors) == 1 and out["r3"].errors[0].endswith("(got 'Retail')")
-    assert len(out["r4"].errors) == 4
+    assert len(out["r4"].errors) == 4 and out["r4"].errors[1] == "hour must be between 0 and 23 (got 3000000000)"
     assert out["r4"].errors[2] == "day_of_week must be between 0 (Monday) and 6 (Sunday) (got 7)"
     assert out["r5"].errors == ["amount exceeds maximum allowed value of 50,000 (got 60,000.50)"]
     assert out["r5"].hour == 14 and out["r5"].day_of_week == 2
@@ -83,11 +83,13 @@ def test_request_validation_messages(spark):
 def test_request_parse_marks_bad_fields(spark):
     # Request bodies made up for the test.
     bodies = ['{"amount": "12.5", "hour": "3", "day_of_week": "1.5", "merchant_category": "x", "note": "long"}',
-              '{"merchant_category": "retail", "amount": "NaN"}']
+              '{"merchant_category": "retail", "amount": "NaN"}',
+              '{"amount": 1, "hour": 5, "amount": 2.5}']
     out = {r.request_id: r for r in val.parse_requests(request_frame(spark, bodies)).collect()}
     assert (out["r0"].amount, out["r0"].hour, out["r0"].day_of_week) == (12.5, 3, None)
     assert out["r0"].bad_fields == ["day_of_week"]
     assert out["r1"].amount is None and out["r1"].bad_fields == []
+    assert out["r2"].body_ok and (out["r2"].amount, out["r2"].hour) == (2.5, 5)
 
 
 def test_batch_amount_range_allows_one_percent(spark):

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
+import math
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
+from cardwatch.operators import monitoring as mon
+from cardwatch.operators.drift import exact_pvalue
 from cardwatch.plans import drift, labelled
 from cardwatch.sources.tables import read_table
 
@@ -42,6 +48,35 @@ def test_exact_pvalues_agree_with_asymptotic_ones_roughly(spark, sf001):
         assert r.p_value_exact == pytest.approx(r.p_value_asymptotic, abs=0.05)
 
 
+def test_exact_pvalue_counts_paths():
+    def by_hand(n, m, h):
+        kept = 0
+        for ups in itertools.combinations(range(n + m), m):
+            i = j = top = 0
+            for step in range(n + m):
+                i, j = (i, j + 1) if step in ups else (i + 1, j)
+                top = max(top, abs(i * m - j * n))
+            kept += top >= h
+        return kept / math.comb(n + m, m)
+
+    for n, m in ((1, 1), (5, 3), (3, 5), (6, 6), (9, 2)):
+        for h in range(n * m + 2):
+            assert exact_pvalue(n, m, h) == pytest.approx(by_hand(n, m, h), abs=1e-15)
+    start = time.perf_counter()
+    assert 0 < exact_pvalue(10_000_000, 100, 136_000_000) < 0.06
+    assert time.perf_counter() - start < 5
+
+
+@pytest.mark.parametrize("window", [1, 3, 40])
+def test_newest_first_predictions_equal_those_of_the_whole_log(spark, odd, window):
+    log = read_table(spark, odd, "prediction_log")
+    retries = log.withColumn("predicted_at", F.expr("predicted_at + interval 90 days"))
+    for stored in (log, log.union(retries), log.limit(0)):
+        keys = [[(r.request_id, r.predicted_at) for r in rows.collect()] for rows in (
+            mon.newest(mon.first_predictions(stored), window, "predicted_at", "request_id"), mon.newest_first_predictions(stored, window))]
+        assert keys[0] == keys[1]
+
+
 @pytest.mark.parametrize("job", [
     "cardwatch.plans.evaluation.roc_auc",
     "cardwatch.plans.drift.ks_statistic",

@@ -22,12 +22,12 @@ def test_kth_smallest_narrows_to_the_exact_row(spark):
 import pytest
 
 
-@pytest.mark.parametrize("window_rows", [None, 10**9])
-def test_running_totals_match_cumulative_sums(spark, window_rows):
+@pytest.mark.parametrize("bucket_rows", [190, 10**9])
+def test_running_totals_match_cumulative_sums(spark, bucket_rows):
     rnd = random.Random(2)
     rows = [(p, v, rnd.randrange(5)) for p in ("a", "b") for v in rnd.sample(range(100000), 3000)]
     df = spark.createDataFrame(rows, "p STRING, v LONG, w LONG")
-    got = {(r.p, r.v): r.w_cum for r in running_totals(df, ["p"], "v", ["w"], buckets=16, window_rows=window_rows).collect()}
+    got = {(r.p, r.v): r.w_cum for r in running_totals(df, ["p"], "v", ["w"], bucket_rows=bucket_rows).collect()}
     for p in ("a", "b"):
         acc = 0
         for _, v, w in sorted(x for x in rows if x[0] == p):
