@@ -32,7 +32,7 @@ TIME_BUCKET_MICROS = 1 << 35
 # Candidate rows collected to the driver once a search has narrowed to them.
 LOCAL_ROWS = 4096
 # Rows that one window task sorts for running totals, and the most buckets a part is cut into.
-BUCKET_ROWS = 250_000
+BUCKET_ROWS = 1_000_000
 MOST_BUCKETS = 1024
 
 
