@@ -3,7 +3,9 @@
 Texts become templates: case and punctuation go, and numbers, units after numbers and
 names inside sentences turn into typed placeholders. Windows of template words that
 documents share with benchmark items are joined by hash. A match counts only if the
-values behind the placeholders repeat in the same pattern on both sides.
+values behind the placeholders repeat in the same pattern on both sides. Windows of the
+plain words are joined as well, so a copy is found whatever its case and however many
+names and numbers it holds.
 """
 
 from __future__ import annotations
@@ -70,27 +72,42 @@ class Templates:
 
 
 def _windows(sizes: list[int], wanted: np.ndarray | None):
-    """Rows (id, window, slots, at) of every window with at least half of its words literal, or of the wanted ones."""
+    """Rows (id, window, slots, plain, size, template) of all windows of a benchmark, or of the wanted ones of documents.
+
+    Every window comes once with its plain words. If it has placeholders, but no more than literal
+    words, it comes again as a template. ``template`` tells whether a template can match the window.
+    """
     units = _word_hashes(_UNITS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in byte_slices(batch.column(1)):
                 found = Templates(batch.column(1).slice(a, b - a), units)
-                spans, filled, counts = Spans(found.words), np.r_[0, np.cumsum(found.slots)], np.diff(found.first)
+                filled, counts = np.r_[0, np.cumsum(found.slots)], np.diff(found.first)
+                plain, templates = Spans(found.values), Spans(found.words)
                 for size in sizes:
-                    hashes = spans.windows(size)
-                    if wanted is not None:
-                        at = np.flatnonzero(wanted[hashes >> np.uint64(64 - _FILTER_BITS)])
-                        at = at[inside_texts(found.first, size)[at]]
-                    else:
-                        at = np.flatnonzero(inside_texts(found.first, size))
-                        at = at[(size == WINDOW) | (counts[text_of(found.first, at)] == size)]
-                    at = at[2 * (filled[at + size] - filled[at]) <= size]
-                    slots = [found.values[i:i + size][found.slots[i:i + size]].view(np.int64) for i in at.tolist()]
-                    owner = text_of(found.first, at)
-                    yield pa.record_batch([batch.column(0).take(pa.array(owner + a)), pa.array(hashes[at].view(np.int64)), pa.array(slots, pa.list_(pa.int64())),
-                                           pa.array(at - found.first[owner])], ["id", "window", "slots", "at"])
+                    literal, inside = plain.windows(size), inside_texts(found.first, size)
+                    slots = filled[size:size + len(literal)] - filled[:len(literal)]
+                    fits = (2 * slots <= size) & (size >= SHORTEST)
+                    for hashes, some in ((literal, inside), (templates.windows(size), inside & fits & (slots > 0))):
+                        if wanted is not None:
+                            at = np.flatnonzero(wanted[hashes >> np.uint64(64 - _FILTER_BITS)])
+                            at = at[some[at]]
+                        else:
+                            at = np.flatnonzero(some)
+                            at = at[(size == WINDOW) | (counts[text_of(found.first, at)] == size)]
+                        owner = text_of(found.first, at)
+                        if hashes is literal:
+                            values = [[]] * len(at)
+                            if wanted is not None:
+                                once = np.unique(np.c_[owner.astype(np.uint64), hashes[at]], axis=0, return_index=True)[1]
+                                at, owner, values = at[once], owner[once], values[:len(once)]
+                        else:
+                            values = [found.values[i:i + size][found.slots[i:i + size]].view(np.int64) for i in at.tolist()]
+                        yield pa.record_batch([
+                            batch.column(0).take(pa.array(owner + a)), pa.array(hashes[at].view(np.int64)), pa.array(values, pa.list_(pa.int64())),
+                            pa.array(literal[at].view(np.int64)), pa.array(np.full(len(at), size)), pa.array(fits[at])],
+                            ["id", "window", "slots", "plain", "size", "template"])
     return run
 
 
@@ -98,14 +115,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = LEAKED_SHAR
     """Pairs of a document and a benchmark item of which it holds at least ``share`` of the windows.
 
     Takes documents (doc_id, text) and items (item_id, text); other columns are ignored. Returns
-    doc_id, item_id, matched windows and their share of the item. A window has 10 template
-    words; an item of 5 to 9 words is one window of its own length, and a shorter or null one is never
-    found. Rows without an id are left out, and repeated rows count once.
+    doc_id, item_id, matched windows and their share of the item: of all its windows, or of those that
+    also match with other numbers and names if that share is larger. A window has 10 words; a shorter
+    item is one window of its own length, and below 5 words only its plain words match. An item without
+    words is never found. Rows without an id are left out, and repeated rows count once.
     """
-    schema = "id long, window long, slots array<long>, at long"
+    schema = "id long, window long, slots array<long>, plain long, size long, template boolean"
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), "text")
-    sizes = list(range(SHORTEST, WINDOW + 1))
-    asked = written(items.mapInArrow(_windows(sizes, None), schema).withColumnRenamed("id", "item_id").dropDuplicates(["item_id", "window", "slots"]), "benchmark")
+    asked = items.mapInArrow(_windows(list(range(1, WINDOW + 1)), None), schema).withColumnRenamed("id", "item_id")
+    asked = written(asked.dropDuplicates(["item_id", "window", "slots", "plain"]), "benchmark")
+    sizes = sorted(row["size"] for row in asked.select("size").distinct().collect())
     # The filter has a fixed size, so that a larger benchmark only lets more windows through to the join.
     wanted = np.zeros(1 << _FILTER_BITS, bool)
     bits = asked.select(F.shiftrightunsigned("window", 64 - _FILTER_BITS).alias("bit")).distinct().toPandas()["bit"]
@@ -115,7 +134,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = LEAKED_SHAR
     pattern = lambda slots: F.transform(slots, lambda x: F.array_position(F.col(slots), x))
     right = F.broadcast(asked) if asked.count() <= SMALL_BENCHMARK else asked
     matches = given.join(right, "window").where(pattern("given") == pattern("slots"))
-    found = matches.groupBy("doc_id", "item_id").agg(F.count_distinct("window").alias("matched"))
-    whole = asked.groupBy("item_id").agg(F.count_distinct("window").alias("windows"))
-    return found.join(whole, "item_id").withColumn("share", F.col("matched") / F.col("windows")).where(F.col("share") >= share).select(
-        "doc_id", "item_id", "matched", "share")
+    count = lambda name: [F.count_distinct("plain").alias(name), F.count_distinct(F.when(F.col("template"), F.col("plain"))).alias(f"{name}_templates")]
+    found = matches.groupBy("doc_id", "item_id").agg(*count("matched"))
+    whole = asked.groupBy("item_id").agg(*count("windows"))
+    part = F.greatest(F.col("matched") / F.col("windows"), F.try_divide("matched_templates", "windows_templates"))
+    return found.join(whole, "item_id").withColumn("share", part).where(F.col("share") >= share).select("doc_id", "item_id", "matched", "share")
