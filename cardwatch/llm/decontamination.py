@@ -25,20 +25,33 @@ WINDOW = 10
 SHORTEST = 5
 LEAKED_SHARE = 0.2
 SMALL_BENCHMARK = 200_000
-_UNITS = "% $ € £ km m cm mm mi ft in kg g mg lb oz l ml s sec min h hr hours minutes seconds days weeks months years mph kmh euro euros dollars usd eur gb mb kb"
+_UNITS = "% km m cm mm mi ft in kg g mg lb oz l ml s sec min h hr hours minutes seconds days weeks months years mph kmh euro euros dollars usd eur gb mb kb"
 _FILTER_BITS = 22
 _NUMBER, _NAME, _UNIT = (np.uint64(k * 0x9E3779B97F4A7C15 % (1 << 64)) for k in (1, 2, 3))
-_PUNCTUATION = [ord(c) for c in string.punctuation if c not in "%$"]
+_MARKS = [ord(c) for c in ".,'"]
+_PUNCTUATION = [ord(c) for c in string.punctuation if c != "%"]
 
 
-def _plain(data: np.ndarray) -> np.ndarray:
-    """Lower-case ASCII and Latin letters and turn punctuation into spaces, byte for byte."""
+def _plain(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Lower-case ASCII and Latin letters and turn punctuation and currency signs into spaces, byte for byte.
+
+    Decimal and thousands marks stay, so that 1,200.50 is one word. ``offsets`` are the ends of the texts in ``data``.
+    """
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
     table[_PUNCTUATION] = 32
     out = table[data]
     after = np.flatnonzero(data[:-1] == 0xC3) + 1
     out[after[(data[after] >= 0x80) & (data[after] <= 0x9E)]] += 32
+    digit, mark, starts = (data >= 48) & (data <= 57), np.isin(data, _MARKS), np.zeros(len(data) + 1, bool)
+    starts[offsets] = True
+    marks = np.flatnonzero(digit[:-2] & mark[1:-1] & digit[2:] & ~starts[1:-2] & ~starts[2:-1]) + 1
+    out[marks] = data[marks]
+    # The signs from ¢ to ¥ have two bytes, those from U+20A0 to U+20BF three.
+    two = np.flatnonzero((data[:-1] == 0xC2) & (data[1:] >= 0xA2) & (data[1:] <= 0xA5))
+    three = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x82) & (data[2:] >= 0xA0))
+    for at in (two, two + 1, three, three + 1, three + 2):
+        out[at] = 32
     return out
 
 
@@ -50,8 +63,8 @@ class Templates:
     """The template words of a batch of texts, and the values behind placeholders."""
 
     def __init__(self, texts: pa.Array, units: np.ndarray):
-        words = Words(texts, _plain)
-        data, _ = text_bytes(texts)
+        data, offsets = text_bytes(texts)
+        words = Words(texts, lambda bytes_: _plain(bytes_, offsets))
         begin, self.first, self.values = words.begin, words.first, words.hashes
         self.words = self.values.copy()
         self.slots = np.zeros(len(begin), bool)
