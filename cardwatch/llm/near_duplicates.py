@@ -6,6 +6,10 @@ Inside a bucket every document is compared with the bucket's most central member
 only, so a bucket of n documents yields n - 1 pairs. Buckets are also cut finer
 by two bands at once, which gives members far from the centre a closer partner.
 Every pair is then checked on the full shingle sets.
+
+Members unlike their bucket's centre can still be alike among themselves, as copies of
+two texts made from one long template are. An exact join on rare shingles links what
+the first pairs left in different groups.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
 _FINER = (1, 3, 7)
+_COUNT_BITS = 21
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,6 +102,65 @@ def _partners(members: DataFrame) -> DataFrame:
         F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
 
 
+def _places(shingle: np.ndarray) -> np.ndarray:
+    return (mix(shingle.view(np.uint64)) >> np.uint64(64 - _COUNT_BITS)).astype(np.int64)
+
+
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles fall on each place of a table of fixed size."""
+    counts = np.zeros(1 << _COUNT_BITS, np.int64)
+    for batch in batches:
+        counts += np.bincount(_places(batch.column(1).flatten().to_numpy()), minlength=len(counts))
+    some = np.flatnonzero(counts)
+    yield pa.record_batch([pa.array(some), pa.array(counts[some])], ["place", "n"])
+
+
+def _rarest(counts: np.ndarray, similarity: float):
+    """The rarest shingles of each set, of which similar sets share one, with the set's size and how many are no rarer."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, sizes = batch.column(1).flatten().to_numpy(), np.diff(batch.column(1).offsets.to_numpy())
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            seen = counts[_places(values)]
+            order = np.lexsort((values, seen, owner))
+            rest = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(values))
+            some = np.flatnonzero((rest >= similarity * sizes[owner] - 1e-6) & (seen[order] > 1))
+            yield pa.record_batch([batch.column(0).take(pa.array(owner[some])), pa.array(values[order[some]]), pa.array(sizes[owner[some]].astype(np.int64)),
+                                   pa.array(rest[some].astype(np.int64))], ["doc_id", "shingle", "size", "rest"])
+    return run
+
+
+def _candidates(sets: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of sets in different groups, among them all that are similar.
+
+    With shingles in order of rarity, the first one that two similar sets share leaves enough
+    shingles after it in both. Counts only set the order, so shingles may share a count.
+    """
+    found = sets.mapInArrow(_counts, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << _COUNT_BITS, np.uint32)
+    counts[found["place"].to_numpy()] = np.minimum(found["n"].to_numpy(), 0xFFFFFFFF)
+    rare = sets.mapInArrow(_rarest(counts, similarity), "doc_id long, shingle long, size long, rest long")
+    rare = written(rare.join(groups.withColumnRenamed("a", "doc_id"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")), "rare")
+    mixed = rare.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("shingle")
+    rare = written(rare.join(mixed, "shingle"), "rare")
+
+    both = 1 / (1 + 1 / similarity) if similarity > 0 else 0.0
+    smaller = rare.where(F.col("rest") >= 2 * both * F.col("size") - 1e-6)
+    # Groups are paired first, so that a large group costs nothing where it only meets itself.
+    met = smaller.select("shingle", F.col("label").alias("la")).distinct().join(rare.select("shingle", F.col("label").alias("lb")).distinct(), "shingle").where("la != lb")
+    side = lambda rows, x: rows.select("shingle", F.col("label").alias(f"l{x}"), F.col("doc_id").alias(x), F.col("size").alias(f"n{x}"), F.col("rest").alias(f"r{x}"))
+    pairs = met.join(side(smaller, "a"), ["shingle", "la"]).join(side(rare, "b"), ["shingle", "lb"])
+    pairs = pairs.where((F.col("na") <= F.col("nb")) & (F.least("ra", "rb") >= both * (F.col("na") + F.col("nb")) - 1e-6))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _close(partners: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose sets are similar."""
+    pairs = partners.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
+    pairs = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y")
+    return pairs.mapInArrow(_similar, "a long, b long, similarity double").where(F.col("similarity") >= similarity).select("a", "b")
+
+
 def components(pairs: DataFrame) -> DataFrame:
     """The smallest id that each id of the pairs (a, b) is linked to, directly or through others.
 
@@ -144,11 +208,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
     compared = partners.select(F.col("a").alias("doc_id")).union(partners.select("b")).distinct()
     ranked = rows.join(compared, "doc_id").mapInArrow(_sets(shingle), "doc_id long, shingles array<long>")
     sets = written(ranked.groupBy("doc_id").agg(F.any_value("shingles").alias("shingles")), "shingles")
-    pairs = partners.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-    pairs = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y")
-    close = pairs.mapInArrow(_similar, "a long, b long, similarity double").where(F.col("similarity") >= similarity)
-
-    groups = components(close).withColumnRenamed("a", "first")
+    groups = components(_close(partners, sets, similarity))
+    further = written(_close(written(_candidates(sets, groups, similarity), "candidates"), sets, similarity), "further")
+    if not further.isEmpty():
+        groups = components(groups.select("a", F.col("label").alias("b")).union(further))
+    groups = groups.withColumnRenamed("a", "first")
     copies = texts.where("first < last").select("name", "first")
     members = owned.select("doc_id", "name").join(copies, "name", "left").select("doc_id", F.coalesce("first", "doc_id").alias("first"))
     return members.join(groups, "first", "left").select(
