@@ -30,7 +30,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
 _FINER = (1, 3, 7)
-_COUNT_BITS = 21
+_COUNT_BITS = 20
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,16 +115,16 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(some), pa.array(counts[some])], ["place", "n"])
 
 
-def _rarest(counts: np.ndarray, similarity: float):
+def _rarest(levels: np.ndarray, similarity: float):
     """The rarest shingles of each set, of which similar sets share one, with the set's size and how many are no rarer."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values, sizes = batch.column(1).flatten().to_numpy(), np.diff(batch.column(1).offsets.to_numpy())
             owner = np.repeat(np.arange(len(sizes)), sizes)
-            seen = counts[_places(values)]
+            seen = levels[_places(values)]
             order = np.lexsort((values, seen, owner))
             rest = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(values))
-            some = np.flatnonzero((rest >= similarity * sizes[owner] - 1e-6) & (seen[order] > 1))
+            some = np.flatnonzero((rest >= similarity * sizes[owner] - 1e-6) & (seen[order] > 0))
             yield pa.record_batch([batch.column(0).take(pa.array(owner[some])), pa.array(values[order[some]]), pa.array(sizes[owner[some]].astype(np.int64)),
                                    pa.array(rest[some].astype(np.int64))], ["doc_id", "shingle", "size", "rest"])
     return run
@@ -134,12 +134,14 @@ def _candidates(sets: DataFrame, groups: DataFrame, similarity: float) -> DataFr
     """Pairs of sets in different groups, among them all that are similar.
 
     With shingles in order of rarity, the first one that two similar sets share leaves enough
-    shingles after it in both. Counts only set the order, so shingles may share a count.
+    shingles after it in both. Counts only set the order, so shingles may share a count, and
+    their rounded logarithms do.
     """
-    found = sets.mapInArrow(_counts, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(1 << _COUNT_BITS, np.uint32)
-    counts[found["place"].to_numpy()] = np.minimum(found["n"].to_numpy(), 0xFFFFFFFF)
-    rare = sets.mapInArrow(_rarest(counts, similarity), "doc_id long, shingle long, size long, rest long")
+    found = sets.mapInArrow(_counts, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).where("n > 1")
+    found = found.select(F.col("place").cast("int"), F.least(F.lit(127), F.floor(4 * F.log2("n"))).cast("byte").alias("level")).toArrow()
+    levels = np.zeros(1 << _COUNT_BITS, np.int8)
+    levels[found["place"].to_numpy()] = found["level"].to_numpy()
+    rare = sets.mapInArrow(_rarest(levels, similarity), "doc_id long, shingle long, size long, rest long")
     rare = written(rare.join(groups.withColumnRenamed("a", "doc_id"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")), "rare")
     mixed = rare.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("shingle")
     rare = written(rare.join(mixed, "shingle"), "rare")
