@@ -1,7 +1,8 @@
 """Secrets in texts: candidate strings judged by a random forest.
 
 Anything long, without white space and with a digit is a candidate: keys, but also
-hashes, identifiers, links and numbers. The forest learns from labelled findings
+hashes, identifiers, links and numbers. So is every value that follows a credential
+word and = or :, whatever its length and characters. The forest learns from labelled findings
 which of them are credentials, by shape and by the words around them.
 """
 
@@ -24,6 +25,10 @@ from cardwatch.llm.trees import Trees, forest
 MARK = "[secret]"
 LIKELY = 0.5
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.@-])(?=[A-Za-z+/_.@-]*[0-9])[A-Za-z0-9+/_.@-]{12,}")
+_LABELLED = re.compile(
+    r"(?:(?<!com)pass(?:word|wd|phrase|code)?|pwd|secret|token|auth(?:orization)?|bearer|credential|(?:api|access|private|secret)[-_ ]?key)s?(?:[-_]\w+)?"
+    r"[\"']?[ \t]*(?:=>|[:=])[ \t]*(?:[\"']?(?:bearer|basic)[ \t]+)?"
+    r"(?:\"((?:[^\"\\\n]|\\.)+)\"|'((?:[^'\\\n]|\\.)+)'|[\"']?((?:[^\s\"']|[\"'](?=\w))+))", re.I)
 _AROUND = 24
 _SECRET_WORDS = re.compile(r"pass(?:word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|private.?key|auth|bearer|credential", re.I)
 _PLAIN_WORDS = re.compile(r"commit|sha|md5|uuid|checksum|digest|version|revision|card|phone|order|isbn|example|mail", re.I)
@@ -38,15 +43,26 @@ def describe(text: str, begin: int, end: int) -> list[float]:
     n, share = len(found), Counter(kinds)
     turns = Counter(a + b for a, b in zip(kinds, kinds[1:]) if a != b)
     entropy = -sum(k / n * math.log2(k / n) for k in Counter(found).values())
-    pairs = sum(a + b in _WORD_PAIRS for a, b in zip(found.lower(), found.lower()[1:])) / (n - 1)
+    pairs = sum(a + b in _WORD_PAIRS for a, b in zip(found.lower(), found.lower()[1:])) / max(n - 1, 1)
     return [
         n, entropy, pairs, *(share[k] / n for k in "duls"), sum(turns.values()) / n, (turns["dl"] + turns["ld"]) / n, (turns["du"] + turns["ud"]) / n,
         found.count("/"), found.count("."), found.count("-"), "@" in found, len(re.match("[A-Za-z]*", found)[0]),
         all(c in "0123456789abcdefABCDEF" for c in found), bool(_SECRET_WORDS.search(before)), bool(_PLAIN_WORDS.search(before + after)),
         before.rstrip("\"' ").endswith(("=", ":")), before.endswith(("/", "?", "&")), found.startswith("AKIA"), found[:4] in ("ghp_", "xoxb", "sk_l", "glpa"),
+        before.endswith(("\"", "'")), before.rstrip("\"' ").endswith("="), found[0] in "<{$*[(", " " in found,
     ]
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Begin and end of every string of a text that may be a secret; one may lie inside another."""
+    found = {(m.start(), m.start() + len(m[0].rstrip(".-"))) for m in _CANDIDATE.finditer(text)}
+    found = {(a, b) for a, b in found if b - a >= 12}
+    for m in _LABELLED.finditer(text):
+        a, b = m.span(m.lastindex)
+        found.add((a, a + len(text[a:b].rstrip(".,;")) if m.lastindex == 3 else b))
+    return sorted(((a, b) for a, b in found if b > a), key=lambda x: (x[0], -x[1]))
+
+
 def example_findings(count: int = 4000, seed: int = 11) -> list[tuple[str, int, int, int]]:
     """Labelled findings (text, begin, end, label) drawn from the public formats of keys and of their look-alikes."""
     draw = random.Random(seed)
@@ -58,20 +74,26 @@ def example_findings(count: int = 4000, seed: int = 11) -> list[tuple[str, int,
     keys = [
         lambda: ("", "AKIA" + some(up, 16)), lambda: ("", "ghp_" + some(both, 36)), lambda: ("", "xoxb-" + some("0123456789", 11) + "-" + some(both, 24)),
         lambda: (draw.choice(named), some(hexa, draw.choice([16, 18, 20, 32, 40, 64]))), lambda: (draw.choice(named), some(both, draw.randint(14, 44))),
-        lambda: ("", "sk_live_" + some(both, 24))]
+        lambda: ("", "sk_live_" + some(both, 24)),
+        lambda: (draw.choice(named), word() + some("0123456789", draw.randint(1, 4))), lambda: (draw.choice(named), some(draw.choice([low, low + low.upper()]), draw.randint(16, 40))),
+        lambda: (draw.choice(named), some(both + "!#$%&*?^", draw.randint(6, 24))), lambda: (draw.choice(named), word() + draw.choice("!#$@") + some(both, draw.randint(2, 8))),
+        lambda: (draw.choice(["password=", 'secret = "', "pwd='", 'token = "']), word() + word() + word() + word())]
     others = [
         lambda: (draw.choice(["", "commit ", "sha1: ", "checksum ", "md5="]), some(hexa, draw.choice([32, 40, 64]))),
         lambda: (draw.choice(["", "id ", "uuid: "]), "-".join(some(hexa, n) for n in (8, 4, 4, 4, 12))),
         lambda: ("", some("0123456789", draw.randint(12, 19))), lambda: ("", ".".join(str(draw.randint(100, 255)) for _ in range(4))),
         lambda: ("", f"{word()}.{draw.randint(1, 99)}@{word()}{draw.randint(1, 9)}.example.com"),
         lambda: ("http://", f"{word()}.example.com/{word()}/{draw.randint(1, 9999)}"), lambda: ("/", f"{word()}/{word()}/{word()}_{draw.randint(1, 99)}.txt"),
-        lambda: ("", f"{word()}{word()}{word()}{draw.randint(1, 2050)}"), lambda: ("", f"20{draw.randint(10, 30)}-0{draw.randint(1, 9)}-1{draw.randint(0, 9)}T10-00-00")]
+        lambda: ("", f"{word()}{word()}{word()}{draw.randint(1, 2050)}"), lambda: ("", f"20{draw.randint(10, 30)}-0{draw.randint(1, 9)}-1{draw.randint(0, 9)}T10-00-00"),
+        lambda: (draw.choice(["password: ", "the secret: ", "token: ", "auth: "]), draw.choice("the a your is it not never required optional string none see to keep use".split())),
+        lambda: (draw.choice(named), draw.choice(["None", "null", "true", "false", "<password>", "${TOKEN}", "********", "{{ secret }}", "[hidden]", "<your-key>"]))]
     out = []
     for k in range(count):
         lead, found = draw.choice(others if k % 2 else keys)()
         before = " ".join(word() for _ in range(4)) + " " + lead
-        if len(found) >= 12 and any(c.isdigit() for c in found):
-            out.append((before + found + " " + word(), len(before), len(before) + len(found), 1 - k % 2))
+        text = before + found + (lead[-1] if lead.endswith(("'", '"')) else "") + " " + word()
+        if (len(before), len(before) + len(found)) in candidates(text):
+            out.append((text, len(before), len(before) + len(found), 1 - k % 2))
     return out
 
 
@@ -81,11 +103,16 @@ def train(findings: list[tuple[str, int, int, int]]) -> Trees:
 
 
 def _judged(texts: list[str], model: Trees) -> tuple[list[tuple[int, int, int]], np.ndarray]:
-    spans = [(i, m.start(), m.end()) for i, text in enumerate(texts) for m in _CANDIDATE.finditer(text)]
-    spans = [(i, a, a + len(texts[i][a:b].rstrip(".-"))) for i, a, b in spans]
-    spans = [(i, a, b) for i, a, b in spans if b - a >= 12]
-    inputs = np.array([describe(texts[i], a, b) for i, a, b in spans], float)
-    return spans, model.total(inputs) if spans else np.empty(0)
+    spans = [(i, a, b) for i, text in enumerate(texts) for a, b in candidates(text)]
+    if not spans:
+        return spans, np.empty(0)
+    chance = model.total(np.array([describe(texts[i], a, b) for i, a, b in spans], float))
+    kept, last = [], (-1, 0)
+    for k, (i, a, b) in enumerate(spans):
+        if (i, b) > last:  # else it lies inside a secret
+            kept.append(k)
+            last = (i, b) if chance[k] >= LIKELY else last
+    return [spans[k] for k in kept], chance[kept]
 
 
 def find_secrets(docs: DataFrame, model: Trees) -> DataFrame:
