@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import bpe, decontamination, fingerprints, html, near_duplicates, quality, repeats, secrets, token_counts
+from cardwatch.llm import bpe, decontamination, fingerprints, html, lines, near_duplicates, quality, repeats, runs, secrets, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +65,22 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document and the one document of each group that is kept."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document the number of periodic runs, the longest one, and digests of all runs and of the text without repetitions."""
+    found = runs.periodic_runs(docs)
+    # The longest run comes first, then the one that starts first, then the one with the smallest period.
+    best = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("back"), r["start"].alias("start"), r["period"].alias("period"))))
+    listed = F.transform("runs", lambda r: F.concat(r["start"].cast("string"), F.lit(","), r["length"].cast("string"), F.lit(","), r["period"].cast("string"), F.lit("\n")))
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"), F.array_join(listed, "").alias("listed"), "collapsed")
+    length = -F.col("best.back")
+    return found.select(
+        "doc_id", "n_runs", F.col("best.start").alias("start"), length.alias("length"), F.col("best.period").alias("period"),
+        F.floor(1000 * length / F.col("best.period")).cast("long").alias("exponent_milli"), F.sha2("listed", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that three or more documents hold."""
+    return lines.drop_shared_lines(_table(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
