@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import bpe, decontamination, fingerprints, html, lines, near_duplicates, quality, repeats, runs, secrets, token_counts
+from cardwatch.llm import alignment, bpe, decontamination, fingerprints, html, lines, near_duplicates, quality, repeats, runs, secrets, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +84,9 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that three or more documents hold."""
     return lines.drop_shared_lines(_table(spark, folder, "documents")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, weighed by how often each pair of tokens meets anywhere."""
+    found, _ = alignment.align(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return found
