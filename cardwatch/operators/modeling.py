@@ -36,8 +36,9 @@ MODEL_INPUTS = [
     "fraud_rate",
 ]
 SEED = 42
-# Partitions of the rows a forest is fitted on; the trees depend on this number and on nothing else about the layout.
-TRAINING_PARTITIONS = 64
+# Rows of a partition that a forest is fitted on, and the fewest partitions.
+TRAINING_PARTITION_ROWS = 250_000
+TRAINING_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -110,11 +111,16 @@ def forest(config: ForestConfig, label: str = "label") -> RandomForestClassifier
     )
 
 
-def training_input(train_rows: DataFrame, label: str, mode: str | None) -> DataFrame:
-    """Weighted, assembled training rows (persist this when fitting several forests)."""
+def training_input(train_rows: DataFrame, label: str, mode: str | None, rows: int | None = None) -> DataFrame:
+    """Weighted, assembled training rows (persist this when fitting several forests).
+
+    ``rows`` is their number, counted here unless given. It alone sets the number of partitions,
+    so the trees depend on the data and not on how it was stored.
+    """
+    parts = max(TRAINING_PARTITIONS, -(-(train_rows.count() if rows is None else rows) // TRAINING_PARTITION_ROWS))
     weighted = with_class_weights(train_rows.withColumn("label", F.col(label).cast("double")), label, mode)
     # MLlib draws its samples per partition: a fixed layout gives the same trees however the input was split.
-    placed = weighted.repartition(TRAINING_PARTITIONS, *MODEL_INPUTS, "label").sortWithinPartitions(*MODEL_INPUTS, "label")
+    placed = weighted.repartition(parts, *MODEL_INPUTS, "label").sortWithinPartitions(*MODEL_INPUTS, "label")
     return assemble(placed).select("_x", "label", "_w")
 
 

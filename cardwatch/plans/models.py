@@ -3,19 +3,19 @@
 Training inputs follow one rule for both splits: merchant features as of the
 last training event (7-day TTL, shared fallback) and the category's position
 in the training vocabulary. Fitted forests are kept in a model store under
-the shared folder together with their vocabulary and threshold. A registered
-version named in the run table but absent from the store is rebuilt from its
-logged parameters with the fixed seed, then saved, so later jobs load it.
+the shared folder together with their vocabulary and threshold. Runs and aliases
+are kept in one registry (``sources.registry``), which training and promotion
+append to and which ranking and champion lookup read.
 """
 
 from __future__ import annotations
 
-import hashlib
 import uuid
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +30,7 @@ from cardwatch.plans.evaluation import DECISION_THRESHOLD, FALSE_NEGATIVE_COST,
 from cardwatch.plans.features import attach_snapshot, merchant_features, merchant_snapshot_as_of
 from cardwatch.session import new_run_dir, shared_dir
 from cardwatch.sources.models import ModelStore, StoredModel
+from cardwatch.sources.registry import Registry, folder_tag
 from cardwatch.sources.sinks import write_csv, write_parquet
 from cardwatch.sources.tables import read_table
 
@@ -70,8 +71,7 @@ def model_data(spark: SparkSession, folder: str, split: TimeSplit | None = None)
 def model_store(spark: SparkSession, folder: str, root: str | None = None) -> ModelStore:
     """The model store for models trained from the tables in ``folder``."""
     if root is None:
-        tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-        root = f"{shared_dir(spark)}/cardwatch/models/{tag}"
+        root = f"{shared_dir(spark)}/cardwatch/models/{folder_tag(folder)}"
     return ModelStore(spark, root)
 
 
@@ -178,9 +178,12 @@ def _metrics_of(both: DataFrame) -> dict[str, float]:
     return metrics
 
 
-def _run_row(spark: SparkSession, run_id: str, run_name: str, version: str | None, params: dict, metrics: dict) -> DataFrame:
+def _log_run(spark: SparkSession, folder: str, run_id: str, config: mdl.ForestConfig, version: str | None, params: dict, metrics: dict) -> DataFrame:
+    """Append a run to the registry and return it as one row."""
+    name = f"rf_est{config.trees}_depth{config.depth}_{datetime.now(timezone.utc):%H%M%S}"
+    Registry(spark, folder).log_run(run_id, name, version, params, metrics)
     clean = {k: (float(v) if v is not None else None) for k, v in metrics.items()}
-    return spark.createDataFrame([(run_id, run_name, version, {k: str(v) for k, v in params.items()}, clean)], RUN_SCHEMA)
+    return spark.createDataFrame([(run_id, name, version, {k: str(v) for k, v in params.items()}, clean)], RUN_SCHEMA)
 
 
 def fraud_model_train(spark: SparkSession, folder: str, out_dir: str | None = None, config: mdl.ForestConfig | None = None) -> DataFrame:
@@ -188,8 +191,8 @@ def fraud_model_train(spark: SparkSession, folder: str, out_dir: str | None = No
 
     Writes the train and test CSV files and the merchant feature table under
     ``out_dir``, saves the forest with its vocabulary and threshold as a new
-    version in the model store, and appends the run to the run table there.
-    Promotion (setting an alias) is left to a person.
+    version in the model store, and appends the run to the registry, where
+    ranking and lookups find it. Promotion (moving an alias) is left to a person.
     """
     config = config or mdl.ForestConfig()
     out_dir = out_dir or new_run_dir(spark, "fraud_model_train")
@@ -213,10 +216,8 @@ def fraud_model_train(spark: SparkSession, folder: str, out_dir: str | None = No
     for name, value in zip(mdl.MODEL_INPUTS, importances):
         metrics[f"importance_{name}"] = float(value)
     threshold = metrics.pop("optimal_threshold")
-    run_id = uuid.uuid4().hex
-    run_name = f"rf_est{config.trees}_depth{config.depth}_{datetime.now(timezone.utc):%H%M%S}"
-    store = model_store(spark, folder)
-    version = store.next_version()
+    run_id, store = uuid.uuid4().hex, model_store(spark, folder)
+    version = str(max(int(Registry(spark, folder).next_version()), int(store.next_version())))
     params = {
         "n_estimators": config.trees, "max_depth": config.depth, "min_samples_leaf": config.min_leaf,
         "model_type": "random_forest", "class_weight": config.weight_name,
@@ -224,58 +225,61 @@ def fraud_model_train(spark: SparkSession, folder: str, out_dir: str | None = No
         "imbalance_ratio": f"{balance['imbalance_ratio']:.2f}", "train_samples": n_train, "test_samples": n_test,
         "optimal_threshold": repr(threshold),
     }
-    store.save(f"version-{version}", model, data.vocabulary, threshold, run_id=run_id, model_version=version,
+    store.save(f"run-{run_id}", model, data.vocabulary, threshold, run_id=run_id, model_version=version,
                meta={"config": config.key})
-    run = _run_row(spark, run_id, run_name, version, params, metrics)
-    run.write.mode("append").parquet(f"{out_dir}/runs")
-    return run
+    return _log_run(spark, folder, run_id, config, version, params, metrics)
 
 
-def hyperparameter_sweep(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def hyperparameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Train and evaluate the six listed configurations on one time split, logging one run each.
 
-    One persisted training input feeds every fit; no grid search and no
-    cross-validation.
+    One persisted training input feeds every fit, and the fits run side by side, so that
+    the tasks of one fill the cores that another leaves idle between its
+    passes; no grid search and no cross-validation.
     """
-    out_dir = out_dir or new_run_dir(spark, "hyperparameter_sweep")
     data = model_data(spark, folder)
     train_rows = mdl.model_rows(data.train, data.vocabulary).persist(StorageLevel.MEMORY_AND_DISK)
     test_rows = _test_rows(data, data.vocabulary).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = train_rows.count()
     inputs = {
-        mode: mdl.training_input(train_rows, "is_fraud", mode).persist(StorageLevel.MEMORY_AND_DISK)
+        mode: mdl.training_input(train_rows, "is_fraud", mode, rows).persist(StorageLevel.MEMORY_AND_DISK)
         for mode in (None, "balanced")
     }
-    rows = []
+
+    def fit(setting: tuple) -> tuple[mdl.ForestConfig, dict]:
+        trees, depth, weighting = setting
+        config = mdl.ForestConfig(trees=trees, depth=depth, class_weight=weighting)
+        model = mdl.forest(config).fit(inputs[weighting])
+        keep = ["txn_id", "is_fraud"]
+        return config, evaluate_scores(mdl.predict_probability(model, train_rows, keep), mdl.predict_probability(model, test_rows, keep))
+
     try:
-        for trees, depth, weighting in SWEEP_CONFIGS:
-            config = mdl.ForestConfig(trees=trees, depth=depth, class_weight=weighting)
-            model = mdl.forest(config).fit(inputs[weighting])
-            keep = ["txn_id", "is_fraud"]
-            metrics = evaluate_scores(
-                mdl.predict_probability(model, train_rows, keep), mdl.predict_probability(model, test_rows, keep)
-            )
-            run_id = uuid.uuid4().hex
-            rows.append((trees, depth, config.weight_name, run_id, metrics["test_roc_auc"], metrics["test_pr_auc"],
-                         metrics["test_f1"], metrics["optimal_threshold"], metrics["optimal_threshold_cost"]))
-            params = {"n_estimators": trees, "max_depth": depth, "class_weight": config.weight_name,
-                      "min_samples_leaf": 1, "optimal_threshold": repr(metrics["optimal_threshold"])}
-            run_name = f"rf_est{trees}_depth{depth}_{datetime.now(timezone.utc):%H%M%S}"
-            _run_row(spark, run_id, run_name, None, params, metrics).write.mode("append").parquet(f"{out_dir}/runs")
+        for held in inputs.values():
+            held.count()
+        with ThreadPoolExecutor(len(SWEEP_CONFIGS)) as pool:
+            # Each thread gets its own copy of the session's local properties.
+            started = [pool.submit(inheritable_thread_target(spark)(fit), setting) for setting in SWEEP_CONFIGS]
+            done = [task.result() for task in started]
     finally:
         for df in (train_rows, test_rows, *inputs.values()):
             df.unpersist()
+    out = []
+    for config, metrics in done:
+        run_id = uuid.uuid4().hex
+        threshold = metrics.pop("optimal_threshold")
+        params = {"n_estimators": config.trees, "max_depth": config.depth, "class_weight": config.weight_name,
+                  "min_samples_leaf": config.min_leaf, "optimal_threshold": repr(threshold)}
+        _log_run(spark, folder, run_id, config, None, params, metrics)
+        out.append((config.trees, config.depth, config.weight_name, run_id, metrics["test_roc_auc"], metrics["test_pr_auc"],
+                    metrics["test_f1"], threshold, metrics["optimal_threshold_cost"]))
     schema = ("trees INT, depth INT, class_weight STRING, run_id STRING, test_roc_auc DOUBLE, test_pr_auc DOUBLE, "
               "test_f1 DOUBLE, optimal_threshold DOUBLE, optimal_threshold_cost DOUBLE")
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(out, schema)
 
 
-def model_runs(spark: SparkSession, folder: str, aliases: str | None = None) -> DataFrame:
-    """Logged runs; with ``aliases``, a table written by ``promote_version``, under the aliases that it assigned."""
-    runs = read_table(spark, folder, "model_runs")
-    if aliases is None:
-        return runs
-    moved = spark.read.parquet(aliases).select("run_id", F.col("aliases").alias("_moved"))
-    return runs.join(moved, "run_id", "left").withColumn("aliases", F.coalesce("_moved", "aliases")).drop("_moved")
+def model_runs(spark: SparkSession, folder: str, registry: str | None = None) -> DataFrame:
+    """All logged runs under their present aliases; ``registry`` names another folder than the session's."""
+    return Registry(spark, folder, registry).runs()
 
 
 def resolve_alias(runs: DataFrame, alias: str = CHAMPION, default_threshold: float = DECISION_THRESHOLD) -> DataFrame:
@@ -299,9 +303,9 @@ def resolve_alias(runs: DataFrame, alias: str = CHAMPION, default_threshold: flo
     return picked
 
 
-def champion_resolve(spark: SparkSession, folder: str, aliases: str | None = None) -> DataFrame:
+def champion_resolve(spark: SparkSession, folder: str, registry: str | None = None) -> DataFrame:
     """The champion version with its run and decision threshold, resolved as one unit."""
-    return resolve_alias(model_runs(spark, folder, aliases)).drop("_params")
+    return resolve_alias(model_runs(spark, folder, registry)).drop("_params")
 
 
 CHAMPION_RESOLVE_SQL = """
@@ -311,9 +315,9 @@ FROM model_runs WHERE list_contains(aliases, 'champion')
 """
 
 
-def run_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+def run_leaderboard(spark: SparkSession, folder: str, registry: str | None = None) -> DataFrame:
     """Logged runs ranked for promotion: lowest cost at the tuned threshold, then highest test average precision."""
-    runs = model_runs(spark, folder)
+    runs = model_runs(spark, folder, registry)
     metrics = F.map_from_entries("metrics")
     ranked = runs.select(
         "run_id", "run_name", "model_version",
@@ -336,34 +340,34 @@ SELECT *, (row_number() OVER (ORDER BY cost ASC NULLS LAST, test_pr_auc DESC NUL
 
 
 def promote_version(spark: SparkSession, folder: str, version: str | None = None, alias: str = CHAMPION,
-                    out: str | None = None) -> DataFrame:
+                    registry: str | None = None) -> DataFrame:
     """Move ``alias`` to a registered version, by default the best one of the leaderboard.
 
-    Writes every registered version's aliases to ``out`` (a fresh folder by default) and returns
-    them; champion lookups given that path follow the promotion. A version that is not
-    registered fails before anything is written.
+    The move is appended to the registry, which later lookups read. Returns every registered
+    version with its aliases. A version that is not registered fails before anything is written.
     """
-    registered = model_runs(spark, folder).where("model_version is not null")
+    registered = model_runs(spark, folder, registry).where("model_version is not null")
     if version is None:
-        best = run_leaderboard(spark, folder).where("model_version is not null").orderBy("rank").first()
+        best = run_leaderboard(spark, folder, registry).where("model_version is not null").orderBy("rank").first()
         version = best.model_version if best else None
-    if version is None or registered.where(F.col("model_version") == F.lit(version)).isEmpty():
+    run = registered.where(F.col("model_version") == F.lit(version)).first() if version is not None else None
+    if run is None:
         raise LookupError(f"no registered model version {version!r}")
-    others = F.array_remove(F.coalesce("aliases", F.array().cast("array<string>")), alias)
-    held = F.when(F.col("model_version") == F.lit(version), F.array_append(others, F.lit(alias))).otherwise(others)
-    out = out or new_run_dir(spark, "aliases")
-    registered.select("run_id", "model_version", F.array_sort(F.array_distinct(held)).alias("aliases")).write.parquet(out)
-    return spark.read.parquet(out)
+    holders = [r.run_id for r in registered.where(F.array_contains("aliases", F.lit(alias))).select("run_id").collect()]
+    if holders != [run.run_id]:
+        Registry(spark, folder, registry).move_alias(alias, run.run_id)
+    return model_runs(spark, folder, registry).where("model_version is not null").select(
+        "run_id", "model_version", F.array_sort(F.array_distinct(F.coalesce("aliases", F.array().cast("array<string>")))).alias("aliases"))
 
 
-def load_version(spark: SparkSession, folder: str, alias: str = CHAMPION, aliases: str | None = None) -> tuple[StoredModel, dict]:
+def load_version(spark: SparkSession, folder: str, alias: str = CHAMPION, registry: str | None = None) -> tuple[StoredModel, dict]:
     """Resolve ``alias`` and load that version's model, vocabulary and threshold together.
 
     The model comes from the store if it was trained here, else from the table of saved
     artifacts. A version that never had a saved model fails: another forest under its
     name would not be that version.
     """
-    resolved = resolve_alias(model_runs(spark, folder, aliases), alias).first()
+    resolved = resolve_alias(model_runs(spark, folder, registry), alias).first()
     info = {"model_version": resolved["model_version"], "run_id": resolved["run_id"], "threshold": resolved["threshold"]}
     stored = model_store(spark, folder).load_run(resolved["run_id"])
     if stored is None:
@@ -396,21 +400,25 @@ def score_rows(stored: StoredModel, info: dict, rows: DataFrame, keep: list[str]
     )
 
 
-def score_with_champion(spark: SparkSession, folder: str, aliases: str | None = None) -> DataFrame:
+def score_with_champion(spark: SparkSession, folder: str, registry: str | None = None) -> DataFrame:
     """Score the test split with the champion version, at that version's own threshold."""
-    stored, info = load_version(spark, folder, CHAMPION, aliases)
+    stored, info = load_version(spark, folder, CHAMPION, registry)
     data = model_data(spark, folder)
     return score_rows(stored, info, _test_rows(data, stored.vocabulary), ["txn_id"]).drop("_probability")
 
 
+def score_same_rows(data: ModelData, versions: dict[str, tuple[StoredModel, dict]]) -> dict[str, DataFrame]:
+    """Score the test rows with several versions, leaving out rows whose category any of them does not know."""
+    test = data.test
+    for stored, _ in versions.values():
+        test = test.join(stored.vocabulary.select("merchant_category"), "merchant_category", "left_semi")
+    return {name: score_rows(stored, info, _test_rows(replace(data, test=test), stored.vocabulary).withColumnRenamed("is_fraud", "label"), ["txn_id", "label"])
+            for name, (stored, info) in versions.items()}
+
+
 def champion_challenger_compare(spark: SparkSession, folder: str) -> DataFrame:
     """Champion against challenger on the same test rows: metrics at each version's threshold and verdict disagreements."""
-    data = model_data(spark, folder)
-    scored = {}
-    for alias in (CHAMPION, CHALLENGER):
-        stored, info = load_version(spark, folder, alias)
-        rows = _test_rows(data, stored.vocabulary).withColumnRenamed("is_fraud", "label")
-        scored[alias] = score_rows(stored, info, rows, ["txn_id", "label"])
+    scored = score_same_rows(model_data(spark, folder), {alias: load_version(spark, folder, alias) for alias in (CHAMPION, CHALLENGER)})
     champion = scored[CHAMPION].select("txn_id", F.col("is_fraud").alias("_champion_verdict"))
     challenger = scored[CHALLENGER].select("txn_id", F.col("is_fraud").alias("_challenger_verdict"))
     disagreements = champion.join(challenger, "txn_id").agg(
@@ -441,3 +449,34 @@ def champion_challenger_compare(spark: SparkSession, folder: str) -> DataFrame:
               "average_precision DOUBLE, precision DOUBLE, recall DOUBLE, f1 DOUBLE, cost DOUBLE, common_rows BIGINT, "
               "disagreements BIGINT")
     return spark.createDataFrame(out, schema)
+
+
+def model_release(spark: SparkSession, folder: str, config: mdl.ForestConfig | None = None) -> DataFrame:
+    """Train a new version, compare it with the champion on the same test rows, and promote the better one.
+
+    The lower cost at each version's own threshold wins, then the higher average precision, then the
+    present champion. Both are scored with their saved forests. Later jobs find the
+    winner under the champion alias.
+    """
+    incumbent = load_version(spark, folder, CHAMPION)
+    trained = fraud_model_train(spark, folder, config=config).first()
+    stored = model_store(spark, folder).load_run(trained.run_id)
+    candidate = stored, {"model_version": trained.model_version, "run_id": trained.run_id, "threshold": stored.threshold}
+    versions = {"incumbent": incumbent, "candidate": candidate}
+    rows = {}
+    for role, scored in score_same_rows(model_data(spark, folder), versions).items():
+        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            wrong = scored.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("is_fraud") & (F.col("label") != 1)).alias("fp"),
+                               F.count_if(~F.col("is_fraud") & (F.col("label") == 1)).alias("fn")).first()
+            precision = ev.average_precision(scored, "_probability", "label").first()
+        finally:
+            scored.unpersist()
+        cost = float(wrong["fp"] * FALSE_POSITIVE_COST + wrong["fn"] * FALSE_NEGATIVE_COST)
+        rows[role] = wrong["rows"], cost, precision["average_precision"] if precision else None
+    ranked = sorted(rows, key=lambda role: (rows[role][1], -(rows[role][2] or 0.0), role == "candidate"))
+    if ranked[0] == "candidate":
+        Registry(spark, folder).move_alias(CHAMPION, trained.run_id)
+    out = [(role, info["model_version"], info["run_id"], float(info["threshold"]), *rows[role], role == ranked[0]) for role, (_, info) in versions.items()]
+    return spark.createDataFrame(out, "role STRING, model_version STRING, run_id STRING, threshold DOUBLE, rows_compared BIGINT, cost DOUBLE, "
+                                      "average_precision DOUBLE, is_champion BOOLEAN")

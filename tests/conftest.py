@@ -42,6 +42,14 @@ def spark():
     yield session
 
 
+@pytest.fixture(autouse=True)
+def own_registry(tmp_path):
+    """Runs and promotions of one test are not seen by the next."""
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        session.conf.set("spark.cardwatch.registry", str(tmp_path / "registry"))
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return f"{data_root()}/sf0.01"

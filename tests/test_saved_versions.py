@@ -78,12 +78,15 @@ def test_gap_of_billions_of_rows_does_not_overflow(spark):
 def test_promotion_moves_the_alias_and_scoring_follows(spark, sf001, tmp_path):
     before = models.champion_resolve(spark, sf001).first().model_version
     version = next(r.model_version for r in models.model_runs(spark, sf001).where("model_version is not null").collect() if r.model_version != before)
-    path = str(tmp_path / "aliases")
-    promoted = models.promote_version(spark, sf001, version, out=path).collect()
+    path = str(tmp_path / "another")
+    promoted = models.promote_version(spark, sf001, version, registry=path).collect()
     assert [r.model_version for r in promoted if "champion" in r.aliases] == [version]
     assert models.champion_resolve(spark, sf001, path).first().model_version == version
     assert models.score_with_champion(spark, sf001, path).first().model_version == version
+    # Without a path the session's own registry counts, which the promotion above left alone.
+    assert models.champion_resolve(spark, sf001).first().model_version == before
     again = models.promote_version(spark, sf001, version).collect()
     assert sorted(map(str, again)) == sorted(map(str, promoted))
+    assert models.champion_resolve(spark, sf001).first().model_version == version
     with pytest.raises(LookupError):
         models.promote_version(spark, sf001, "no such version")
