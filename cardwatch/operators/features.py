@@ -313,3 +313,63 @@ def _asof_buckets(
         F.col("_m.ts").alias(found_ts),
         *[F.col(f"_m.{v}").alias(v) for v in values],
     )
+
+
+def known_history(features: DataFrame, keys: Sequence[str], event: str = "event_timestamp", written: str = "created_at",
+                  values: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
+    """Which feature row was current from each moment on at which a row of its entity became known.
+
+    A row is known from the later of its event and its write time. Returns the keys,
+    ``known_at`` and ``current``, the known row with the latest event, then the latest write time (of
+    equal ones a row without nulls). Rows that were known late never change an earlier moment.
+
+    The running maximum is taken inside each (entity, day) and starts from the maximum of the
+    days before, so no window spans the whole history of an entity.
+    """
+    keys = list(keys)
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    complete = F.lit(True)
+    for v in values:
+        complete = complete & F.col(v).isNotNull()
+    row = F.struct(F.col(event), F.col(written), complete.alias("complete"), *values)
+    rows = features.filter(present).select(*keys, F.greatest(event, written).alias("known_at"), row.alias("_row"))
+    rows = rows.groupBy(*keys, "known_at").agg(F.max("_row").alias("_row")).withColumn("_day", F.to_date("known_at"))
+    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(*keys, "_day").agg(F.max("_row").alias("_row")).select(*keys, "_day", F.max("_row").over(earlier).alias("_before"))
+    so_far = Window.partitionBy(*keys, "_day").orderBy("known_at").rowsBetween(Window.unboundedPreceding, 0)
+    running = rows.withColumn("_so_far", F.max("_row").over(so_far)).join(days, [*keys, "_day"])
+    return running.select(*keys, "known_at", F.greatest("_so_far", "_before").alias("current"))
+
+
+def asof_known_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts: str, event: str = "event_timestamp",
+                    written: str = "created_at", values: Sequence[str] = FEATURE_COLUMNS, found_ts: str = "feature_timestamp") -> DataFrame:
+    """For every left row, the newest right row of the same keys that had happened and was written by ``left_ts``.
+
+    ``asof_join`` asks which row is valid for a moment; this join asks which one a reader could have
+    seen at that moment, so a row that was written late does not count before its write time. Adds
+    ``found_ts``, the event time of the row, and ``values``, all null without any such row. The
+    row is not dropped for its age.
+    """
+    history = known_history(right, keys, event, written, values).withColumn("_order", F.lit(0))
+    joined = asof_join(left, history, keys, left_ts, "known_at", ["current"], None, ("_order",), found_ts="_known_at")
+    return joined.select(*left.columns, F.col(f"current.{event}").alias(found_ts), *[F.col(f"current.{v}").alias(v) for v in values])
+
+
+def merchant_history(transactions: DataFrame, key: str = "merchant_category") -> DataFrame:
+    """Feature snapshots per category and UTC date on which any of its transactions became known.
+
+    ``transactions`` are distinct. One is known from the later of its event and its arrival, and a
+    snapshot covers all that were known before its date ended, so transactions that arrive late change no
+    earlier snapshot. The running sums see one row per category and date.
+    """
+    amount = nan_to_null("amount")
+    day = F.to_date(F.greatest("event_timestamp", "ingested_at"))
+    daily = transactions.filter(F.col(key).isNotNull()).groupBy(key, day.alias("day")).agg(
+        F.sum(amount).alias("amount"), F.count(amount).alias("amounts"), F.sum(F.col("is_fraud").cast("long")).alias("frauds"), F.count("is_fraud").alias("rows"))
+    so_far = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    total = lambda name: F.sum(name).over(so_far)
+    return daily.select(
+        key, "day", F.date_add("day", 1).cast("timestamp").alias("event_timestamp"), F.try_divide(total("amount"), total("amounts")).cast("float").alias("avg_amount"),
+        total("amounts").alias("transaction_count"), F.try_divide(total("frauds"), total("rows")).cast("float").alias("fraud_rate"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from cardwatch.operators.dedup import distinct_by
 from cardwatch.plans.common import SPLIT_CTE, time_split, transactions
 from cardwatch.plans.quality import request_checks_cte
 from cardwatch.session import new_run_dir
+from cardwatch.sources.feature_views import VIEWS, FeatureView, feature_scan, features_by_view
 from cardwatch.sources.sinks import (
     SNAPSHOT_MANIFEST_SCHEMA,
     ensure_table,
@@ -295,3 +297,62 @@ SELECT request_id, received_at, account_id, feature_timestamp,
        WHEN epoch_us(received_at) - epoch_us(feature_timestamp) > 604800000000 THEN 'expired' ELSE 'fresh' END AS status
 FROM j
 """
+
+
+def merchant_feature_backfill(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """The history of merchant features from past transactions, one snapshot per category and day with news.
+
+    Written as a feature table: its snapshots hold nothing that was unknown at their time, so the
+    point-in-time joins can train on them.
+    """
+    history = feat.merchant_history(distinct_by(transactions(spark, folder), ["txn_id"]))
+    out_path = out_path or new_run_dir(spark, "merchant_history") + "/features"
+    write_parquet(history.withColumn("created_at", F.col("event_timestamp")), out_path)
+    return spark.read.parquet(out_path).drop("created_at")
+
+
+MERCHANT_FEATURE_BACKFILL_SQL = """
+WITH t AS (
+  SELECT DISTINCT ON (txn_id) merchant_category, CAST(greatest(event_timestamp, ingested_at) AT TIME ZONE 'UTC' AS DATE) AS day,
+    CASE WHEN NOT isnan(amount) THEN amount END AS amount, is_fraud
+  FROM transactions WHERE merchant_category IS NOT NULL
+),
+d AS (SELECT DISTINCT merchant_category, day FROM t)
+SELECT d.merchant_category, d.day, (d.day + 1)::TIMESTAMP AT TIME ZONE 'UTC' AS event_timestamp, avg(t.amount)::FLOAT AS avg_amount,
+  count(t.amount)::BIGINT AS transaction_count, avg(t.is_fraud)::FLOAT AS fraud_rate
+FROM d JOIN t ON t.merchant_category = d.merchant_category AND t.day <= d.day GROUP BY d.merchant_category, d.day
+"""
+
+TRAINING_SET_FEATURES = ["merchant_stats:avg_amount", "merchant_stats:fraud_rate", "account_stats:avg_amount", "account_stats:transaction_count"]
+
+
+def feature_retrieval(spark: SparkSession, folder: str, features: Sequence[str] = TRAINING_SET_FEATURES,
+                      views: Sequence[FeatureView] = VIEWS) -> DataFrame:
+    """A training set of requested ``view:feature`` names, each valid at the transaction's own time.
+
+    One point-in-time join per view. Its row is chosen by time alone, ties by all features of the
+    view, so a feature's values do not depend on which others are asked for.
+    """
+    wanted = features_by_view(features, views)
+    keys = dict.fromkeys(k for view in wanted for k in view.keys)
+    rows = distinct_by(transactions(spark, folder), ["txn_id"]).select("txn_id", "event_timestamp", "is_fraud", *keys)
+    for view, names in wanted.items():
+        stored = feature_scan(spark, folder, view).withColumn("_order", F.struct(view.written, *view.features))
+        joined = feat.asof_join(rows, stored, view.keys, "event_timestamp", view.ts, names, view.ttl, ("_order",), found_ts="_found")
+        rows = joined.select(*rows.columns, *[F.col(name).alias(f"{view.name}__{name}") for name in names])
+    return rows.select("txn_id", "event_timestamp", "is_fraud", *dict.fromkeys(name.replace(":", "__") for name in features))
+
+
+FEATURE_RETRIEVAL_SQL = """
+WITH t AS (SELECT DISTINCT ON (txn_id) * FROM transactions),
+m AS (SELECT * FROM merchant_features QUALIFY row_number() OVER (PARTITION BY merchant_category, event_timestamp ORDER BY created_at DESC) = 1),
+a AS (SELECT * FROM account_features QUALIFY row_number() OVER (PARTITION BY account_id, event_timestamp ORDER BY created_at DESC) = 1),
+jm AS (
+  SELECT t.*, CASE WHEN m.event_timestamp >= t.event_timestamp - INTERVAL 7 DAY THEN {'a': m.avg_amount, 'f': m.fraud_rate} END AS ms
+  FROM t ASOF LEFT JOIN m ON t.merchant_category = m.merchant_category AND t.event_timestamp >= m.event_timestamp
+)
+SELECT t.txn_id, t.event_timestamp, t.is_fraud, ms.a, ms.f,
+  CASE WHEN a.event_timestamp >= t.event_timestamp - INTERVAL 7 DAY THEN a.avg_amount END,
+  CASE WHEN a.event_timestamp >= t.event_timestamp - INTERVAL 7 DAY THEN a.transaction_count END
+FROM jm t ASOF LEFT JOIN a ON t.account_id = a.account_id AND t.event_timestamp >= a.event_timestamp
+"""
