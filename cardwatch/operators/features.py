@@ -373,3 +373,48 @@ def merchant_history(transactions: DataFrame, key: str = "merchant_category") ->
     return daily.select(
         key, "day", F.date_add("day", 1).cast("timestamp").alias("event_timestamp"), F.try_divide(total("amount"), total("amounts")).cast("float").alias("avg_amount"),
         total("amounts").alias("transaction_count"), F.try_divide(total("frauds"), total("rows")).cast("float").alias("fraud_rate"))
+
+
+#: Name and length in seconds of the windows of an entity's recent activity.
+ACTIVITY_WINDOWS = {"1h": 3_600, "24h": 86_400, "7d": 604_800}
+
+
+def recent_activity(events: DataFrame, key: str, id_: str, ts: str = "event_timestamp", arrived: str = "ingested_at", amount: str = "amount",
+                    target_rows: int = HOT_BUCKET_ROWS) -> DataFrame:
+    """How many other events of the same key lie in the windows before each event, and their amounts, as known at that moment.
+
+    ``events`` are distinct. An event that happened at e and was known from k on lies in the window of length w of
+    every moment from k to e + w. So it adds itself at k and takes itself away after e + w, and one
+    running total over time answers all events of a key, without pairing any two. Totals run inside
+    (key, time bucket) groups, narrower ones for hot keys, and start from the sums of the buckets before.
+
+    Returns ``id_``, ``key``, ``ts``, and tx_<window> and amount_<window> for each window.
+    """
+    base = 3600 * 1_000_000
+    at, known = F.unix_micros(ts), F.greatest(F.unix_micros(ts), F.unix_micros(arrived))
+    # Decimals add up and cancel out exactly.
+    value = F.coalesce(nan_to_null(amount), F.lit(0.0)).cast("decimal(38,16)")
+    names = [f"{kind}_{name}" for name in ACTIVITY_WINDOWS for kind in ("tx", "amount")]
+
+    def change(moment: Column, sign: int, windows: Sequence[str]) -> Column:
+        seen = {name: (known <= at + F.lit(ACTIVITY_WINDOWS[name] * 1_000_000)) if name in windows else F.lit(False) for name in ACTIVITY_WINDOWS}
+        parts = [F.when(seen[name], one if sign > 0 else -one).otherwise(F.lit(0).cast(kind)).alias(f"{label}_{name}")
+                 for name in ACTIVITY_WINDOWS for label, one, kind in (("tx", F.lit(1).cast("long"), "long"), ("amount", value, "decimal(38,16)"))]
+        return F.struct(moment.alias("_t"), F.lit(0).alias("_asks"), *parts)
+
+    nothing = [F.lit(0).cast("long" if n.startswith("tx") else "decimal(38,16)").alias(n) for n in names]
+    changes = [F.struct(at.alias("_t"), F.lit(1).alias("_asks"), *nothing), change(known, 1, list(ACTIVITY_WINDOWS))]
+    changes += [change(at + F.lit(w * 1_000_000 + 1), -1, [name]) for name, w in ACTIVITY_WINDOWS.items()]
+    rows = events.select(id_, key, ts, F.when(known == at, value).alias("_own"), F.explode(F.array(*changes)).alias("_c")).select(id_, key, ts, "_own", "_c.*")
+    rows = _with_width(rows, hot_key_widths(events, [key], ts, base, target_rows), [key])
+    rows = rows.withColumn("_b", F.floor(F.col("_t") / F.coalesce("_w", F.lit(base))).cast("long")).drop("_w")
+
+    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(key, "_b").agg(*[F.sum(n).alias(n) for n in names])
+    before = totals.select(key, "_b", *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"_{n}") for n in names])
+    so_far = Window.partitionBy(key, "_b").orderBy("_t", "_asks").rowsBetween(Window.unboundedPreceding, 0)
+    asked = rows.select(id_, key, ts, "_b", "_own", "_asks", *[F.sum(n).over(so_far).alias(n) for n in names]).filter(F.col("_asks") == 1)
+    # An event that was known when it happened is in its own windows.
+    own = {"tx": F.when(F.col("_own").isNotNull(), 1).otherwise(0), "amount": F.coalesce("_own", F.lit(0))}
+    found = asked.join(before, [key, "_b"])
+    return found.select(id_, key, ts, *[(F.col(n) + F.col(f"_{n}") - own[n.split("_")[0]]).cast("long" if n.startswith("tx") else "double").alias(n) for n in names])

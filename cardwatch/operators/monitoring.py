@@ -103,21 +103,28 @@ def newest_first_predictions(log: DataFrame, n: int) -> DataFrame:
     """The ``n`` newest rows of ``first_predictions(log)``, newest first, as a local table.
 
     The newest stored rows name the candidates, and only copies of their requests are
-    looked up and compared, so the log is never shuffled. If too few candidates turn
-    out to be first rows, more stored rows are taken.
+    looked up and compared, so the log is never shuffled. A stored row that is not its request's
+    first takes a place without being a result; the search then goes on from the last row seen, in the
+    order of time and request, so it never asks for more than it still lacks, twice over.
     """
-    spark, stored = log.sparkSession, 2 * n
-    at = F.unix_micros("predicted_at")
-    while True:
-        top = newest(log, stored, "predicted_at", "request_id").select("request_id", at.alias("at")).collect()
-        ids = spark.createDataFrame([(i,) for i in {r.request_id for r in top}], "id STRING")
-        first = first_predictions(log.join(F.broadcast(ids), F.col("request_id").eqNullSafe(F.col("id")), "left_semi"))
-        whole = len(top) < stored
-        # Every row newer than the oldest one taken is among those taken.
-        found = newest(first if whole else first.filter(at > F.lit(top[-1]["at"])), n, "predicted_at", "request_id").toArrow()
-        if whole or found.num_rows == n:
-            return spark.createDataFrame(found, log.schema)
-        stored *= 4
+    spark, found, last = log.sparkSession, [], None
+    place = F.struct("predicted_at", "request_id")
+    while len(found) < n:
+        stored = 2 * (n - len(found))
+        older = log if last is None else log.filter(place < F.struct(F.lit(last[0]), F.lit(last[1])))
+        top = newest(older, stored, "predicted_at", "request_id").select("predicted_at", "request_id").collect()
+        if top:
+            ids = spark.createDataFrame([(i,) for i in {r.request_id for r in top}], "id STRING")
+            first = first_predictions(log.join(F.broadcast(ids), F.col("request_id") == F.col("id"), "left_semi"))
+            # A request whose first row is older still comes up again at its place.
+            seen = first.filter(place >= F.struct(F.lit(top[-1].predicted_at), F.lit(top[-1].request_id)))
+            if last is not None:
+                seen = seen.filter(place < F.struct(F.lit(last[0]), F.lit(last[1])))
+            found += newest(seen, n - len(found), "predicted_at", "request_id").collect()
+            last = top[-1].predicted_at, top[-1].request_id
+        if len(top) < stored:
+            break
+    return spark.createDataFrame(found, log.schema)
 
 
 def head_rows(df: DataFrame, n: int, ts: str, key: str) -> DataFrame:

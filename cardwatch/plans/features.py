@@ -356,3 +356,25 @@ SELECT t.txn_id, t.event_timestamp, t.is_fraud, ms.a, ms.f,
   CASE WHEN a.event_timestamp >= t.event_timestamp - INTERVAL 7 DAY THEN a.transaction_count END
 FROM jm t ASOF LEFT JOIN a ON t.account_id = a.account_id AND t.event_timestamp >= a.event_timestamp
 """
+
+
+def account_velocity_features(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how much each transaction's account spent just before it, as known at that moment."""
+    rows = distinct_by(transactions(spark, folder), ["txn_id"]).select("txn_id", "account_id", "event_timestamp", "ingested_at", "amount")
+    return feat.recent_activity(rows, "account_id", "txn_id").select(
+        "txn_id", "account_id", "event_timestamp", "tx_1h", "tx_24h", "tx_7d", "amount_24h", "amount_7d")
+
+
+ACCOUNT_VELOCITY_FEATURES_SQL = """
+WITH t AS (SELECT DISTINCT ON (txn_id) txn_id, account_id, event_timestamp AS at, ingested_at, CASE WHEN NOT isnan(amount) THEN amount END AS amount FROM transactions),
+w AS (
+  SELECT a.txn_id, b.amount, b.at >= a.at - INTERVAL 1 HOUR AS h, b.at >= a.at - INTERVAL 24 HOUR AS d
+  FROM t a JOIN t b ON a.account_id = b.account_id AND a.txn_id <> b.txn_id AND b.at <= a.at AND b.at >= a.at - INTERVAL 7 DAY AND b.ingested_at <= a.at
+),
+s AS (
+  SELECT txn_id, count(*) FILTER (WHERE h) AS h, count(*) FILTER (WHERE d) AS d, count(*) AS w, sum(amount) FILTER (WHERE d) AS ad, sum(amount) AS aw
+  FROM w GROUP BY txn_id
+)
+SELECT t.txn_id, t.account_id, t.at, coalesce(h, 0)::BIGINT, coalesce(d, 0)::BIGINT, coalesce(w, 0)::BIGINT, coalesce(ad, 0.0), coalesce(aw, 0.0)
+FROM t LEFT JOIN s USING (txn_id)
+"""

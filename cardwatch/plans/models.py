@@ -24,6 +24,7 @@ from cardwatch.operators import evaluation as ev
 from cardwatch.operators import labelled as lab
 from cardwatch.operators import modeling as mdl
 from cardwatch.operators.features import merchant_stats, with_fallback
+from cardwatch.operators.monitoring import head_rows
 from cardwatch.operators.splits import TimeSplit
 from cardwatch.plans.common import SPLIT_CTE, time_split
 from cardwatch.plans.evaluation import DECISION_THRESHOLD, FALSE_NEGATIVE_COST, FALSE_POSITIVE_COST
@@ -45,6 +46,7 @@ SWEEP_CONFIGS = [
     (200, 10, "balanced"),
     (200, 20, "balanced"),
 ]
+EXAMPLE_ROWS = 5
 RUN_SCHEMA = "run_id STRING, run_name STRING, model_version STRING, params MAP<STRING, STRING>, metrics MAP<STRING, DOUBLE>"
 
 
@@ -75,11 +77,16 @@ def model_store(spark: SparkSession, folder: str, root: str | None = None) -> Mo
     return ModelStore(spark, root)
 
 
-def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """The seven model inputs of every training row in their fixed order, with the label."""
+def training_matrix(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The model inputs and label of every training row, and the vocabulary that encodes their categories."""
     data = model_data(spark, folder)
     rows = lab.label_encode(with_fallback(data.train), data.vocabulary, on_unseen="keep")
-    return mdl.feature_array(rows).select("txn_id", "features", F.col("is_fraud").cast("int").alias("label"))
+    return mdl.feature_array(rows).select("txn_id", "features", F.col("is_fraud").cast("int").alias("label")), data.vocabulary
+
+
+def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven model inputs of every training row in their fixed order, with the label."""
+    return training_matrix(spark, folder)[0]
 
 
 FEATURE_MATRIX_SQL = f"""
@@ -225,8 +232,10 @@ def fraud_model_train(spark: SparkSession, folder: str, out_dir: str | None = No
         "imbalance_ratio": f"{balance['imbalance_ratio']:.2f}", "train_samples": n_train, "test_samples": n_test,
         "optimal_threshold": repr(threshold),
     }
-    store.save(f"run-{run_id}", model, data.vocabulary, threshold, run_id=run_id, model_version=version,
+    path = store.save(f"run-{run_id}", model, data.vocabulary, threshold, run_id=run_id, model_version=version,
                meta={"config": config.key})
+    # An example of what the model takes, for whoever serves it.
+    write_parquet(head_rows(data.train, EXAMPLE_ROWS, "event_timestamp", "txn_id"), f"{path}/example")
     return _log_run(spark, folder, run_id, config, version, params, metrics)
 
 

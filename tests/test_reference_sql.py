@@ -20,6 +20,7 @@ MODULES = [
     "cardwatch.plans.models",
     "cardwatch.plans.monitoring",
     "cardwatch.plans.quality",
+    "cardwatch.plans.serving",
     "cardwatch.streaming.jobs",
 ]
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cardwatch.operators.modeling import ForestConfig
-from cardwatch.plans import models
+from cardwatch.plans import models, promotion
 from cardwatch.sources.registry import Registry
 
 
@@ -52,3 +52,6 @@ def test_a_release_promotes_the_better_version_and_scoring_follows(spark, small)
     scored = models.score_with_champion(spark, small).first()
     assert (scored.model_version, scored.threshold) == (new.model_version, new.threshold)
     assert int(Registry(spark, small).next_version()) > int(new.model_version)
+    # A version trained on the same data still scores as its run logged.
+    checks = promotion.champion_rebuild_check(spark, small).collect()
+    assert len(checks) == 8 and all(r.matches for r in checks), checks
