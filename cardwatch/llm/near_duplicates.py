@@ -31,6 +31,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
 _FINER = (1, 3, 7)
 _COUNT_BITS = 20
+#: Sizes within a factor of this share a band.
+_BAND = 1.02
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -146,13 +148,23 @@ def _candidates(sets: DataFrame, groups: DataFrame, similarity: float) -> DataFr
     mixed = rare.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("shingle")
     rare = written(rare.join(mixed, "shingle"), "rare")
 
-    both = 1 / (1 + 1 / similarity) if similarity > 0 else 0.0
-    smaller = rare.where(F.col("rest") >= 2 * both * F.col("size") - 1e-6)
+    # Similar sets of na <= nb shingles share at least c * (na + nb). What follows the first shared one in either set
+    # must suffice, so each set bounds the size of the other.
+    c = 1 / (1 + 1 / similarity) if similarity > 0 else 0.0
+    size, rest = F.col("size"), F.col("rest")
+    bound = F.floor((rest + 1e-6) / c - size) if c else F.lit(1 << 62)
+    band = lambda n: F.floor(F.log(n) / float(np.log(_BAND))).cast("int")
+    rare = rare.withColumn("bound", bound)
+    smaller = rare.where("bound >= size").withColumn("band", band(size))
+    largest = F.least(size, F.col("bound"))
+    larger = rare.withColumn("least", F.greatest(F.lit(1), F.ceil(similarity * size - 1e-6))).where(largest >= F.col("least"))
+    larger = larger.withColumn("band", F.explode(F.sequence(band(F.col("least")), band(largest)))).drop("least")
     # Groups are paired first, so that a large group costs nothing where it only meets itself.
-    met = smaller.select("shingle", F.col("label").alias("la")).distinct().join(rare.select("shingle", F.col("label").alias("lb")).distinct(), "shingle").where("la != lb")
-    side = lambda rows, x: rows.select("shingle", F.col("label").alias(f"l{x}"), F.col("doc_id").alias(x), F.col("size").alias(f"n{x}"), F.col("rest").alias(f"r{x}"))
-    pairs = met.join(side(smaller, "a"), ["shingle", "la"]).join(side(rare, "b"), ["shingle", "lb"])
-    pairs = pairs.where((F.col("na") <= F.col("nb")) & (F.least("ra", "rb") >= both * (F.col("na") + F.col("nb")) - 1e-6))
+    groups_of = lambda rows, x: rows.groupBy("shingle", "band", F.col("label").alias(f"l{x}")).agg(F.min("size").alias(f"n{x}"), F.max("bound").alias(f"m{x}"))
+    fits = (F.col("na") <= F.col("mb")) & (F.col("nb") <= F.col("ma"))
+    met = groups_of(smaller, "a").join(groups_of(larger, "b"), ["shingle", "band"]).where("la != lb").where(fits).select("shingle", "band", "la", "lb")
+    side = lambda rows, x: rows.select("shingle", "band", F.col("label").alias(f"l{x}"), F.col("doc_id").alias(x), F.col("size").alias(f"n{x}"), F.col("bound").alias(f"m{x}"))
+    pairs = met.join(side(smaller, "a"), ["shingle", "band", "la"]).join(side(larger, "b"), ["shingle", "band", "lb"]).where(fits).where("na <= nb")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
