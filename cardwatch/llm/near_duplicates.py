@@ -33,6 +33,7 @@ _FINER = (1, 3, 7)
 _COUNT_BITS = 20
 #: Sizes within a factor of this share a band.
 _BAND = 1.02
+_MARK_BITS = 24
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -175,6 +176,17 @@ def _close(partners: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return pairs.mapInArrow(_similar, "a long, b long, similarity double").where(F.col("similarity") >= similarity).select("a", "b")
 
 
+def _only_marked(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is among ``ids``, and a few others, found without a shuffle of the rows.
+
+    The ids set bits of a table of fixed size, which is broadcast. The more ids there are, the more other rows pass.
+    """
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _MARK_BITS)
+    word, bit = F.shiftright(place, 6), (place % 64).cast("int")
+    marks = ids.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("marks"))
+    return rows.withColumn("word", word).join(F.broadcast(marks), "word").where(F.bit_get("marks", bit) == 1).select(*rows.columns)
+
+
 def components(pairs: DataFrame) -> DataFrame:
     """The smallest id that each id of the pairs (a, b) is linked to, directly or through others.
 
@@ -220,14 +232,15 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
     partners = written(_partners(members), "partners")
 
     compared = partners.select(F.col("a").alias("doc_id")).union(partners.select("b")).distinct()
-    ranked = rows.join(compared, "doc_id").mapInArrow(_sets(shingle), "doc_id long, shingles array<long>")
+    ranked = _only_marked(rows, compared).join(compared, "doc_id").mapInArrow(_sets(shingle), "doc_id long, shingles array<long>")
     sets = written(ranked.groupBy("doc_id").agg(F.any_value("shingles").alias("shingles")), "shingles")
     groups = components(_close(partners, sets, similarity))
     further = written(_close(written(_candidates(sets, groups, similarity), "candidates"), sets, similarity), "further")
     if not further.isEmpty():
         groups = components(groups.select("a", F.col("label").alias("b")).union(further))
     groups = groups.withColumnRenamed("a", "first")
-    copies = texts.where("first < last").select("name", "first")
+    # Written, so that Spark sees its size and can split the copies of a very frequent text.
+    copies = written(texts.where("first < last").select("name", "first"), "copies")
     members = owned.select("doc_id", "name").join(copies, "name", "left").select("doc_id", F.coalesce("first", "doc_id").alias("first"))
     return members.join(groups, "first", "left").select(
         "doc_id", F.coalesce("label", "first").alias("group_id"), (F.col("doc_id") == F.coalesce("label", "first")).alias("kept"))
