@@ -221,9 +221,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
     worded = owned.where("size(keys) > 0")
     texts = worded.groupBy("name").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.any_value("keys").alias("keys"))
 
-    bands = texts.select(F.col("first").alias("doc_id"), "keys", F.posexplode("keys").alias("band", "key"))
+    texts_by_id = texts.select(F.col("first").alias("doc_id"), "keys")
+    bands = texts_by_id.select("doc_id", F.posexplode("keys").alias("band", "key"))
     shared = bands.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").select("band", "key")
-    crowded = bands.join(shared, ["band", "key"]).select("doc_id", "keys").distinct()
+    # Only ids travel with the bands; the signatures of those that share one are fetched afterwards.
+    sharing = written(bands.join(shared, ["band", "key"]).select("doc_id").distinct(), "sharing")
+    crowded = _only_marked(texts_by_id, sharing).join(sharing, "doc_id")
     band = F.sequence(F.lit(0), F.lit(BANDS - 1))
     buckets = F.concat(
         F.transform(band, lambda i: F.xxhash64(i, F.get("keys", i))),
