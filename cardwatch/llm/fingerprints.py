@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.text import mix
 
-SPAN, SLOTS = 24, 32
+SPAN, SLOTS = 24, 64
+#: Texts of fewer characters also get a sketch of shorter spans.
+SHORT_TEXT, SHORT_SPAN = 400, 4
 _PRIME = (1 << 31) - 1
 _BASES = 1_000_003, 777_767_777
 _POWERS: dict[int, np.ndarray] = {}
@@ -67,9 +69,8 @@ def common_extension(a: Prefixes, b: Prefixes, i: int = 0, j: int = 0) -> int:
     return low
 
 
-def sketch(text: Prefixes) -> np.ndarray:
-    """Per slot the low bits of the smallest span hash that falls into it."""
-    width = min(SPAN, text.size)
+def _smallest(text: Prefixes, span: int) -> np.ndarray:
+    width = min(span, text.size)
     begin = np.arange(text.size - width + 1 if width else 0)
     hashes = mix(text.spans(begin, begin + width)) | np.uint64(1)
     smallest = np.full(SLOTS, np.iinfo(np.uint64).max, np.uint64)
@@ -77,8 +78,16 @@ def sketch(text: Prefixes) -> np.ndarray:
     return np.where(smallest == np.iinfo(np.uint64).max, _EMPTY, (smallest >> np.uint64(8)) % np.uint64(_EMPTY)).astype(np.uint16)
 
 
+def sketch(text: Prefixes) -> np.ndarray:
+    """Per slot the low bits of the smallest span hash that falls into it; short texts have a second row for short spans."""
+    spans = (SPAN, SHORT_SPAN) if text.size < SHORT_TEXT else (SPAN,)
+    return np.stack([_smallest(text, span) for span in spans])
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """The estimated share of spans that two sketched texts have in common, 0 to 1."""
+    """The estimated share of spans that two sketched texts have in common, 0 to 1, by the shortest spans that both have."""
+    row = min(len(a), len(b)) - 1
+    a, b = a[row], b[row]
     used = (a != _EMPTY) | (b != _EMPTY)
     if not used.any():
         return 1.0

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from cardwatch.llm.text import byte_slices
 from cardwatch.llm.trees import Trees, boost
 
+#: Attributes end at the next < outside quotes, so that an unclosed tag costs its own length only.
+_INSIDE = r"(?:\"[^\"]*\"|'[^']*'|[^<>\"'])*+"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|title)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>|([^<]+|<)", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)(?=[\s/>]){_INSIDE}(?:>.*?(?:</\1\s*>|\Z)|(?=<)|\Z)"
+    rf"|<(/?)([a-zA-Z][\w:-]*)({_INSIDE})[\"']?(?:>|(?=<)|\Z)|<[!?][^<>]*(?:>|(?=<)|\Z)|([^<]+|<)", re.S | re.I)
 _ATTRIBUTE = re.compile(r"(?:class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br img".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -25,9 +27,13 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _PARAGRAPH_ENDS = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 _HOLDS = set("html body div article section main aside nav header footer table ul ol dl form td th blockquote".split())
-_GOOD = re.compile(r"article|content|main|post(?!er)|story|entry|body|text|prose", re.I)
-_BAD = re.compile(r"nav|menu|foot|head(?!line)|side|\bads?\b|advert|banner|cookie|notice|consent|promo|share|social|related|subscribe|newsletter|modal|popup|breadcrumb|widget|sponsor|login|search|form", re.I)
-_COMMENTS = re.compile(r"comment|repl(?:y|ies)|discussion|disqus|respond", re.I)
+#: Whole words of class names, ids and roles, which are cut at other characters and before capitals.
+_GOOD = set("article articles content main post story entry body text prose maincontent articlebody".split())
+_BAD = set("nav navbar navigation menu foot footer head header masthead topbar side sidebar aside ad ads advert adverts advertisement banner cookie cookies notice consent "
+           "promo promotion share sharing social related recommended subscribe newsletter modal popup breadcrumb breadcrumbs widget sponsor sponsored login search form toolbar".split())
+_COMMENTS = set("comment comments reply replies discussion discussions disqus respond responses feedback".split())
+_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_WALLS = ("article", "main", "body")
 _GROUPS = ["article main", "nav menu", "header", "footer", "aside", "form button fieldset input", "p blockquote pre", "h1 h2 h3 h4 h5 h6", "li ul ol dl", "table tr td th", "div section", "head"]
 _GROUP = {tag: k for k, tags in enumerate(_GROUPS) for tag in tags.split()}
 
@@ -35,27 +41,37 @@ _GROUP = {tag: k for k, tags in enumerate(_GROUPS) for tag in tags.split()}
 class Node:
     """A block of a page, or a run of loose text between blocks."""
 
-    __slots__ = ("tag", "names", "parent", "children", "text", "links", "depth", "truth")
+    __slots__ = ("tag", "names", "parent", "place", "children", "text", "links", "depth", "truth")
 
-    def __init__(self, tag: str, names: str, parent: int, depth: int):
-        self.tag, self.names, self.parent, self.depth = tag, names, parent, depth
+    def __init__(self, tag: str, names: str, parent: int, depth: int, place: int):
+        self.tag, self.names, self.parent, self.depth, self.place = tag, {x.lower() for x in _NAME.findall(names)}, parent, depth, place
         self.children, self.text, self.links, self.truth = [], [], 0, False
 
 
 def parse(page: str) -> list[Node]:
     """The blocks of a page in document order, parents before children."""
-    nodes, opened, link = [Node("html", "", -1, 0)], [("html", 0)], False
+    nodes, opened, link = [Node("html", "", -1, 0, 0)], [("html", 0)], False
+    #: Where each tag is open, innermost last, so that a stray end tag costs no search.
+    places: dict[str, list[int]] = {}
     loose = None
+
+    def add(tag: str, names: str) -> int:
+        above = nodes[opened[-1][1]]
+        above.children.append(len(nodes))
+        nodes.append(Node(tag, names, opened[-1][1], above.depth + 1, len(above.children) - 1))
+        return len(nodes) - 1
+
+    def close(first: int) -> None:
+        while len(opened) > first:
+            places[opened.pop()[0]].pop()
+
     for m in _TOKEN.finditer(page):
         raw, closing, tag, attributes, text = m.groups()
-        at = opened[-1][1]
         if text is not None:
             if loose is None:
                 if text.isspace():
                     continue
-                loose = len(nodes)
-                nodes.append(Node("#text", "", at, nodes[at].depth + 1))
-                nodes[at].children.append(loose)
+                loose = add("#text", "")
             nodes[loose].text.append(text)
             nodes[loose].links += len(text) * link
             continue
@@ -69,24 +85,19 @@ def parse(page: str) -> list[Node]:
             continue
         loose, link = None, False
         if closing:
-            for k in range(len(opened) - 1, 0, -1):
-                if opened[k][0] == tag:
-                    del opened[k:]
-                    break
-                if tag == "p" or opened[k][0] in ("article", "main", "body") and tag not in ("html", "body", "article", "main"):
-                    break
+            at = places.get(tag)
+            # An end tag reaches no further than the article around it, and that of a paragraph closes only the innermost block.
+            walls = 0 if tag in _WALLS or tag == "html" else max((places[wall][-1] for wall in _WALLS if places.get(wall)), default=0)
+            if at and at[-1] > walls and (tag != "p" or at[-1] == len(opened) - 1):
+                close(at[-1])
             continue
         ends = _ENDS.get(tag, ())
-        if opened[-1][0] == "p" and tag in _PARAGRAPH_ENDS or opened[-1][0] in ends:
-            while len(opened) > 1 and (opened[-1][0] == "p" and tag in _PARAGRAPH_ENDS or opened[-1][0] in ends):
-                opened.pop()
+        while len(opened) > 1 and (opened[-1][0] == "p" and tag in _PARAGRAPH_ENDS or opened[-1][0] in ends):
+            close(len(opened) - 1)
         if tag in ("html", "hr") or tag in _VOID:
             continue
-        at = opened[-1][1]
-        names = " ".join(x.strip("\"'") for x in _ATTRIBUTE.findall(attributes)) if attributes else ""
-        nodes.append(Node(tag, names, at, nodes[at].depth + 1))
-        nodes[at].children.append(len(nodes) - 1)
-        opened.append((tag, len(nodes) - 1))
+        places.setdefault(tag, []).append(len(opened))
+        opened.append((tag, add(tag, " ".join(x.strip("\"'") for x in _ATTRIBUTE.findall(attributes)) if attributes else "")))
     return nodes
 
 
@@ -111,15 +122,14 @@ def features(nodes: list[Node]) -> np.ndarray:
     rows = np.zeros((n, 22 + len(_GROUPS)))
     above = np.zeros((n, 5))
     for i, node in enumerate(nodes):
-        own = [bool(_GOOD.search(node.names)), bool(_BAD.search(node.names)), bool(_COMMENTS.search(node.names)),
+        own = [not _GOOD.isdisjoint(node.names), not _BAD.isdisjoint(node.names), not _COMMENTS.isdisjoint(node.names),
                node.tag in ("nav", "footer", "aside", "form", "head", "header", "button"), node.tag in ("article", "main")]
         siblings = nodes[node.parent].children if i else [0]
-        place = siblings.index(i) if len(siblings) < 50 else 25
         up = above[node.parent] if i else np.zeros(5)
         above[i] = np.maximum(up, own)
         around = (size[node.parent] - size[i]) / max(len(siblings) - 1, 1) if i else 0
         rows[i, :22] = [np.log1p(size[i]), links[i] / max(size[i], 1), size[i] / blocks[i], stops[i] / max(size[i], 1) * 100, np.log1p(blocks[i]), node.depth,
-                        len(siblings), place / len(siblings), np.log1p(around), size[i] / max(size[0], 1), len(node.children), node.tag == "#text", *own, *up]
+                        len(siblings), node.place / len(siblings), np.log1p(around), size[i] / max(size[0], 1), len(node.children), node.tag == "#text", *own, *up]
         if node.tag in _GROUP:
             rows[i, 22 + _GROUP[node.tag]] = 1
     return rows
@@ -155,20 +165,38 @@ def example_page(draw: random.Random) -> tuple[str, set[str]]:
         named = f' {draw.choice(["class", "id"])}="{draw.choice(names)}"' if draw.random() < 0.85 else ""
         return f"<{tag}>{inner}</{tag}>" if tag != "div" and not plain else f"<div{named}>{inner}</div>"
 
+    def remarks() -> str:
+        names = ["comments", "comment-list", "replies", "discussion", "reader-comments", "commentSection", "responses"]
+        each = lambda: draw.choice([f'<div class="comment"><p>{say(4, 50)}</p></div>', f"<p>{say(4, 50)}</p>", f"<div>{say(4, 50)}</div>", f"<li>{say(4, 50)}</li>"])
+        lead = draw.choice(["", f"<h2>{say(1, 3)}</h2>", f"<h3>{say(1, 3)}</h3>"])
+        return f'<{(tag := draw.choice(["div", "section", "ul", "ol"]))} {draw.choice(["class", "id"])}="{draw.choice(names)}">{lead}{"".join(each() for _ in range(draw.randint(1, 6)))}</{tag}>'
+
     linked = lambda n: "<ul>" + "".join(f'<li><a href="/">{say(1, 3)}</a></li>' for _ in range(n)) + "</ul>"
     body = "".join(draw.choice([
         lambda: f"<p>{say(8, 90, True)}</p>", lambda: f"<p>{say(8, 90, True)}</p>", lambda: f"<p>{say(1, 8, True)}</p>", lambda: f"<h2>{say(2, 6, True)}</h2>",
         lambda: f"<ul><li>{say(2, 20, True)}</li><li>{say(2, 20, True)}</li></ul>", lambda: f"<blockquote>{say(5, 30, True)}</blockquote>",
         lambda: f"<table><tr><td>{say(1, 4, True)}</td><td>{say(1, 4, True)}</td></tr></table>", lambda: f"<div>{say(10, 60, True)}</div>",
         lambda: box("aside", ["ad", "promo", "related", "newsletter"], say(3, 20)) if draw.random() < 0.4 else f"<p>{say(8, 60, True)}</p>",
-    ])() for _ in range(draw.randint(1, 14)))
-    article = box("article", ["article", "post-content", "story", "entry", "main-text", "content"], (f"<h1>{say(3, 12, True)}</h1>" if draw.random() < 0.9 else "") + body)
+    ])() for _ in range(draw.choice([draw.randint(1, 14), draw.randint(1, 14), draw.randint(15, 90)])))
+    head = f"<h1>{say(3, 12, True)}</h1>" if draw.random() < 0.9 else ""
+    kind = draw.random()
+    if kind < 0.04:  # text without any markup
+        return draw.choice(["{}", "<html><body>{}</body></html>"]).format(say(1, 200, True)), main
+    if draw.random() < 0.3:
+        body += remarks()
+    plain_name = "".join(draw.choice("abcdefgh") for _ in range(draw.randint(1, 8)))
+    if kind < 0.25:  # names that say nothing
+        article = f'<div class="{plain_name}">{head}{body}</div>'
+    elif kind < 0.32:  # no container at all
+        article = head + body
+    else:
+        article = box("article", ["article", "post-content", "story", "entry", "main-text", "content", f"{plain_name}-content", f"{plain_name}Story"], head + body)
     if draw.random() < 0.4:
         article = box("main", ["main", "content", "page"], article)
     before = [lambda: box("header", ["header", "site-header", "masthead head"], f"<p>{say(2, 8)}</p>" + linked(draw.randint(0, 5))), lambda: box("nav", ["nav", "menu", "breadcrumb"], linked(draw.randint(2, 9))),
               lambda: box("div", ["ad", "ads", "banner", "advert", "sponsor"], say(3, 25)), lambda: box("div", ["cookie-notice", "notice", "consent"], f"<p>{say(5, 30)}</p>")]
     after = [lambda: box("aside", ["sidebar", "side", "widget"], f"<h3>{say(1, 4)}</h3>" + draw.choice([linked(4), f"<p>{say(5, 40)}</p>"])), lambda: box("footer", ["footer", "site-footer", "foot"], draw.choice(["", "<p>"]) + "&copy; " + say(3, 25)),
-             lambda: box("section", ["comments", "comment-list", "replies", "discussion"], "".join(f'<div class="comment"><p>{say(4, 50)}</p></div>' for _ in range(draw.randint(1, 5)))),
+             remarks,
              lambda: box("form", ["subscribe", "search-form", "login"], f"<label>{say(1, 5)}</label><input><button>{say(1, 2)}</button>"), before[2]]
     pick = lambda parts: "".join(part() for part in draw.sample(parts, draw.randint(0, len(parts))))
     return f"<html><head><meta charset=utf-8></head><body>{pick(before)}{article}{pick(after)}</body></html>", main

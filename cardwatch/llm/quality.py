@@ -56,17 +56,24 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(labelled: DataFrame, most: int = TRAINING_ROWS) -> Trees:
-    """Fit on rows of (doc_id, text, label), at most ``most`` of them, taken in the order of a hash of doc_id."""
+    """Fit on rows of (doc_id, text, label), at most ``most`` of them, taken in the order of a hash of doc_id.
+
+    Without any labelled row nothing is known, and the model gives every text 0.5.
+    """
     some = labelled.where("label is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     rows = some.select(F.col("label").cast("double").alias("label"), "text").mapInArrow(_rows, "label double, statistics array<double>").collect()
     if not rows:
-        raise ValueError("no labelled documents to learn from")
+        return Trees(np.empty((0, 1), np.int64), np.empty((0, 1)), np.empty((0, 2)), 0.0)
     return boost(np.array([r.statistics for r in rows]), np.array([r.label for r in rows]))
 
 
-def score(docs: DataFrame, model: Trees) -> DataFrame:
-    """Add ``score``, the probability that a text is good; every text has one, null counting as empty."""
-    docs = docs.drop("score")
+def score(docs: DataFrame, model: Trees, name: str = "score") -> DataFrame:
+    """Add the column ``name``, the probability that a text is good; every text has one, null counting as empty.
+
+    Other columns and repeated rows are kept; a column that already has the name is an error.
+    """
+    if name in docs.columns:
+        raise ValueError(f"the documents already have a column {name!r}")
     columns, place = docs.columns, docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,9 +81,9 @@ def score(docs: DataFrame, model: Trees) -> DataFrame:
             for a, b in byte_slices(batch.column(place)):
                 part = batch.slice(a, b - a)
                 chance = model.probability(statistics(part.column(place)))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(chance)], [*columns, "score"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(chance)], [*columns, name])
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(name, DoubleType())]))
 
 
 def held_out(doc_id: str = "doc_id"):

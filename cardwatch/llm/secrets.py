@@ -29,6 +29,8 @@ _LABELLED = re.compile(
     r"(?:(?<!com)pass(?:word|wd|phrase|code)?|pwd|secret|token|auth(?:orization)?|bearer|credential|(?:api|access|private|secret)[-_ ]?key)s?(?:[-_]\w+)?"
     r"[\"']?[ \t]*(?:=>|[:=])[ \t]*(?:[\"']?(?:bearer|basic)[ \t]+)?"
     r"(?:\"((?:[^\"\\\n]|\\.)+)\"|'((?:[^'\\\n]|\\.)+)'|[\"']?((?:[^\s\"']|[\"'](?=\w))+))", re.I)
+#: The password of a link such as scheme://user:password@host.
+_IN_LINK = re.compile(r"(?<=://)[^\s/:@]{1,64}:([^\s/@]{1,128})@")
 _AROUND = 24
 _SECRET_WORDS = re.compile(r"pass(?:word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|private.?key|auth|bearer|credential", re.I)
 _PLAIN_WORDS = re.compile(r"commit|sha|md5|uuid|checksum|digest|version|revision|card|phone|order|isbn|example|mail", re.I)
@@ -50,6 +52,8 @@ def describe(text: str, begin: int, end: int) -> list[float]:
         all(c in "0123456789abcdefABCDEF" for c in found), bool(_SECRET_WORDS.search(before)), bool(_PLAIN_WORDS.search(before + after)),
         before.rstrip("\"' ").endswith(("=", ":")), before.endswith(("/", "?", "&")), found.startswith("AKIA"), found[:4] in ("ghp_", "xoxb", "sk_l", "glpa"),
         before.endswith(("\"", "'")), before.rstrip("\"' ").endswith("="), found[0] in "<{$*[(", " " in found,
+        text[end:end + 1] == "@", bool(re.search(r"\w[(.][\w\"')]*[(.\[]|\(\)|\w\(", found)), found.isdigit(), found.isalpha() and found[1:].islower(),
+        before[-1:] == " " and found[:1].isupper(),
     ]
 
 
@@ -60,6 +64,7 @@ def candidates(text: str) -> list[tuple[int, int]]:
     for m in _LABELLED.finditer(text):
         a, b = m.span(m.lastindex)
         found.add((a, a + len(text[a:b].rstrip(".,;")) if m.lastindex == 3 else b))
+    found.update(m.span(1) for m in _IN_LINK.finditer(text))
     return sorted(((a, b) for a, b in found if b > a), key=lambda x: (x[0], -x[1]))
 
 
@@ -77,7 +82,8 @@ def example_findings(count: int = 4000, seed: int = 11) -> list[tuple[str, int,
         lambda: ("", "sk_live_" + some(both, 24)),
         lambda: (draw.choice(named), word() + some("0123456789", draw.randint(1, 4))), lambda: (draw.choice(named), some(draw.choice([low, low + low.upper()]), draw.randint(16, 40))),
         lambda: (draw.choice(named), some(both + "!#$%&*?^", draw.randint(6, 24))), lambda: (draw.choice(named), word() + draw.choice("!#$@") + some(both, draw.randint(2, 8))),
-        lambda: (draw.choice(["password=", 'secret = "', "pwd='", 'token = "']), word() + word() + word() + word())]
+        lambda: (draw.choice(["password=", 'secret = "', "pwd='", 'token = "']), word() + word() + word() + word()),
+        lambda: (f"{draw.choice(['postgres', 'mysql', 'redis', 'https', 'amqp'])}://{word()}:", draw.choice([word() + some(both, 4), some(both, 12), some(both + "!#$", 9), word() + word()]) + "@")]
     others = [
         lambda: (draw.choice(["", "commit ", "sha1: ", "checksum ", "md5="]), some(hexa, draw.choice([32, 40, 64]))),
         lambda: (draw.choice(["", "id ", "uuid: "]), "-".join(some(hexa, n) for n in (8, 4, 4, 4, 12))),
@@ -86,12 +92,17 @@ def example_findings(count: int = 4000, seed: int = 11) -> list[tuple[str, int,
         lambda: ("http://", f"{word()}.example.com/{word()}/{draw.randint(1, 9999)}"), lambda: ("/", f"{word()}/{word()}/{word()}_{draw.randint(1, 99)}.txt"),
         lambda: ("", f"{word()}{word()}{word()}{draw.randint(1, 2050)}"), lambda: ("", f"20{draw.randint(10, 30)}-0{draw.randint(1, 9)}-1{draw.randint(0, 9)}T10-00-00"),
         lambda: (draw.choice(["password: ", "the secret: ", "token: ", "auth: "]), draw.choice("the a your is it not never required optional string none see to keep use".split())),
-        lambda: (draw.choice(named), draw.choice(["None", "null", "true", "false", "<password>", "${TOKEN}", "********", "{{ secret }}", "[hidden]", "<your-key>"]))]
+        lambda: (draw.choice(named), draw.choice(["None", "null", "true", "false", "<password>", "${TOKEN}", "********", "{{ secret }}", "[hidden]", "<your-key>"])),
+        lambda: (draw.choice(["tokens: ", "max_tokens=", "token: ", "auth: ", "secrets = "]), str(draw.randint(0, 99999))),
+        lambda: (draw.choice(["Secret: ", "The Secret: ", "Password: ", "Token: "]), (word() + word()).capitalize()),
+        lambda: (draw.choice(["token = ", "password = ", "secret=", "api_key = "]), draw.choice(["{}.{}.get(\"{}", "{}({}.{})", "{}.{}[\"{}", "get_{}({}_{})", "{}.{}.{}()"]).format(word(), word(), draw.choice([word(), word().upper()])))]
     out = []
     for k in range(count):
         lead, found = draw.choice(others if k % 2 else keys)()
         before = " ".join(word() for _ in range(4)) + " " + lead
-        text = before + found + (lead[-1] if lead.endswith(("'", '"')) else "") + " " + word()
+        tail = "db.example.com/" if found.endswith("@") and "://" in lead else ""
+        found = found[:-1] if tail else found
+        text = before + found + "@" * bool(tail) + tail + (lead[-1] if lead.endswith(("'", '"')) else "") + " " + word()
         if (len(before), len(before) + len(found)) in candidates(text):
             out.append((text, len(before), len(before) + len(found), 1 - k % 2))
     return out
@@ -118,7 +129,8 @@ def _judged(texts: list[str], model: Trees) -> tuple[list[tuple[int, int, int]],
 def find_secrets(docs: DataFrame, model: Trees) -> DataFrame:
     """Every candidate of every whole text: doc_id, begin, end (code points), score and is_secret.
 
-    Null and empty texts have no candidates; other columns are ignored.
+    Null and empty texts have no candidates; other columns are ignored. Repeated rows repeat their findings,
+    and an empty table gives an empty result.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,7 +145,7 @@ def find_secrets(docs: DataFrame, model: Trees) -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame, model: Trees) -> DataFrame:
-    """The same rows and columns with every secret in ``text`` replaced by a mark; null texts stay null."""
+    """The same rows and columns, repeated rows included, with every secret in ``text`` replaced by a mark; null texts stay null."""
     place = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,9 +154,17 @@ def mask_secrets(docs: DataFrame, model: Trees) -> DataFrame:
                 part = batch.slice(a, b - a)
                 texts = part.column(place).to_pylist()
                 spans, chance = _judged([t or "" for t in texts], model)
-                for (i, begin, end), p in reversed(list(zip(spans, chance, strict=True))):
+                parts: dict[int, list] = {}
+                for (i, begin, end), p in zip(spans, chance, strict=True):
                     if p >= LIKELY:
-                        texts[i] = texts[i][:begin] + MARK + texts[i][end:]
+                        parts.setdefault(i, []).append((begin, end))
+                for i, found in parts.items():
+                    # A secret that begins inside another one is cut with it.
+                    stops, pieces = [0, *np.maximum.accumulate([end for _, end in found]).tolist()], []
+                    for (begin, _), stop in zip(found, stops):
+                        if begin >= stop:
+                            pieces.append(texts[i][stop:begin])
+                    texts[i] = MARK.join([*pieces, texts[i][stops[-1]:]])
                 yield part.set_column(place, part.schema.field(place), pa.array(texts, part.schema.field(place).type))
 
     return docs.mapInArrow(run, docs.schema)

@@ -52,13 +52,13 @@ def _counted(file_text: str, rule: str):
         for batch in batches:
             for a, b in byte_slices(batch.column(1)):
                 raw = [t or "" for t in batch.column(1).slice(a, b - a).to_pylist()]
-                texts = [codec.pieces(t) for t in raw]
+                texts = [codec.split(t) for t in raw]
                 fresh = list(set().union(*texts).difference(known))
                 if len(known) + len(fresh) > KEPT_PIECES:
                     known = {}
                     fresh = list(set().union(*texts))
                 for piece, ids in zip(fresh, codec.encode_pieces(fresh), strict=True):
-                    known[piece] = widths[ids]
+                    known[piece] = widths[[codec.special[piece]] if piece in codec.special else ids]
                 owner, begins, ends, counts = [], [], [], []
                 for i, pieces in enumerate(texts):
                     begin, end = _lines(raw[i]) if batch.num_columns < 3 else _ranges(batch.column(2)[a + i])
@@ -84,7 +84,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, rule: str = "start") -> DataFr
     point ranges; without it every line is a section. A token across a boundary goes to the section it starts in (``start``), the
     one it ends in (``end``), or to each by its share of the token's characters
     (``share``), so adjoining sections always add up to the whole text. Sections may
-    overlap or reach past the text. Null or empty texts have no tokens; null or empty
+    overlap or reach past the text. The string of a special token in a text is that one token. Null or empty texts have no tokens; null or empty
     section lists give no rows. Returns doc_id, section, begin, end and n_tokens.
     """
     if rule not in RULES:
