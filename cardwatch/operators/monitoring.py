@@ -21,6 +21,8 @@ DRIFT_ALERT_THRESHOLD = 0.1
 DRIFT_HIGH_SHARE = 0.3
 
 FALLBACK = "fallback"
+# Most stored rows that one step of the search for the newest predictions takes, unless more are asked for.
+SEARCH_ROWS = 20_000
 
 
 def first_predictions(log: DataFrame) -> DataFrame:
@@ -105,12 +107,12 @@ def newest_first_predictions(log: DataFrame, n: int) -> DataFrame:
     The newest stored rows name the candidates, and only copies of their requests are
     looked up and compared, so the log is never shuffled. A stored row that is not its request's
     first takes a place without being a result; the search then goes on from the last row seen, in the
-    order of time and request, so it never asks for more than it still lacks, twice over.
+    order of time and request, in larger steps up to ``SEARCH_ROWS``, so that many repeats cost few
+    passes and rows of one time cost no more than others.
     """
-    spark, found, last = log.sparkSession, [], None
+    spark, found, last, stored = log.sparkSession, [], None, 2 * n
     place = F.struct("predicted_at", "request_id")
     while len(found) < n:
-        stored = 2 * (n - len(found))
         older = log if last is None else log.filter(place < F.struct(F.lit(last[0]), F.lit(last[1])))
         top = newest(older, stored, "predicted_at", "request_id").select("predicted_at", "request_id").collect()
         if top:
@@ -124,6 +126,7 @@ def newest_first_predictions(log: DataFrame, n: int) -> DataFrame:
             last = top[-1].predicted_at, top[-1].request_id
         if len(top) < stored:
             break
+        stored = max(2 * n, min(8 * stored, SEARCH_ROWS))
     return spark.createDataFrame(found, log.schema)
 
 
