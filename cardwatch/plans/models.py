@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import round_half_up
@@ -291,17 +291,21 @@ def model_runs(spark: SparkSession, folder: str, registry: str | None = None) ->
     return Registry(spark, folder, registry).runs()
 
 
+def tuned_threshold(default: float = DECISION_THRESHOLD) -> Column:
+    """The decision threshold that a run was tuned to, or ``default`` without one."""
+    return F.coalesce(F.try_element_at(F.map_from_entries("params"), F.lit("optimal_threshold")).try_cast("double"), F.lit(default))
+
+
 def resolve_alias(runs: DataFrame, alias: str = CHAMPION, default_threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """The one run whose aliases hold ``alias``: version, run, name and its tuned threshold (0.30 without one).
 
     Fails when no run or several runs carry the alias.
     """
-    params = F.map_from_entries("params")
     picked = runs.filter(F.array_contains("aliases", F.lit(alias))).select(
         "model_version",
         "run_id",
         "run_name",
-        F.coalesce(F.try_element_at(params, F.lit("optimal_threshold")).try_cast("double"), F.lit(default_threshold)).alias("threshold"),
+        tuned_threshold(default_threshold).alias("threshold"),
         F.map_from_entries("params").alias("_params"),
     )
     found = picked.limit(2).collect()
@@ -386,6 +390,16 @@ def load_version(spark: SparkSession, folder: str, alias: str = CHAMPION, regist
     return stored, info
 
 
+def load_saved(spark: SparkSession, folder: str, version: str) -> tuple[StoredModel, dict]:
+    """A version from the table of saved artifacts, whatever aliases it has now, with its run's threshold."""
+    run = read_table(spark, folder, "model_artifacts").where(F.col("model_version") == F.lit(version)).select("run_id").first()
+    if run is None:
+        raise LookupError(f"version {version!r} has no saved model")
+    tuned = model_runs(spark, folder).where(F.col("run_id") == F.lit(run.run_id)).select(tuned_threshold().alias("threshold")).first()
+    info = {"model_version": version, "run_id": run.run_id, "threshold": tuned.threshold if tuned else DECISION_THRESHOLD}
+    return _saved_artifact(spark, folder, info), info
+
+
 def _saved_artifact(spark: SparkSession, folder: str, info: dict) -> StoredModel | None:
     """The forest and vocabulary of one version from the table of saved artifacts (one row per version)."""
     row = read_table(spark, folder, "model_artifacts").where(F.col("run_id") == F.lit(info["run_id"])).first()

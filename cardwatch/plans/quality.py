@@ -74,13 +74,18 @@ FROM scoring_requests GROUP BY request_id HAVING count(*) >= 2
 """
 
 
-def unlogged_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid first receipts of requests whose id never reached the prediction log."""
-    first = earliest_per_key(requests(spark, folder), ["request_id"], ["received_at"])
+def missing_from_log(received: DataFrame, log: DataFrame) -> DataFrame:
+    """Valid first receipts, parsed, of requests whose id is not in ``log``."""
+    first = earliest_per_key(received, ["request_id"], ["received_at"])
     valid = val.parse_and_validate(first).filter(F.col("valid"))
     # Distinct ids first: repeats of one id collapse map-side instead of meeting in one join task.
-    logged = read_table(spark, folder, "prediction_log").select("request_id").distinct()
-    return valid.join(logged, "request_id", "left_anti").select("request_id", "received_at", "account_id")
+    return valid.join(log.select("request_id").distinct(), "request_id", "left_anti")
+
+
+def unlogged_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid first receipts of requests whose id never reached the prediction log."""
+    missing = missing_from_log(requests(spark, folder), read_table(spark, folder, "prediction_log"))
+    return missing.select("request_id", "received_at", "account_id")
 
 
 def transaction_validate(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import features as feat
@@ -40,6 +40,11 @@ def score_valid_requests(validated: DataFrame, snapshot: DataFrame, stored: Stor
     joined = valid.join(right, F.col("merchant_category") == F.col("_key"), "left").drop("_key")
     # A valid request's category missing from the model's vocabulary is a setup error: fail loudly.
     rows = mdl.model_rows(joined, stored.vocabulary, on_unseen="error")
+    return score_encoded(stored, info, rows)
+
+
+def score_encoded(stored: StoredModel, info: dict, rows: DataFrame) -> DataFrame:
+    """Model input rows of requests with one version's probability and verdict, and what the log keeps of them."""
     predicted = mdl.predict_probability(stored.model, rows, [
         "request_id", "received_at", "merchant_category", "feature_status", "amount", "hour", "day_of_week",
         "avg_amount", "transaction_count", "fraud_rate",
@@ -63,11 +68,11 @@ def score_valid_requests(validated: DataFrame, snapshot: DataFrame, stored: Stor
     )
 
 
-def log_rows(scored: DataFrame) -> DataFrame:
-    """Scored rows in the prediction log's layout, stamped with the scoring time."""
+def log_rows(scored: DataFrame, predicted_at: Column | None = None) -> DataFrame:
+    """Scored rows in the prediction log's layout, stamped with ``predicted_at`` (by default the present time)."""
     return scored.select(
         "request_id",
-        F.current_timestamp().alias("predicted_at"),
+        (F.current_timestamp() if predicted_at is None else predicted_at).alias("predicted_at"),
         F.col("amount").cast("decimal(12,4)").alias("amount"),
         F.col("hour").cast("smallint").alias("hour"),
         F.col("day_of_week").cast("smallint").alias("day_of_week"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import nan_to_null, utc_date
@@ -16,7 +16,8 @@ SKEW_TOLERANCE = 0.001
 SERVED = {"avg_amount": "feature_avg_amount", "transaction_count": "feature_tx_count", "fraud_rate": "feature_fraud_rate"}
 
 
-def _expired(at: str):
+def expired(at: str) -> Column:
+    """Whether the feature row that was current at the time ``at`` was past its TTL."""
     return F.col("feature_timestamp") < F.col(at) - F.make_dt_interval(F.lit(feat.FEATURE_TTL.days))
 
 
@@ -33,7 +34,7 @@ def fallback_cause_audit(spark: SparkSession, folder: str) -> DataFrame:
     incomplete = F.lit(False)
     for c in feat.FEATURE_COLUMNS:
         incomplete = incomplete | F.col(c).isNull()
-    cause = (F.when(F.col("feature_timestamp").isNull(), "missing").when(_expired("predicted_at"), "expired")
+    cause = (F.when(F.col("feature_timestamp").isNull(), "missing").when(expired("predicted_at"), "expired")
              .when(incomplete, "incomplete").otherwise("lookup_failed"))
     return seen.groupBy(utc_date("predicted_at").alias("day"), "merchant_category", cause.alias("cause")).agg(F.count(F.lit(1)).alias("requests"))
 
@@ -66,7 +67,7 @@ def feature_serving_skew(spark: SparkSession, folder: str) -> DataFrame:
     live = first.filter(F.col("feature_status") == F.lit(feat.LIVE)).drop("feature_status", "request_id")
     seen = feat.asof_known_join(live, merchant_features(spark, folder), ["merchant_category"], "predicted_at")
     number = lambda c: nan_to_null(F.col(c).cast("double"))
-    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), number(served).alias("served"), F.when(~_expired("predicted_at"), number(c)).alias("stored"))
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), number(served).alias("served"), F.when(~expired("predicted_at"), number(c)).alias("stored"))
                       for c, served in SERVED.items()])
     long = seen.select("merchant_category", F.explode(pairs).alias("x")).select("merchant_category", "x.*")
     both = F.col("served").isNotNull() & F.col("stored").isNotNull()

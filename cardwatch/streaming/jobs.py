@@ -35,7 +35,7 @@ from cardwatch.plans.monitoring import LOG_COLUMNS, append_predictions
 from cardwatch.plans.quality import request_checks_cte
 from cardwatch.plans.scoring import SCORED_COLUMNS, log_rows, score_valid_requests, serving_snapshot
 from cardwatch.session import new_run_dir
-from cardwatch.sources.tables import SCHEMAS, stream_table
+from cardwatch.sources.tables import SCHEMAS, read_table, stream_table
 from cardwatch.streaming.ledger import BatchLedger, latest_by_batch
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -102,6 +102,34 @@ def read_stream_log(spark: SparkSession, log_root: str) -> DataFrame:
     return mon.first_predictions(prediction_log_ledger(spark, log_root).read().select(*LOG_COLUMNS))
 
 
+def compact_prediction_log(spark: SparkSession, log_root: str, through: int) -> None:
+    """Merge the log's batches up to ``through`` into one table without the repeats; its readers see the same rows."""
+    prediction_log_ledger(spark, log_root).compact(mon.first_predictions, through)
+
+
+def prediction_log_compact(spark: SparkSession, folder: str, log_root: str | None = None) -> DataFrame:
+    """Store the predictions as a log with one batch a day, then compact it; returns each day's rows before and after."""
+    log_root = log_root or new_run_dir(spark, "prediction_log_compact") + "/log"
+    ledger = prediction_log_ledger(spark, log_root)
+    dated = read_table(spark, folder, "prediction_log").select(*LOG_COLUMNS, utc_date("predicted_at").alias("predicted_date"))
+    ledger.write_batches(dated.withColumn("batch_id", F.unix_date("predicted_date").cast("long")))
+    days = ledger.read().groupBy(F.col("predicted_date").alias("day"))
+    before = days.agg(F.count(F.lit(1)).alias("rows_before"), F.max("batch_id").alias("batch_id")).persist(StorageLevel.MEMORY_AND_DISK)
+    last = before.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        compact_prediction_log(spark, log_root, last)
+    after = ledger.read().groupBy(F.col("predicted_date").alias("day")).agg(F.count(F.lit(1)).alias("rows_after"))
+    return before.join(after, "day", "left").select("day", "rows_before", F.coalesce("rows_after", F.lit(0).cast("long")).alias("rows_after"))
+
+
+PREDICTION_LOG_COMPACT_SQL = """
+WITH kept AS (SELECT request_id, min(predicted_at) AS predicted_at FROM prediction_log GROUP BY request_id),
+a AS (SELECT CAST(predicted_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n FROM kept GROUP BY 1),
+b AS (SELECT CAST(predicted_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n FROM prediction_log GROUP BY 1)
+SELECT b.day, b.n::BIGINT AS rows_before, coalesce(a.n, 0)::BIGINT AS rows_after FROM b LEFT JOIN a USING (day)
+"""
+
+
 def stream_prediction_log(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Maintain the prediction log from a stream of the stored predictions; returns the log."""
     out_dir = out_dir or new_run_dir(spark, "stream_prediction_log")
@@ -174,6 +202,14 @@ def read_stream_stats(spark: SparkSession, root: str) -> DataFrame:
     return totals.filter(F.col("count") > 0)
 
 
+def compact_stream_stats(spark: SparkSession, root: str, through: int) -> None:
+    """Add up the changes of the batches up to ``through``, and compact the log that they were drawn from."""
+    sums = [c.split()[0] for c in STATS_SCHEMA.split(", ")][1:]
+    total = lambda rows: rows.groupBy("merchant_category").agg(*[F.sum(c).alias(c) for c in sums], F.max("batch_id").alias("batch_id"))
+    BatchLedger(spark, f"{root}/deltas", STATS_SCHEMA).compact(total, through)
+    compact_prediction_log(spark, f"{root}/log", through)
+
+
 def stream_prediction_stats(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Dashboard KPIs per category kept current from a stream of predictions; returns the totals."""
     out_dir = out_dir or new_run_dir(spark, "stream_prediction_stats")
