@@ -17,10 +17,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.plans import drift, evaluation, features, labelled, models, monitoring, quality, scoring
+from cardwatch.plans import backtest, drift, evaluation, features, labelled, models, monitoring, promotion, quality, repair, scoring, serving
 from cardwatch.streaming import jobs as streaming
 
-JOB_MODULES = [drift, evaluation, features, labelled, models, monitoring, quality, scoring, streaming]
+JOB_MODULES = [backtest, drift, evaluation, features, labelled, models, monitoring, promotion, quality, repair, scoring, serving, streaming]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

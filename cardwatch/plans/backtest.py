@@ -36,9 +36,9 @@ def cutoffs(first: datetime, last: datetime, training: timedelta = FIRST_TRAININ
     return found
 
 
-def rows_with_known_features(spark: SparkSession, folder: str) -> DataFrame:
+def with_known_features(transactions: DataFrame) -> DataFrame:
     """Distinct transactions, when each became known, and merchant features from what was known before it happened."""
-    rows = distinct_by(transactions(spark, folder), ["txn_id"]).withColumn("known_at", F.greatest("event_timestamp", "ingested_at"))
+    rows = distinct_by(transactions, ["txn_id"]).withColumn("known_at", F.greatest("event_timestamp", "ingested_at"))
     history = feat.merchant_history(rows).withColumn("created_at", F.col("event_timestamp"))
     return feat.asof_join(rows, history, ["merchant_category"], "event_timestamp").select(
         "event_timestamp", "known_at", "amount", "hour", "day_of_week", "merchant_category", "is_fraud", *feat.FEATURE_COLUMNS)
@@ -57,7 +57,7 @@ def walk_forward_backtest(spark: SparkSession, folder: str, config: mdl.ForestCo
     """
     config = config or mdl.ForestConfig()
     run_dir = new_run_dir(spark, "walk_forward_backtest")
-    write_parquet(rows_with_known_features(spark, folder), f"{run_dir}/rows")
+    write_parquet(with_known_features(transactions(spark, folder)), f"{run_dir}/rows")
     rows = spark.read.parquet(f"{run_dir}/rows")
     # As text, the times stay in UTC whatever zone the driver runs in.
     span = rows.agg(*[f("event_timestamp").cast("string") for f in (F.min, F.max)]).first()
