@@ -10,7 +10,8 @@ ledgers (see ``ledger``), so a replayed batch is not counted twice.
 Repeats of a key may arrive out of order (a retry can carry an earlier time
 than a copy already seen), so the log-like sinks keep every first-seen or
 earlier-than-seen row and readers take the earliest row per key; the result
-is the same for any split into micro-batches.
+is the same for any split into micro-batches. Keyed state tells which rows those
+are (see ``state``), so batches do not read the log.
 """
 
 from __future__ import annotations
@@ -28,15 +29,18 @@ from cardwatch.operators.features import BROADCAST_ROW_LIMIT
 from cardwatch.operators import validation as val
 from cardwatch.operators.dedup import earliest_per_key
 from cardwatch.plans.common import time_split
-from cardwatch.plans.drift import DRIFT_CHECK_RECENT_SQL, DRIFT_COLUMNS, REPORT_COLUMNS, drift_check, store_drift_check
+from cardwatch.plans.drift import (
+    DRIFT_CHECK_RECENT_SQL, DRIFT_COLUMNS, DRIFT_WINDOW, REPORT_COLUMNS, drift_check, store_drift_check,
+)
 from cardwatch.plans.features import merchant_features
 from cardwatch.plans.models import CHAMPION, load_version
-from cardwatch.plans.monitoring import LOG_COLUMNS, append_predictions
+from cardwatch.plans.monitoring import LOG_COLUMNS
 from cardwatch.plans.quality import request_checks_cte
 from cardwatch.plans.scoring import SCORED_COLUMNS, log_rows, score_valid_requests, serving_snapshot
 from cardwatch.session import new_run_dir
 from cardwatch.sources.tables import SCHEMAS, read_table, stream_table
 from cardwatch.streaming.ledger import BatchLedger, latest_by_batch
+from cardwatch.streaming.state import new_earliest_rows, state_on_disk, stored_copies
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -49,8 +53,8 @@ def _run(stream: DataFrame, handler: BatchHandler, checkpoint: str, name: str, o
         .option("checkpointLocation", checkpoint)
         .foreachBatch(handler)
     )
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    with state_on_disk(stream.sparkSession):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def _source(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -68,33 +72,26 @@ def prediction_log_ledger(spark: SparkSession, root: str) -> BatchLedger:
     return BatchLedger(spark, root, SCHEMAS["prediction_log"], partition_by=["predicted_date"])
 
 
-def _new_first_rows(batch: DataFrame, ledger: BatchLedger, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Rows of this batch that are the earliest known for their request, and the earlier-logged rows they replace."""
-    first = mon.first_predictions(batch.select(*LOG_COLUMNS))
-    # Only stored rows of this batch's requests matter: a semi join on the batch's ids keeps the
-    # aggregation proportional to the batch, not to the whole log.
-    earlier = ledger.read(before=batch_id).select(*LOG_COLUMNS).join(first.select("request_id"), "request_id", "left_semi")
-    prior = mon.first_predictions(earlier)
-    prior_time = prior.select("request_id", F.col("predicted_at").alias("_prior_at"))
-    joined = first.join(prior_time, "request_id", "left")
-    new = joined.filter(F.col("_prior_at").isNull() | (F.col("predicted_at") < F.col("_prior_at"))).drop("_prior_at")
-    replaced = prior.join(new.select("request_id"), "request_id", "left_semi")
-    return new, replaced
-
-
-def log_predictions_handler(ledger: BatchLedger) -> BatchHandler:
-    """Micro-batch handler that stores each batch's new earliest rows per request."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new, _ = _new_first_rows(batch, ledger, batch_id)
-        ledger.write(batch_id, new.withColumn("predicted_date", utc_date("predicted_at")))
+def _log_batch(ledger: BatchLedger, batch: DataFrame, batch_id: int) -> None:
+    ledger.write(batch_id, batch.select(*LOG_COLUMNS, utc_date("predicted_at").alias("predicted_date")))
 
-    return handle
 
+def start_prediction_log(stream: DataFrame, log_root: str, checkpoint: str, trigger: dict | None = None,
+                         repeats_within: str | None = None) -> StreamingQuery:
+    """Keep a date-partitioned prediction log from a stream of scored rows, one row per request however late.
 
-def start_prediction_log(stream: DataFrame, log_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep a date-partitioned prediction log from a stream of scored rows, one row per request however late."""
+    By default state remembers every request. With ``repeats_within`` (such as ``"2 days"``) it forgets a
+    request once the newest ``predicted_at`` is that much later, so its size is bounded. The price:
+    a row that arrives later than that is lost, and of a request's copies the first to arrive is
+    kept, though another may be earlier.
+    """
     ledger = prediction_log_ledger(stream.sparkSession, log_root)
-    return _run(stream, log_predictions_handler(ledger), checkpoint, "prediction_log", trigger=trigger)
+    if repeats_within:
+        new = stream.withWatermark("predicted_at", repeats_within).dropDuplicatesWithinWatermark(["request_id"])
+    else:
+        new = new_earliest_rows(stream, "request_id", "predicted_at")
+    return _run(new, lambda rows, batch_id: _log_batch(ledger, rows, batch_id), checkpoint, "prediction_log",
+                "append" if repeats_within else "update", trigger)
 
 
 def read_stream_log(spark: SparkSession, log_root: str) -> DataFrame:
@@ -158,21 +155,21 @@ def _signed_stats(rows: DataFrame, sign: int) -> DataFrame:
 
 
 def stats_handler(log: BatchLedger, deltas: BatchLedger) -> BatchHandler:
-    """Micro-batch handler that logs new rows and stores the change they make to the totals."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new, replaced = _new_first_rows(batch, log, batch_id)
+    """Micro-batch handler that logs new earliest rows and stores the change they make to the totals."""
+    def handle(new: DataFrame, batch_id: int) -> None:
         new = new.persist(StorageLevel.MEMORY_AND_DISK)
-        replaced = replaced.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            change = _signed_stats(new, 1).unionByName(_signed_stats(replaced, -1))
+            change = _signed_stats(new, 1)
+            copies = stored_copies(log.read(before=batch_id), new, "request_id", "predicted_at", "predicted_date")
+            if copies is not None:
+                change = change.unionByName(_signed_stats(mon.first_predictions(copies.select(*LOG_COLUMNS)), -1))
             delta = change.groupBy("merchant_category").agg(
                 *[F.sum(c).alias(c) for c in ("count", "flagged", "fallbacks", "sum_probability", "sum_amount")]
             )
             deltas.write(batch_id, delta)
-            log.write(batch_id, new.withColumn("predicted_date", utc_date("predicted_at")))
+            _log_batch(log, new, batch_id)
         finally:
             new.unpersist()
-            replaced.unpersist()
 
     return handle
 
@@ -186,7 +183,8 @@ def start_prediction_stats(stream: DataFrame, root: str, checkpoint: str, trigge
     spark = stream.sparkSession
     log = prediction_log_ledger(spark, f"{root}/log")
     deltas = BatchLedger(spark, f"{root}/deltas", STATS_SCHEMA)
-    return _run(stream, stats_handler(log, deltas), checkpoint, "prediction_stats", trigger=trigger)
+    new = new_earliest_rows(stream, "request_id", "predicted_at")
+    return _run(new, stats_handler(log, deltas), checkpoint, "prediction_stats", "update", trigger)
 
 
 def read_stream_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -238,16 +236,36 @@ QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY predicted_at) = 1
 
 # -- drift check after each batch ------------------------------------------------------------------
 
-def drift_handler(spark: SparkSession, train: DataFrame, log: BatchLedger, drift_log: str, name: str) -> BatchHandler:
-    """Micro-batch handler that logs new rows, then checks and stores drift keyed by batch."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new, _ = _new_first_rows(batch, log, batch_id)
-        log.write(batch_id, new.withColumn("predicted_date", utc_date("predicted_at")))
-        report = drift_check(spark, train, log.read().select(*LOG_COLUMNS))
+def _newest_window(spark: SparkSession, root: str) -> BatchLedger:
+    """The newest predictions after each batch, as many as one drift check takes."""
+    return BatchLedger(spark, f"{root}/newest", SCHEMAS["prediction_log"])
+
+
+def drift_handler(spark: SparkSession, train: DataFrame, root: str, name: str) -> BatchHandler:
+    """Micro-batch handler that logs new earliest rows, then checks and stores drift keyed by batch.
+
+    The newest rows after a batch are among those before it and the batch's own. Only when
+    an earlier copy of one of them arrives may another stored row move up, and the log is searched.
+    """
+    log, newest = prediction_log_ledger(spark, f"{root}/log"), _newest_window(spark, root)
+
+    def handle(new: DataFrame, batch_id: int) -> None:
+        new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _log_batch(log, new, batch_id)
+            before = newest.read(before=batch_id).filter(F.col("batch_id") == batch_id - 1).select(*LOG_COLUMNS)
+            if new.join(F.broadcast(before.select("request_id")), "request_id", "left_semi").isEmpty():
+                rows = mon.newest(before.unionByName(new.select(*LOG_COLUMNS)), DRIFT_WINDOW, "predicted_at", "request_id")
+            else:
+                rows = mon.newest_first_predictions(log.read(before=batch_id + 1).select(*LOG_COLUMNS), DRIFT_WINDOW)
+            newest.write(batch_id, rows)
+        finally:
+            new.unpersist()
+        report = drift_check(spark, train, newest.read().filter(F.col("batch_id") == batch_id).select(*LOG_COLUMNS))
         rows = report.collect()
         if rows:
             computed = spark.createDataFrame(rows, report.schema)
-            store_drift_check(spark, computed.withColumn("check_id", F.lit(f"{name}-batch-{batch_id}")), drift_log)
+            store_drift_check(spark, computed.withColumn("check_id", F.lit(f"{name}-batch-{batch_id}")), f"{root}/drift_log")
 
     return handle
 
@@ -255,9 +273,15 @@ def drift_handler(spark: SparkSession, train: DataFrame, log: BatchLedger, drift
 def start_drift_check(stream: DataFrame, train: DataFrame, root: str, checkpoint: str, name: str = "drift_check",
                       trigger: dict | None = None) -> StreamingQuery:
     """Log arriving predictions, then check the newest 100 against ``train`` and store one report per batch."""
-    spark = stream.sparkSession
-    log = prediction_log_ledger(spark, f"{root}/log")
-    return _run(stream, drift_handler(spark, train, log, f"{root}/drift_log", name), checkpoint, name, trigger=trigger)
+    new = new_earliest_rows(stream, "request_id", "predicted_at")
+    return _run(new, drift_handler(stream.sparkSession, train, root, name), checkpoint, name, "update", trigger)
+
+
+def read_newest_window(spark: SparkSession, root: str) -> DataFrame:
+    """The predictions that the newest drift check looked at."""
+    windows = _newest_window(spark, root).read()
+    last = windows.agg(F.max("batch_id")).first()[0]
+    return windows.filter(F.col("batch_id") == F.lit(last)).select(*LOG_COLUMNS)
 
 
 def stream_drift_check(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -267,7 +291,7 @@ def stream_drift_check(spark: SparkSession, folder: str, out_dir: str | None = N
     try:
         q = start_drift_check(_source(spark, folder, "prediction_log"), train, f"{out_dir}/state", f"{out_dir}/checkpoint")
         q.awaitTermination()
-        report = drift_check(spark, train, read_stream_log(spark, f"{out_dir}/state/log")).select(*REPORT_COLUMNS)
+        report = drift_check(spark, train, read_newest_window(spark, f"{out_dir}/state")).select(*REPORT_COLUMNS)
         return spark.createDataFrame(report.collect(), report.schema)
     finally:
         train.unpersist()
@@ -442,15 +466,10 @@ def scoring_handler(spark: SparkSession, root: str, stored, info: dict, snapshot
     """
     receipts = BatchLedger(spark, f"{root}/receipts", RECEIPT_SCHEMA)
     quarantined = BatchLedger(spark, f"{root}/quarantine", VALIDATED_SCHEMA)
+    log = prediction_log_ledger(spark, f"{root}/prediction_log")
     names = [c.split()[0] for c in RECEIPT_SCHEMA.split(", ")]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        first = earliest_per_key(batch, ["request_id"], ["received_at"])
-        earlier = receipts.read(before=batch_id).join(first.select("request_id"), "request_id", "left_semi")
-        prior = earlier.groupBy("request_id").agg(F.min("received_at").alias("_prior_at"))
-        new = first.join(prior, "request_id", "left").filter(
-            F.col("_prior_at").isNull() | (F.col("received_at") < F.col("_prior_at"))
-        ).drop("_prior_at")
+    def handle(new: DataFrame, batch_id: int) -> None:
         checked = val.parse_and_validate(new).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             scored = score_valid_requests(checked, snapshot, stored, info, broadcast_snapshot)
@@ -459,10 +478,13 @@ def scoring_handler(spark: SparkSession, root: str, stored, info: dict, snapshot
                 scored.drop("received_at", "amount", "hour", "day_of_week", "merchant_category"), "request_id", "left"
             ).join(checked.select("request_id", "amount", "hour", "day_of_week", "merchant_category"), "request_id")
             receipts.write(batch_id, rows.select(*names))
+            scored = receipts.read().filter((F.col("batch_id") == batch_id) & F.col("valid"))
+            copies = stored_copies(receipts.read(before=batch_id), checked, "request_id", "received_at")
+            if copies is not None:  # an earlier receipt of a request that is logged already
+                scored = scored.join(copies.filter("valid").select("request_id"), "request_id", "left_anti")
+            _log_batch(log, log_rows(scored), batch_id)
         finally:
             checked.unpersist()
-        logged = receipts.read().filter(F.col("batch_id") == batch_id).filter(F.col("valid"))
-        append_predictions(spark, log_rows(logged), f"{root}/prediction_log")
 
     return handle
 
@@ -476,7 +498,7 @@ def start_scoring(stream: DataFrame, root: str, checkpoint: str, stored, info: d
     """
     small = snapshot.count() <= BROADCAST_ROW_LIMIT
     handler = scoring_handler(stream.sparkSession, root, stored, info, snapshot, small)
-    return _run(stream, handler, checkpoint, "scoring", trigger=trigger)
+    return _run(new_earliest_rows(stream, "request_id", "received_at"), handler, checkpoint, "scoring", "update", trigger)
 
 
 def read_scored(spark: SparkSession, root: str) -> DataFrame:

@@ -122,3 +122,42 @@ def test_drift_stream_stores_one_report_per_batch(spark, sf001):
     final = drift_check(spark, train, jobs.read_stream_log(spark, f"{out}/log")).drop("check_id")
     whole = drift_check(spark, train, log).drop("check_id")
     assert sorted(map(repr, final.collect())) == sorted(map(repr, whole.collect()))
+
+
+def test_totals_take_back_rows_that_earlier_copies_replace(spark, sf001):
+    """Every request comes three times, in the middle the earliest copy, in another category."""
+    rows = read_table(spark, sf001, "prediction_log").limit(60).dropDuplicates(["request_id"])
+    earliest = rows.withColumn("predicted_at", F.expr("predicted_at - interval 3 days")).withColumn("merchant_category", F.lit("moved"))
+    middle = rows.withColumn("predicted_at", F.expr("predicted_at - interval 1 day"))
+    inbox, state = scratch(), scratch()
+    for copies in (rows, earliest, middle):
+        copies.coalesce(1).write.mode("append").parquet(inbox)
+        source = stream_table(spark, inbox, "prediction_log", max_files_per_trigger=1)
+        jobs.start_prediction_stats(source, f"{state}/out", f"{state}/checkpoint").awaitTermination()
+    totals = jobs.read_stream_stats(spark, f"{state}/out").collect()
+    assert [(r.merchant_category, r["count"]) for r in totals] == [("moved", rows.count())]
+    assert jobs.prediction_log_ledger(spark, f"{state}/out/log").read().count() == 2 * rows.count()
+
+
+def test_a_bounded_state_forgets_requests_and_loses_late_rows(spark, sf001):
+    one = read_table(spark, sf001, "prediction_log").limit(1)
+
+    def row(request: str, day: int):
+        return one.withColumn("request_id", F.lit(request)).withColumn("predicted_at", F.lit(f"2025-03-{day:02} 12:00:00").cast("timestamp"))
+
+    inbox, state = scratch(), scratch()
+    batches = [
+        [row("a", 10)],
+        [row("a", 9), row("b", 10)],  # a repeat within two days is dropped, though it is earlier
+        [row("c", 20)],  # from here on, state reaches back to the 18th
+        [row("d", 11), row("c", 19)],  # a first row that comes too late is lost
+        [row("a", 21)],  # state has forgotten this request: it is logged again
+    ]
+    for batch in batches:
+        for rows in batch:
+            rows.coalesce(1).write.mode("append").parquet(inbox)
+        source = stream_table(spark, inbox, "prediction_log")
+        jobs.start_prediction_log(source, f"{state}/out", f"{state}/checkpoint", repeats_within="2 days").awaitTermination()
+    stored = jobs.prediction_log_ledger(spark, f"{state}/out").read()
+    assert sorted((r.request_id, r.predicted_at.day) for r in stored.collect()) == [("a", 10), ("a", 21), ("b", 10), ("c", 20)]
+    assert {r.request_id: r.predicted_at.day for r in jobs.read_stream_log(spark, f"{state}/out").collect()} == {"a": 10, "b": 10, "c": 20}
