@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import exact_ratio, nan_to_null, with_row_values
-from cardwatch.operators.ordering import positions_by_weight
+from cardwatch.operators.ordering import global_positions, positions_by_weight
 
 
 def dataset_profile(labelled: DataFrame, split: str = "split", label: str = "is_fraud", amount: str = "amount") -> DataFrame:
@@ -66,9 +66,7 @@ def class_weights(train: DataFrame, label: str = "is_fraud", mode: str | None =
 def category_vocabulary(train: DataFrame, col: str = "merchant_category") -> DataFrame:
     """Sorted distinct non-null categories with their 0-based position (code-point order, exact text)."""
     distinct = train.select(col).filter(F.col(col).isNotNull()).distinct()
-    # The window sees one short row per category, not the training rows.
-    position = F.row_number().over(Window.orderBy(col)) - 1
-    return distinct.select(position.cast("int").alias("position"), col)
+    return global_positions(distinct, [col]).select(F.col("position").cast("int").alias("position"), col)
 
 
 def label_encode(

@@ -8,8 +8,8 @@ rows into one task. The helpers here keep the work distributed:
   bucket that holds it, so a time split becomes a cutoff key and a filter.
 * ``running_totals`` totals each order bucket, prefix-sums that small table,
   and runs the window only inside each bucket.
-* ``global_positions`` numbers rows 0..n-1 by a sort key with the same
-  bucket-offset scheme.
+* ``global_positions`` numbers rows 0..n-1 by any sort key: a distributed sort,
+  then one offset per sorted partition.
 """
 
 from __future__ import annotations
@@ -25,15 +25,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import with_row_values
+from cardwatch.session import shared_dir
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 # Width of the first time buckets of a split search (about 9.5 hours): a century is ~90,000 buckets.
 TIME_BUCKET_MICROS = 1 << 35
 # Candidate rows collected to the driver once a search has narrowed to them.
 LOCAL_ROWS = 4096
-# Rows that one window task sorts for running totals, and the most buckets a part is cut into.
+# Rows that one window task sorts for running totals, and the most buckets a part is cut into at a time.
 BUCKET_ROWS = 1_000_000
 MOST_BUCKETS = 1024
+# Bucket edges or offsets that are broadcast (8 bytes each); beyond that Spark chooses the join.
+BROADCAST_ENTRIES = 4_000_000
 
 
 def micros_to_datetime(micros: int) -> datetime:
@@ -194,6 +197,7 @@ def running_totals(
     tiebreak: Sequence[str] = (),
     bucket_rows: int = BUCKET_ROWS,
     rows_hint: int | None = None,
+    most_buckets: int = MOST_BUCKETS,
 ) -> DataFrame:
     """Add ``<value><suffix>``: the sum of ``value`` over rows of the same ``part`` with ``order`` <= this row's.
 
@@ -201,33 +205,65 @@ def running_totals(
     cut into order buckets of about ``bucket_rows`` rows by approximate quantiles, so
     the number of tasks follows the number of rows. The window runs inside each bucket,
     and every bucket but a part's first starts from the prefix sum of the bucket totals.
+    A part that needs more than ``most_buckets`` is cut into that many, and these are cut again.
+    Tables of edges and offsets are broadcast up to ``BROADCAST_ENTRIES``.
     The cuts affect balance, not the result.
 
     The rows per part are counted first, unless the caller knows by ``rows_hint`` that
     no part fills more than one bucket.
     """
     part = list(part)
-    largest = rows_hint
+    largest, parts = rows_hint, 1
     if largest is None or largest > bucket_rows:
-        largest = df.groupBy(*part).count().agg(F.max("count")).first()[0] or 0
-    buckets = max(1, min(MOST_BUCKETS, -(-largest // bucket_rows)))
-    bucketed, keys = df, part
-    if buckets > 1:
-        edges = _bucket_edges(df, part, order, buckets)
-        with_edges = df.join(F.broadcast(edges), part, "left") if part else with_row_values(df, edges)
-        bucketed = with_edges.withColumn("_bucket", count_below(F.col("_edges"), F.col(order), buckets - 1)).drop("_edges")
-        keys = [*part, "_bucket"]
+        largest, parts = df.groupBy(*part).count().agg(F.max("count"), F.count(F.lit(1))).first()
+    wanted = -(-(largest or 0) // bucket_rows)
+    bucketed, cuts = df, []
+    while wanted > 1:
+        buckets = min(most_buckets, wanted)
+        keys, bucket = [*part, *cuts], f"_bucket{len(cuts)}"
+        edges = _bucket_edges(bucketed, keys, order, buckets)
+        parts *= buckets
+        with_edges = bucketed.join(_broadcast_up_to(edges, parts), keys, "left") if keys else with_row_values(bucketed, edges)
+        bucketed = with_edges.withColumn(bucket, count_below(F.col("_edges"), F.col(order), buckets - 1)).drop("_edges")
+        cuts.append(bucket)
+        wanted = -(-wanted // most_buckets)
+    keys = [*part, *cuts]
     within = Window.partitionBy(*keys).orderBy(order, *tiebreak).rowsBetween(Window.unboundedPreceding, 0)
     out = bucketed.select("*", *[F.sum(v).over(within).alias(f"{v}{suffix}") for v in values])
-    if buckets == 1:
+    if not cuts:
         return out
     totals = bucketed.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
-    before = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*part).orderBy(*cuts).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"_{v}_offset") for v in values])
-    out = out.join(F.broadcast(offsets), keys, "left")
+    out = out.join(_broadcast_up_to(offsets, parts), keys, "left")
     return out.select(*df.columns, *[(F.col(f"{v}{suffix}") + F.col(f"_{v}_offset")).alias(f"{v}{suffix}") for v in values])
 
 
+def _broadcast_up_to(table: DataFrame, entries: int) -> DataFrame:
+    return F.broadcast(table) if entries <= BROADCAST_ENTRIES else table
+
+
+def global_positions(df: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
+    """Number the rows 0..n-1 by ``order``, columns of any sortable type that tell all rows apart.
+
+    Spark sorts the rows into ranges, as many as the session's shuffle partitions. The sorted rows are
+    checkpointed, so that counting and numbering see the same ranges; then each range starts at
+    the number of rows before it. Only these counts reach the driver.
+    """
+    place = F.monotonically_increasing_id()  # the number of the range, then that of the row in it
+    shared_dir(df.sparkSession)
+    ranged = df.orderBy(*order).withColumn("_place", place).checkpoint()
+    part = F.shiftright("_place", 33)
+    counts = sorted(tuple(r) for r in ranged.groupBy(part.alias("part")).count().collect())
+    starts, total = [], 0
+    for number, rows in counts:
+        starts.append((number, total - (number << 33)))
+        total += rows
+    shifts = df.sparkSession.createDataFrame(starts, "_part LONG, _shift LONG")
+    numbered = ranged.join(F.broadcast(shifts), part == F.col("_part"))
+    return numbered.select((F.col("_place") + F.col("_shift")).alias(name), *df.columns)
+
+
 def positions_by_weight(
     df: DataFrame,
     order: str,

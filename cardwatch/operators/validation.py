@@ -244,6 +244,24 @@ def expect_in_set(name: str, col: Column, values: Sequence) -> Expectation:
     return Expectation(name, F.count(col), F.count_if(col.isNotNull() & ~col.isin(*values)))
 
 
+def expect_in_table(df: DataFrame, col: str, allowed: DataFrame, name: str = "in_table", mostly: float = 1.0) -> DataFrame:
+    """Check the non-null values of ``col`` against the first column of ``allowed``, a vocabulary of any size.
+
+    Equal values are counted before the join, so a frequent value costs no more than a rare one and
+    neither side needs to fit in memory. Repeats and nulls in ``allowed`` do not matter; a NaN is a value.
+    Returns one row: the check's name, success, and the unexpected and checked counts.
+    """
+    counts = df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+    known = allowed.select(F.col(allowed.columns[0]).alias("_value")).distinct().withColumn("_known", F.lit(True))
+    none = F.lit(0).cast("long")
+    found = counts.join(known, "_value", "left").agg(
+        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_rows"))), none).alias("unexpected"),
+        F.coalesce(F.sum("_rows"), none).alias("checked"),
+    )
+    rule = Expectation(name, F.col("checked"), F.col("unexpected"), mostly)
+    return found.select(F.lit(name).alias("check"), rule.success(rule.checked, rule.unexpected).alias("success"), "unexpected", "checked")
+
+
 def transaction_expectations(categories: Sequence[str] = MERCHANT_CATEGORIES) -> list[Expectation]:
     """The eight batch checks of stored transactions, in order. NaN amounts count as missing."""
     amount = F.when(~F.isnan("amount"), F.col("amount"))

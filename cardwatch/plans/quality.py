@@ -256,3 +256,26 @@ SELECT request_id, received_at, account_id, ok AS body_ok, amount, hour::INT AS
               lambda x: x IS NOT NULL) AS bad_fields
 FROM named
 """
+
+
+def feature_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Check that the accounts and merchant categories of all transactions have stored features; one row per check."""
+    txns = distinct_by(read_table(spark, folder, "transactions").select("txn_id", "account_id", "merchant_category"), ["txn_id"])
+    accounts = read_table(spark, folder, "account_features").select("account_id")
+    categories = read_table(spark, folder, "merchant_features").select("merchant_category")
+    return val.expect_in_table(txns, "account_id", accounts, "account_has_features").unionByName(
+        val.expect_in_table(txns, "merchant_category", categories, "category_has_features")
+    )
+
+
+FEATURE_COVERAGE_SQL = """
+WITH t AS (SELECT DISTINCT ON (txn_id) account_id, merchant_category FROM transactions),
+n AS (
+  SELECT 'account_has_features' AS "check", count(account_id) AS checked,
+    count(account_id) FILTER (WHERE account_id NOT IN (SELECT account_id FROM account_features)) AS unexpected FROM t
+  UNION ALL
+  SELECT 'category_has_features', count(merchant_category),
+    count(merchant_category) FILTER (WHERE merchant_category NOT IN (SELECT merchant_category FROM merchant_features)) FROM t
+)
+SELECT "check", unexpected = 0 AS success, unexpected::BIGINT AS unexpected, checked::BIGINT AS checked FROM n
+"""

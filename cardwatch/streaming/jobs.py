@@ -30,14 +30,15 @@ from cardwatch.operators import validation as val
 from cardwatch.operators.dedup import earliest_per_key
 from cardwatch.plans.common import time_split
 from cardwatch.plans.drift import (
-    DRIFT_CHECK_RECENT_SQL, DRIFT_COLUMNS, DRIFT_WINDOW, REPORT_COLUMNS, drift_check, store_drift_check,
+    DRIFT_CHECK_RECENT_SQL, DRIFT_COLUMNS, DRIFT_WINDOW, REPORT_COLUMNS, store_drift_check, window_check,
 )
 from cardwatch.plans.features import merchant_features
 from cardwatch.plans.models import CHAMPION, load_version
-from cardwatch.plans.monitoring import LOG_COLUMNS
+from cardwatch.plans.monitoring import DRIFT_LOG_TABLE_SCHEMA, LOG_COLUMNS
 from cardwatch.plans.quality import request_checks_cte
 from cardwatch.plans.scoring import SCORED_COLUMNS, log_rows, score_valid_requests, serving_snapshot
 from cardwatch.session import new_run_dir
+from cardwatch.sources.sinks import read_or_empty
 from cardwatch.sources.tables import SCHEMAS, read_table, stream_table
 from cardwatch.streaming.ledger import BatchLedger, latest_by_batch
 from cardwatch.streaming.state import new_earliest_rows, state_on_disk, stored_copies
@@ -236,18 +237,14 @@ QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY predicted_at) = 1
 
 # -- drift check after each batch ------------------------------------------------------------------
 
-def _newest_window(spark: SparkSession, root: str) -> BatchLedger:
-    """The newest predictions after each batch, as many as one drift check takes."""
-    return BatchLedger(spark, f"{root}/newest", SCHEMAS["prediction_log"])
-
-
 def drift_handler(spark: SparkSession, train: DataFrame, root: str, name: str) -> BatchHandler:
     """Micro-batch handler that logs new earliest rows, then checks and stores drift keyed by batch.
 
     The newest rows after a batch are among those before it and the batch's own. Only when
     an earlier copy of one of them arrives may another stored row move up, and the log is searched.
     """
-    log, newest = prediction_log_ledger(spark, f"{root}/log"), _newest_window(spark, root)
+    log = prediction_log_ledger(spark, f"{root}/log")
+    newest = BatchLedger(spark, f"{root}/newest", SCHEMAS["prediction_log"])
 
     def handle(new: DataFrame, batch_id: int) -> None:
         new = new.persist(StorageLevel.MEMORY_AND_DISK)
@@ -258,10 +255,11 @@ def drift_handler(spark: SparkSession, train: DataFrame, root: str, name: str) -
                 rows = mon.newest(before.unionByName(new.select(*LOG_COLUMNS)), DRIFT_WINDOW, "predicted_at", "request_id")
             else:
                 rows = mon.newest_first_predictions(log.read(before=batch_id + 1).select(*LOG_COLUMNS), DRIFT_WINDOW)
-            newest.write(batch_id, rows)
+            current = spark.createDataFrame(rows.collect(), rows.schema)
+            newest.write(batch_id, current)
         finally:
             new.unpersist()
-        report = drift_check(spark, train, newest.read().filter(F.col("batch_id") == batch_id).select(*LOG_COLUMNS))
+        report = window_check(train, current)
         rows = report.collect()
         if rows:
             computed = spark.createDataFrame(rows, report.schema)
@@ -277,13 +275,6 @@ def start_drift_check(stream: DataFrame, train: DataFrame, root: str, checkpoint
     return _run(new, drift_handler(stream.sparkSession, train, root, name), checkpoint, name, "update", trigger)
 
 
-def read_newest_window(spark: SparkSession, root: str) -> DataFrame:
-    """The predictions that the newest drift check looked at."""
-    windows = _newest_window(spark, root).read()
-    last = windows.agg(F.max("batch_id")).first()[0]
-    return windows.filter(F.col("batch_id") == F.lit(last)).select(*LOG_COLUMNS)
-
-
 def stream_drift_check(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Drift check after each micro-batch of logged predictions; returns the check after the last batch."""
     out_dir = out_dir or new_run_dir(spark, "stream_drift_check")
@@ -291,8 +282,10 @@ def stream_drift_check(spark: SparkSession, folder: str, out_dir: str | None = N
     try:
         q = start_drift_check(_source(spark, folder, "prediction_log"), train, f"{out_dir}/state", f"{out_dir}/checkpoint")
         q.awaitTermination()
-        report = drift_check(spark, train, read_newest_window(spark, f"{out_dir}/state")).select(*REPORT_COLUMNS)
-        return spark.createDataFrame(report.collect(), report.schema)
+        checks = read_or_empty(spark, f"{out_dir}/state/drift_log", DRIFT_LOG_TABLE_SCHEMA)
+        return mon.newest(checks, 1, "created_at", "check_id").select(*[
+            F.col(c).cast("double").alias(c) if c in ("drift_share", "threshold") else F.col(c) for c in REPORT_COLUMNS
+        ])
     finally:
         train.unpersist()
 

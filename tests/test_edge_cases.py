@@ -304,3 +304,15 @@ def test_custom_expectation_suite(spark):
     assert not out["hour_in_day"].success and out["hour_in_day"].unexpected == 18
     assert out["category_known"].unexpected == 25 and out["account_present"].success
     assert out["account_present"].passed == 2 and out["account_present"].pass_rate == 0.5
+
+
+def test_values_are_checked_against_a_table_of_any_size(spark):
+    allowed = spark.range(1_000_000).selectExpr("CASE WHEN id > 10 THEN id END AS id").unionByName(spark.range(20, 22))
+    rows = spark.createDataFrame([(15,)] * 500 + [(20,), (None,), (5,), (5,), (-1,)], "v LONG")
+    check = lambda df, words, **kw: tuple(val.expect_in_table(df, "v", words, "known", **kw).first())
+    assert check(rows, allowed) == ("known", False, 3, 504)
+    assert check(rows, allowed, mostly=0.99) == ("known", True, 3, 504)
+    assert check(rows, allowed.limit(0)) == ("known", False, 504, 504)
+    assert check(rows.limit(0), allowed) == ("known", True, 0, 0)
+    nan = spark.createDataFrame([(float("nan"),), (0.0,)], "v DOUBLE")
+    assert check(nan, nan) == ("known", True, 0, 2)

@@ -6,7 +6,7 @@ import random
 
 
 from cardwatch.operators.labelled import seeded_shuffle
-from cardwatch.operators.ordering import kth_smallest, positions_by_weight, running_totals
+from cardwatch.operators.ordering import global_positions, kth_smallest, positions_by_weight, running_totals
 
 
 def test_kth_smallest_narrows_to_the_exact_row(spark):
@@ -22,12 +22,12 @@ def test_kth_smallest_narrows_to_the_exact_row(spark):
 import pytest
 
 
-@pytest.mark.parametrize("bucket_rows", [190, 10**9])
-def test_running_totals_match_cumulative_sums(spark, bucket_rows):
+@pytest.mark.parametrize("bucket_rows, most_buckets", [(190, 1024), (190, 4), (10**9, 1024)])
+def test_running_totals_match_cumulative_sums(spark, bucket_rows, most_buckets):
     rnd = random.Random(2)
     rows = [(p, v, rnd.randrange(5)) for p in ("a", "b") for v in rnd.sample(range(100000), 3000)]
     df = spark.createDataFrame(rows, "p STRING, v LONG, w LONG")
-    got = {(r.p, r.v): r.w_cum for r in running_totals(df, ["p"], "v", ["w"], bucket_rows=bucket_rows).collect()}
+    got = {(r.p, r.v): r.w_cum for r in running_totals(df, ["p"], "v", ["w"], bucket_rows=bucket_rows, most_buckets=most_buckets).collect()}
     for p in ("a", "b"):
         acc = 0
         for _, v, w in sorted(x for x in rows if x[0] == p):
@@ -53,3 +53,12 @@ def test_seeded_shuffle_is_a_stable_permutation(spark):
     assert [r[0] for r in one] == list(range(len(rows)))
     assert sorted(map(repr, (r[1:] for r in one))) == sorted(map(repr, rows))
     assert sum(a != b for a, b in zip(one, other)) > 100
+
+
+def test_global_positions_follow_any_sort_key(spark):
+    rows = [(f"w{i * 7919 % 5000}", i % 3) for i in range(5000)] + [(None, 1), ("", 2)]
+    df = spark.createDataFrame(rows, "word STRING, n INT").repartition(9)
+    numbered = sorted(tuple(r) for r in global_positions(df, ["word", "n"]).collect())
+    wanted = sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1]))
+    assert numbered == [(i, *r) for i, r in enumerate(wanted)]
+    assert global_positions(df.limit(0), ["word"]).count() == 0
