@@ -62,3 +62,28 @@ def test_alias_resolution(spark):
         resolve_alias(runs(spark, [base[:6] + (["Champion"],)]))
     with pytest.raises(LookupError):
         resolve_alias(runs(spark, [base, no_threshold]))
+
+
+def test_rows_that_no_split_tells_apart_are_merged_and_keep_their_weight(spark):
+    rows = small_rows(spark, 20_000).withColumns({"label": F.col("is_fraud").cast("double"), "_w": F.col("is_fraud") + F.lit(0.5)})
+    merged = mdl.merge_alike(rows, 20_000, bins=8, separate=2_000)
+    total = F.sum("_w").alias("w")
+    before, after = ({r.label: r.w for r in df.groupBy("label").agg(total).collect()} for df in (rows, merged))
+    assert after == pytest.approx(before)
+    assert merged.select("amount").distinct().count() == 8
+    assert merged.filter(F.col("_w") > (F.col("label") + 0.5) * 10 + 1e-9).count() == 0
+    levels = mdl.input_levels(rows, 20_000, 8)
+    amounts = sorted(r.amount for r in rows.select("amount").collect())
+    assert levels["amount"] == [amounts[20_000 * (2 * i + 1) // 16 - 1] for i in range(8)]
+
+
+def test_a_large_training_table_gives_fewer_rows_and_as_good_a_forest(spark, monkeypatch):
+    monkeypatch.setattr(mdl, "SEPARATE_ROWS", 2_000)
+    rows = small_rows(spark, 60_000).withColumn("hour", F.pmod(F.col("txn_id"), 4) * 3.0)
+    rows = rows.withColumn("is_fraud", ((F.col("amount") > 250) & (F.col("hour") < 6)).cast("int"))
+    config = mdl.ForestConfig(trees=10, depth=5, bins=16)
+    assert mdl.training_input(rows, "is_fraud", "balanced", config=config).count() < 20_000
+    scored = mdl.predict_probability(mdl.train_forest(rows, config), rows, ["is_fraud"])
+    assert scored.filter(F.col("predicted") == F.col("is_fraud")).count() > 0.95 * 60_000
+    # Leaves of several rows need the rows themselves.
+    assert mdl.training_input(rows, "is_fraud", "balanced", config=mdl.ForestConfig(min_leaf=5)).count() == 60_000
