@@ -5,7 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +36,9 @@ def cutoffs(first: datetime, last: datetime, training: timedelta = FIRST_TRAININ
     return found
 
 
-def with_known_features(transactions: DataFrame) -> DataFrame:
-    """Distinct transactions, when each became known, and merchant features from what was known before it happened."""
-    rows = distinct_by(transactions, ["txn_id"]).withColumn("known_at", F.greatest("event_timestamp", "ingested_at"))
+def with_known_features(rows: DataFrame) -> DataFrame:
+    """Distinct transactions with the time when each became known and merchant features from what was known before it happened."""
+    rows = rows.withColumn("known_at", F.greatest("event_timestamp", "ingested_at"))
     history = feat.merchant_history(rows).withColumn("created_at", F.col("event_timestamp"))
     return feat.asof_join(rows, history, ["merchant_category"], "event_timestamp").select(
         "event_timestamp", "known_at", "amount", "hour", "day_of_week", "merchant_category", "is_fraud", *feat.FEATURE_COLUMNS)
@@ -57,7 +57,9 @@ def walk_forward_backtest(spark: SparkSession, folder: str, config: mdl.ForestCo
     """
     config = config or mdl.ForestConfig()
     run_dir = new_run_dir(spark, "walk_forward_backtest")
-    write_parquet(with_known_features(transactions(spark, folder)), f"{run_dir}/rows")
+    # Copies are removed once: the features read these rows several times.
+    write_parquet(distinct_by(transactions(spark, folder), ["txn_id"]).drop("txn_id", "account_id"), f"{run_dir}/distinct")
+    write_parquet(with_known_features(spark.read.parquet(f"{run_dir}/distinct")), f"{run_dir}/rows")
     rows = spark.read.parquet(f"{run_dir}/rows")
     # As text, the times stay in UTC whatever zone the driver runs in.
     span = rows.agg(*[f("event_timestamp").cast("string") for f in (F.min, F.max)]).first()
@@ -72,11 +74,10 @@ def walk_forward_backtest(spark: SparkSession, folder: str, config: mdl.ForestCo
         # A few short rows, held so that the scoring below does not derive them again.
         words = lab.category_vocabulary(known)
         vocabulary = spark.createDataFrame(words.collect(), words.schema)
-        train = mdl.model_rows(known, vocabulary).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return mdl.train_forest(train, config), vocabulary, train.count()
-        finally:
-            train.unpersist()
+        # Not persisted: each cutoff's rows contain those of the cutoffs before, and the written table is quick to read.
+        train = mdl.model_rows(known, vocabulary)
+        count = train.count()
+        return mdl.train_forest(train, config, rows=count), vocabulary, count
 
     with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
         fitted = list(pool.map(inheritable_thread_target(spark)(fit), starts))
@@ -98,17 +99,13 @@ def walk_forward_backtest(spark: SparkSession, folder: str, config: mdl.ForestCo
     # One small plan for each week: the forests are large, and a union of all would be planned as a whole.
     with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
         scored = spark.read.parquet(*pool.map(inheritable_thread_target(spark)(store), enumerate(zip(starts, fitted))))
-    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        flagged, fraud = F.col("probability") >= F.lit(DECISION_THRESHOLD), F.col("is_fraud") == 1
-        cost = F.count_if(flagged & ~fraud) * F.lit(FALSE_POSITIVE_COST) + F.count_if(~flagged & fraud) * F.lit(FALSE_NEGATIVE_COST)
-        counted = {(r.cutoff, r.role): r for r in scored.groupBy("cutoff", "role").agg(
-            F.count(F.lit(1)).alias("rows"), F.count_if(fraud).alias("frauds"), cost.cast("double").alias("cost")).collect()}
-        new = scored.filter(F.col("role") == "new")
-        areas = {r.cutoff: r.roc_auc for r in ev.roc_auc(new, "probability", "is_fraud", ["cutoff"]).collect()}
-        precisions = {r.cutoff: r.average_precision for r in ev.average_precision(new, "probability", "is_fraud", ["cutoff"]).collect()}
-    finally:
-        scored.unpersist()
+    flagged, fraud = F.col("probability") >= F.lit(DECISION_THRESHOLD), F.col("is_fraud") == 1
+    cost = F.count_if(flagged & ~fraud) * F.lit(FALSE_POSITIVE_COST) + F.count_if(~flagged & fraud) * F.lit(FALSE_NEGATIVE_COST)
+    counted = {(r.cutoff, r.role): r for r in scored.groupBy("cutoff", "role").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(fraud).alias("frauds"), cost.cast("double").alias("cost")).collect()}
+    new = scored.filter(F.col("role") == "new")
+    areas = {r.cutoff: r.roc_auc for r in ev.roc_auc(new, "probability", "is_fraud", ["cutoff"]).collect()}
+    precisions = {r.cutoff: r.average_precision for r in ev.average_precision(new, "probability", "is_fraud", ["cutoff"]).collect()}
     out = []
     for at, (_, _, train_rows) in zip(starts, fitted):
         day = f"{at:%Y-%m-%d}"
