@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.operators import modeling as mdl
+from cardwatch.operators.labelled import class_weights
 from cardwatch.plans.models import resolve_alias
 from cardwatch.sources.models import ModelStore
 from cardwatch.sources.tables import SCHEMAS
@@ -87,3 +88,14 @@ def test_a_large_training_table_gives_fewer_rows_and_as_good_a_forest(spark, mon
     assert scored.filter(F.col("predicted") == F.col("is_fraud")).count() > 0.95 * 60_000
     # Leaves of several rows need the rows themselves.
     assert mdl.training_input(rows, "is_fraud", "balanced", config=mdl.ForestConfig(min_leaf=5)).count() == 60_000
+
+
+def test_one_training_input_serves_every_class_weighting(spark, monkeypatch):
+    monkeypatch.setattr(mdl, "SEPARATE_ROWS", 2_000)
+    rows = small_rows(spark, 10_000)
+    plain = mdl.training_input(rows, "is_fraud", None)
+    for mode in (None, "balanced"):
+        own = mdl.training_input(rows, "is_fraud", mode).collect()
+        shared = mdl.weighted_by_class(plain, class_weights(rows, mode=mode)).collect()
+        key = lambda r: (r.label, *r._x, r._w)
+        assert [key(r) for r in sorted(shared, key=key)] == [pytest.approx(key(r)) for r in sorted(own, key=key)]
