@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.operators import modeling as mdl
 from cardwatch.operators.labelled import class_weights
-from cardwatch.plans.models import resolve_alias
-from cardwatch.sources.models import ModelStore
+from cardwatch.operators.splits import split_by_time
+from cardwatch.plans.models import evaluate_forest, evaluate_scores, resolve_alias
+from cardwatch.sources.models import ModelStore, split_points
 from cardwatch.sources.tables import SCHEMAS
 
 
@@ -90,6 +92,26 @@ def test_a_large_training_table_gives_fewer_rows_and_as_good_a_forest(spark, mon
     assert mdl.training_input(rows, "is_fraud", "balanced", config=mdl.ForestConfig(min_leaf=5)).count() == 60_000
 
 
+def test_rows_that_no_split_tells_apart_are_scored_once_with_the_same_result(spark, monkeypatch):
+    rows = small_rows(spark, 20_000).withColumn("amount", F.col("amount") + F.col("txn_id") / 1e6)
+    model = mdl.train_forest(rows, mdl.ForestConfig(trees=10, depth=4, bins=8))
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/forest"
+    scored, given = mdl.predict_probability, []
+
+    def counted(model, rows, keep):
+        given.append(rows.count())
+        return scored(model, rows, keep)
+
+    each = scored(model, rows, ["txn_id", "is_fraud"])
+    monkeypatch.setattr(mdl, "predict_probability", counted)
+    metrics = evaluate_forest(spark, model, path, rows, rows.filter("txn_id % 3 = 0"))
+    assert metrics == pytest.approx(evaluate_scores(each, each.filter("txn_id % 3 = 0")))
+    alike = mdl.predict_alike(model, split_points(spark, path), rows, ["txn_id"])
+    assert sorted(alike.collect()) == sorted(each.drop("is_fraud").collect())
+    # At most 8 amounts, 8 hours, 7 weekdays and 5 categories are told apart, for each of two labels.
+    assert len(given) == 3 and max(given) <= 2 * 8 * 8 * 7 * 5 < 20_000
+
+
 def test_one_training_input_serves_every_class_weighting(spark, monkeypatch):
     monkeypatch.setattr(mdl, "SEPARATE_ROWS", 2_000)
     rows = small_rows(spark, 10_000)
@@ -99,3 +121,12 @@ def test_one_training_input_serves_every_class_weighting(spark, monkeypatch):
         shared = mdl.weighted_by_class(plain, class_weights(rows, mode=mode)).collect()
         key = lambda r: (r.label, *r._x, r._w)
         assert [key(r) for r in sorted(shared, key=key)] == [pytest.approx(key(r)) for r in sorted(own, key=key)]
+
+
+def test_a_split_of_rows_without_copies_is_the_same_and_removes_none_again(spark):
+    rows = spark.range(50).selectExpr("id AS txn_id", "timestamp_seconds(id * 7 % 50) AS event_timestamp")
+    split = split_by_time(rows.union(rows.filter("txn_id < 20")))
+    held = replace(split, source=split.distinct, copies=False)
+    for part in ("train", "test", "distinct"):
+        assert sorted(getattr(held, part).collect()) == sorted(getattr(split, part).collect())
+    assert held.train.count() == 40 and replace(held, source=rows.union(rows)).distinct.count() == 100
