@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.operators import modeling as mdl
-from cardwatch.operators.labelled import class_weights
+from cardwatch.operators.labelled import category_vocabulary, class_weights, label_encode
 from cardwatch.operators.splits import split_by_time
-from cardwatch.plans.models import evaluate_forest, evaluate_scores, resolve_alias
+from cardwatch.plans.models import evaluate_forest, evaluate_scores, model_data, resolve_alias
 from cardwatch.sources.models import ModelStore, split_points
 from cardwatch.sources.tables import SCHEMAS
 
@@ -130,3 +130,25 @@ def test_a_split_of_rows_without_copies_is_the_same_and_removes_none_again(spark
     for part in ("train", "test", "distinct"):
         assert sorted(getattr(held, part).collect()) == sorted(getattr(split, part).collect())
     assert held.train.count() == 40 and replace(held, source=rows.union(rows)).distinct.count() == 100
+
+
+def test_categories_are_encoded_without_sending_each_to_one_task(spark):
+    rows = spark.range(100).selectExpr("id AS txn_id", "element_at(array('a', 'b', 'c'), int(id % 3) + 1) AS merchant_category")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        encoded = label_encode(rows, category_vocabulary(rows), on_unseen="keep")
+        plan = encoded._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(merchant_category" not in plan and "BroadcastHashJoin" in plan
+        assert sorted((r.txn_id, r.merchant_encoded) for r in encoded.collect()) == [(i, i % 3) for i in range(100)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_inputs_without_copies_equal_those_of_the_distinct_rows(spark, sf001):
+    data = model_data(spark, sf001)
+    for part, once in ((data.split.delivered_train, data.train), (data.split.delivered_test, data.test)):
+        inputs = data.inputs(part, data.vocabulary)
+        # Sorting would be needed to remove copies of rows that still hold text.
+        assert "SortAggregate" not in inputs.select("txn_id", "amount", "merchant_encoded")._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
+        assert sorted(inputs.collect()) == sorted(mdl.model_rows(once, data.vocabulary).select(inputs.columns).collect())

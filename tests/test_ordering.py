@@ -6,7 +6,9 @@ import random
 
 
 from cardwatch.operators.labelled import seeded_shuffle
-from cardwatch.operators.ordering import global_positions, kth_smallest, positions_by_weight, running_totals
+from cardwatch.operators.ordering import (
+    global_positions, kth_smallest, positions_by_weight, range_numbers, running_totals, values_at,
+)
 
 
 def test_kth_smallest_narrows_to_the_exact_row(spark):
@@ -62,3 +64,21 @@ def test_global_positions_follow_any_sort_key(spark):
     wanted = sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1]))
     assert numbered == [(i, *r) for i, r in enumerate(wanted)]
     assert global_positions(df.limit(0), ["word"]).count() == 0
+
+
+def test_values_at_many_places_are_exact(spark):
+    rnd = random.Random(3)
+    values = [rnd.lognormvariate(3, 2) for _ in range(5000)] + [7.5] * 3000 + [-1.0, 0.0, float("inf")]
+    df = spark.createDataFrame([(v,) for v in values], "v DOUBLE").repartition(5)
+    places = [1, 2, 4000, 4001, 17, len(values)]
+    ordered = sorted(values)
+    for cuts in (2, 64):
+        assert values_at(df, "v", places, cuts) == [ordered[k - 1] for k in places]
+    with pytest.raises(ValueError):
+        values_at(df, "v", [len(values) + 1])
+
+
+def test_range_numbers_count_the_edges_below_a_value(spark):
+    df = spark.createDataFrame([(v, v) for v in (-5.0, 1.0, 1.5, 2.0, 2.1, 9.0)], "a DOUBLE, b DOUBLE")
+    got = range_numbers(df, {"a": [1.0, 2.0], "b": []}).select("a", "a_range", "b_range").collect()
+    assert [tuple(r) for r in got] == [(-5.0, 0, 0), (1.0, 0, 0), (1.5, 1, 0), (2.0, 1, 0), (2.1, 2, 0), (9.0, 2, 0)]
