@@ -152,3 +152,11 @@ def test_inputs_without_copies_equal_those_of_the_distinct_rows(spark, sf001):
         # Sorting would be needed to remove copies of rows that still hold text.
         assert "SortAggregate" not in inputs.select("txn_id", "amount", "merchant_encoded")._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
         assert sorted(inputs.collect()) == sorted(mdl.model_rows(once, data.vocabulary).select(inputs.columns).collect())
+
+
+def test_rows_between_splits_move_to_the_upper_end_by_one_search_an_input(spark):
+    rows = small_rows(spark, 10).withColumn("amount", F.element_at(F.lit([-1.0, 5.0, 5.5, 7.0, 99.0]), (F.col("txn_id") % 5 + 1).cast("int")))
+    moved = mdl.between_splits(rows, {"amount": [5.0, 7.0], "hour": [i / 2 for i in range(60)]}, ["txn_id"])
+    assert [r.amount for r in moved.orderBy("txn_id").take(5)] == [5.0, 5.0, 7.0, 7.0, float("inf")]
+    # Nested comparisons, dozens for each input, are too long for the JVM to compile.
+    assert moved._jdf.queryExecution().optimizedPlan().toString().count("CASE WHEN") < 5
