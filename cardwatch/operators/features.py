feature_retrieval: keep an entity's rows together in the large as-of join

Symptom: A training set over 0.08 GB of tables wrote 455 MB of shuffle data and read 475 MB.
Evidence: The join cut every account into hours and carried a feature row into each, so 4.8 million rows were shuffled for 2.7 million lookups; the transactions were also made distinct again to count each account's lookups.
Fix: An account's lookups and feature rows meet in one group; only accounts with more than 100,000 rows are cut by time. These are found once, in the stored transactions, before copies are removed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1253 -> 689 s, shuffle 6.19 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.02 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 537 -> 436 MB; at 6 GB of input CPU 5510 -> 2180 s, shuffle 41.75 -> 12.69 GB, spill 0.00 -> 0.00 GB, read 9.47 -> 6.09 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 654 -> 403 MB; with hot keys, at 1 GB of input CPU 1094 -> 705 s, shuffle 5.86 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.00 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -10,13 +10,13 @@ avoid both, chosen by the size of the de-duplicated feature history:
   next row or the TTL), expanded into the UTC days it touches and broadcast.
   Lookups join on (entity, day) by hash and check the interval; the lookup
   side is never shuffled and hot entities cost nothing extra.
-* Large history: both sides are cut into (entity, time bucket) groups. For
-  each group holding lookups, the newest feature row of any earlier bucket
-  is found on a per-bucket summary table (one row per entity and bucket)
-  and carried in; inside the group, every lookup takes the last feature row
-  at or before it, and the TTL is checked last. Entities with many lookups
-  get proportionally narrower buckets, so each group holds about the same
-  number of rows however hot the entity.
+* Large history: the lookups and feature rows of an entity meet in one group,
+  where every lookup takes the last feature row at or before it; the TTL is
+  checked last. Only entities with many rows are cut into time buckets, the
+  narrower the more rows they have, so no group grows with a hot entity. For
+  each of their buckets holding lookups, the newest feature row of any earlier
+  bucket is found on a per-bucket summary table (one row per entity and
+  bucket) and carried in.
 """
 
 from __future__ import annotations
@@ -40,8 +40,12 @@ LIVE, FALLBACK = "live", "fallback"
 BROADCAST_ROW_LIMIT = 2_000_000
 # Largest feature history (rows after de-duplication) an as-of join broadcasts as validity intervals.
 ASOF_BROADCAST_ROWS = 100_000
-# Lookups per (key, time bucket) the bucketed as-of join aims at; hotter keys get narrower buckets.
+# Events of a key above which its running totals are cut into time buckets of about as many events.
 HOT_BUCKET_ROWS = 1_000_000
+# Lookups and feature rows of a key above which an as-of join cuts them into time buckets of at most about as many rows.
+ASOF_GROUP_ROWS = 100_000
+# Most hot keys that are fetched at once, so that the plans using them do not search for them again.
+FETCHED_HOT_KEYS = 10_000
 
 
 def join_small(df: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -129,10 +133,13 @@ def with_fallback(df: DataFrame, status: str = "feature_status") -> DataFrame:
     return out
 
 
-def _bucket_by(ts: Column, base_micros: int) -> Column:
-    """Bucket id of an instant with the row's own width (``_w``, microseconds), or the base width."""
-    width = F.coalesce(F.col("_w"), F.lit(base_micros))
-    return F.floor(F.unix_micros(ts) / width).cast("long")
+def _bucket_by(ts: str, present: Column, base_micros: int) -> Column:
+    """Bucket id of an instant: by the width of a hot key (``_w``, microseconds); all rows of another key share one.
+
+    Rows without a key match nothing, so they are spread by the base width.
+    """
+    width = F.coalesce(F.col("_w"), F.when(~present, F.lit(base_micros)))
+    return F.when(width.isNull(), F.lit(0)).otherwise(F.floor(F.unix_micros(ts) / width)).cast("long")
 
 
 def hot_key_widths(left: DataFrame, keys: Sequence[str], ts: str, base_micros: int, target_rows: int) -> DataFrame | None:
@@ -151,10 +158,12 @@ def hot_key_widths(left: DataFrame, keys: Sequence[str], ts: str, base_micros: i
     needed = F.ceil(F.col("_n") / F.lit(target_rows))
     width = F.least(F.lit(base_micros), F.greatest(F.lit(1_000_000), F.floor(span / needed))).cast("long")
     table = stats.select(*[F.col(k).alias(f"_wk_{k}") for k in keys], width.alias("_w"))
-    rows = table.count()
-    if rows == 0:
+    found = table.take(FETCHED_HOT_KEYS + 1)
+    if not found:
         return None
-    return F.broadcast(table) if rows <= BROADCAST_ROW_LIMIT else table
+    if len(found) <= FETCHED_HOT_KEYS:
+        return F.broadcast(left.sparkSession.createDataFrame(found, table.schema))
+    return F.broadcast(table) if table.count() <= BROADCAST_ROW_LIMIT else table
 
 
 def _with_width(df: DataFrame, widths: DataFrame | None, keys: Sequence[str]) -> DataFrame:
@@ -184,7 +193,8 @@ def asof_join(
     bucket_seconds: int = 3600,
     found_ts: str = "feature_timestamp",
     strategy: str = "auto",
-    target_rows: int = HOT_BUCKET_ROWS,
+    target_rows: int = ASOF_GROUP_ROWS,
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
     """For every left row, the right row of the same keys with the latest ``right_ts`` <= ``left_ts``.
 
@@ -198,8 +208,11 @@ def asof_join(
     'buckets' runs the time-bucketed plan of the module notes; 'auto' counts
     the de-duplicated right rows and broadcasts up to ``ASOF_BROADCAST_ROWS``
     (with a TTL, which bounds every interval), else buckets. In the bucketed
-    plan, keys with more than ``target_rows`` lookups get narrower buckets, so
-    that a (key, bucket) group holds about ``target_rows`` lookups.
+    plan, only keys with more than ``target_rows`` rows on both sides together
+    are cut, into buckets of ``bucket_seconds`` or less that hold about
+    ``target_rows`` rows. ``drawn_from`` is a table with all keys and times of
+    ``left`` that is cheaper to read, such as the one before copies were removed;
+    hot keys and their buckets are looked up there.
     """
     keys = list(keys)
     values = list(values)
@@ -215,7 +228,10 @@ def asof_join(
     if ttl is not None and strategy != "buckets":
         if strategy == "intervals" or r.count() <= ASOF_BROADCAST_ROWS:
             return _asof_intervals(left, r, keys, left_ts, right_ts, values, ttl, found_ts)
-    return _asof_buckets(left, r, keys, left_ts, right_ts, values, ttl, bucket_seconds, found_ts, not_null, target_rows)
+    asked = (left if drawn_from is None else drawn_from).select(*keys, F.col(left_ts).alias("_t"))
+    widths = hot_key_widths(
+        asked.unionByName(right.select(*keys, F.col(right_ts).alias("_t"))), keys, "_t", bucket_seconds * 1_000_000, target_rows)
+    return _asof_buckets(left, r, keys, left_ts, right_ts, values, ttl, bucket_seconds, found_ts, not_null, asked, widths)
 
 
 def _asof_intervals(
@@ -268,48 +284,42 @@ def _asof_buckets(
     bucket_seconds: int,
     found_ts: str,
     not_null: Column,
-    target_rows: int,
+    asked: DataFrame,
+    widths: DataFrame | None,
 ) -> DataFrame:
-    """Time-bucketed plan for large feature histories (see the module notes)."""
+    """Plan for large feature histories: one group per key, or per time bucket of a hot key (see the module notes)."""
     base = bucket_seconds * 1_000_000
-    widths = hot_key_widths(left, keys, left_ts, base, target_rows)
     payload = F.struct(F.col(right_ts).alias("ts"), *[F.col(v) for v in values])
     r = _with_width(r, widths, keys).select(
-        *keys, _bucket_by(F.col(right_ts), base).alias("_b"), F.col(right_ts).alias("_t"), payload.alias("_r")
+        *keys, "_w", _bucket_by(right_ts, not_null, base).alias("_b"), F.col(right_ts).alias("_t"), payload.alias("_r")
     )
-
-    l_cols = left.columns
-    lrows = _with_width(left.select(*[F.col(c) for c in l_cols]), widths, keys).select(
-        *[F.col(k) for k in keys],
-        _bucket_by(F.col(left_ts), base).alias("_b"),
-        F.col(left_ts).alias("_t"),
-        F.struct(*[F.col(c) for c in l_cols]).alias("_l"),
+    lookups = _with_width(left, widths, keys).select(
+        *left.columns, _bucket_by(left_ts, not_null, base).alias("_b"), F.col(left_ts).alias("_t"), F.lit(True).alias("_asks")
     )
 
-    # 2. Carry-in: the newest right row of any earlier bucket, per (keys, bucket) with lookups.
-    last_in_bucket = r.groupBy(*keys, "_b").agg(F.max_by("_r", "_t").alias("_last"))
-    lookup_buckets = lrows.filter(not_null).select(*keys, "_b").distinct().withColumn("_has_left", F.lit(True))
-    per_bucket = last_in_bucket.join(lookup_buckets, [*keys, "_b"], "full")
-    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        per_bucket.select(*keys, "_b", "_has_left", F.last("_last", ignorenulls=True).over(earlier).alias("_r"))
-        .filter(F.col("_has_left") & F.col("_r").isNotNull())
-        .select(*keys, "_b", F.col("_r.ts").alias("_t"), "_r")
-    )
+    # 2. Carry-in for hot keys: the newest right row of any earlier bucket, per (keys, bucket) with lookups.
+    found = r.drop("_w")
+    if widths is not None:
+        hot = F.col("_w").isNotNull()
+        asked = _with_width(asked, widths, keys).filter(hot)
+        asked = asked.select(*keys, _bucket_by("_t", not_null, base).alias("_b"), F.lit(True).alias("_asks")).distinct()
+        per_bucket = r.filter(hot).drop("_w").unionByName(asked, allowMissingColumns=True).groupBy(*keys, "_b").agg(
+            F.max_by("_r", "_t").alias("_last"), F.max("_asks").alias("_asks"))
+        earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+        carried = per_bucket.select(*keys, "_b", "_asks", F.last("_last", ignorenulls=True).over(earlier).alias("_r"))
+        carried = carried.filter(F.col("_asks") & F.col("_r").isNotNull())
+        found = found.unionByName(carried.select(*keys, "_b", F.col("_r.ts").alias("_t"), "_r"))
 
     # 3. Order lookups after feature rows at equal times; take the last feature row so far.
-    marked_r = r.unionByName(carried).select(*keys, "_b", "_t", F.lit(0).alias("_tag"), "_r", F.lit(None).cast(lrows.schema["_l"].dataType).alias("_l"))
-    marked_l = lrows.select(*keys, "_b", "_t", F.lit(1).alias("_tag"), F.lit(None).cast(r.schema["_r"].dataType).alias("_r"), "_l")
-    both = marked_r.unionByName(marked_l)
-    so_far = Window.partitionBy(*keys, "_b").orderBy("_t", "_tag").rowsBetween(Window.unboundedPreceding, 0)
-    matched = both.withColumn("_m", F.last("_r", ignorenulls=True).over(so_far)).filter(F.col("_tag") == 1)
+    both = lookups.unionByName(found, allowMissingColumns=True)
+    so_far = Window.partitionBy(*keys, "_b").orderBy("_t", F.col("_asks").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    matched = both.withColumn("_m", F.last("_r", ignorenulls=True).over(so_far)).filter(F.col("_asks"))
 
     m = F.col("_m")
     if ttl is not None:
         m = F.when(m["ts"] >= F.col("_t") - _ttl_interval(ttl), m)
-    out = matched.select("_l", m.alias("_m"))
-    return out.select(
-        *[F.col(f"_l.{c}").alias(c) for c in l_cols],
+    return matched.withColumn("_m", m).select(
+        *left.columns,
         F.col("_m.ts").alias(found_ts),
         *[F.col(f"_m.{v}").alias(v) for v in values],
     )

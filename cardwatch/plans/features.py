@@ -335,10 +335,12 @@ def feature_retrieval(spark: SparkSession, folder: str, features: Sequence[str]
     """
     wanted = features_by_view(features, views)
     keys = dict.fromkeys(k for view in wanted for k in view.keys)
-    rows = distinct_by(transactions(spark, folder), ["txn_id"]).select("txn_id", "event_timestamp", "is_fraud", *keys)
+    stored_rows = transactions(spark, folder)
+    rows = distinct_by(stored_rows, ["txn_id"]).select("txn_id", "event_timestamp", "is_fraud", *keys)
     for view, names in wanted.items():
         stored = feature_scan(spark, folder, view).withColumn("_order", F.struct(view.written, *view.features))
-        joined = feat.asof_join(rows, stored, view.keys, "event_timestamp", view.ts, names, view.ttl, ("_order",), found_ts="_found")
+        joined = feat.asof_join(rows, stored, view.keys, "event_timestamp", view.ts, names, view.ttl, ("_order",), found_ts="_found",
+                                drawn_from=stored_rows)
         rows = joined.select(*rows.columns, *[F.col(name).alias(f"{view.name}__{name}") for name in names])
     return rows.select("txn_id", "event_timestamp", "is_fraud", *dict.fromkeys(name.replace(":", "__") for name in features))
 

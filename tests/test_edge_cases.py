@@ -18,6 +18,7 @@ from cardwatch.operators.modeling import MODEL_INPUTS, SavedForest
 from cardwatch.plans.models import score_rows
 from cardwatch.sources.models import StoredModel
 from cardwatch.sources.tables import SCHEMAS
+from tests.conftest import rows_of
 
 UTC = timezone.utc
 T0 = datetime(2025, 4, 1, 12, 0, tzinfo=UTC)
@@ -179,6 +180,31 @@ def test_asof_join_matches_brute_force_for_a_hot_key(spark, strategy, target_row
         assert got[i] == best
 
 
+def test_large_history_asof_join_reads_its_lookups_once(spark):
+    features = feature_rows(spark, [(1, T0, 1.0, 1, 0.1, T0)])
+    lookups = spark.range(50).select("id", (F.col("id") % 5).alias("account_id"), F.lit(T0).alias("ts"))
+    joined = feat.asof_join(lookups, features, ["account_id"], "ts", strategy="buckets")
+    assert joined._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+    # Only a hot key needs its lookups' time buckets, which may come from a table with more rows.
+    copies = lookups.unionByName(lookups)
+    hot = feat.asof_join(lookups, features, ["account_id"], "ts", strategy="buckets", target_rows=10, drawn_from=copies)
+    assert rows_of(hot.collect()) == rows_of(joined.collect())
+
+
+@pytest.mark.parametrize("strategy, target_rows", [("intervals", 10**6), ("buckets", 10**6), ("buckets", 2)])
+def test_asof_join_keeps_rows_without_key_or_time_and_copies(spark, strategy, target_rows):
+    hour = timedelta(hours=1)
+    features = feature_rows(spark, [(1, T0, 1.0, 1, 0.1, T0)] * 3 + [(None, T0, 9.0, 9, 0.9, T0)] * 3 + [(1, None, 8.0, 8, 0.8, T0), (2, T0, 2.0, 2, 0.2, None)])
+    looks = [(0, 1, T0 + hour), (0, 1, T0 + hour), (1, None, T0 + hour), (2, None, T0 + hour), (3, None, None), (4, 1, None), (5, 2, T0 + 30 * hour), (6, 3, T0)]
+    schema = "id INT, account_id BIGINT, ts TIMESTAMP"
+    join = lambda looks, features: feat.asof_join(spark.createDataFrame(looks, schema), features, ["account_id"], "ts", strategy=strategy, target_rows=target_rows)
+    found = sorted((r.id, r.avg_amount) for r in join(looks, features).collect() if r.avg_amount is not None)
+    assert found == [(0, 1.0), (0, 1.0), (5, 2.0)]
+    assert join(looks, features).count() == len(looks)
+    assert [r.avg_amount for r in join(looks, features.limit(0)).collect()] == [None] * len(looks)
+    assert join([], features).count() == 0
+
+
 def test_fallback_replaces_all_three_features(spark):
     df = spark.createDataFrame([(1, 42.0, 7, None), (2, 42.0, 7, 0.2)], "id INT, avg_amount DOUBLE, transaction_count BIGINT, fraud_rate DOUBLE")
     out = {r.id: r for r in feat.with_fallback(df).collect()}
