point_in_time_join: look for busy accounts in the stored transactions

Symptom: Joining account features to 2.7 million transactions (0.08 GB of tables) wrote 205 MB of shuffle data and read 268 MB; before an account's rows were kept in one group it was 303 and 366 MB.
Evidence: Copies of transactions were removed twice, once only to count each account's rows, which shuffled 46 MB more.
Fix: The count reads the stored transactions as they are; copies can only make an account look busier, which changes how its rows are spread and not the result.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 802 -> 548 s, shuffle 3.51 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 1.01 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 3318 -> 1735 s, shuffle 22.48 -> 10.15 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 6.04 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 872 -> 369 MB; with hot keys, at 1 GB of input CPU 813 -> 481 s, shuffle 3.21 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.99 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -212,9 +212,10 @@ FROM train t LEFT JOIN snap s ON t.merchant_category = s.merchant_category
 
 def point_in_time_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct transaction with its account's newest feature snapshot valid at the transaction's own time."""
-    txns = distinct_by(transactions(spark, folder), ["txn_id"]).select("txn_id", "account_id", "event_timestamp")
+    stored_rows = transactions(spark, folder)
+    txns = distinct_by(stored_rows, ["txn_id"]).select("txn_id", "account_id", "event_timestamp")
     af = read_table(spark, folder, "account_features")
-    return feat.asof_join(txns, af, ["account_id"], "event_timestamp")
+    return feat.asof_join(txns, af, ["account_id"], "event_timestamp", drawn_from=stored_rows)
 
 
 POINT_IN_TIME_JOIN_SQL = """

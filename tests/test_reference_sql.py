@@ -58,3 +58,15 @@ def test_bucketed_asof_join_with_narrow_hot_buckets_matches_sql(spark, request,
     joined = feat.asof_join(txns, read_table(spark, folder, "account_features"), ["account_id"], "event_timestamp",
                             strategy="buckets", target_rows=200)
     assert rows_of(joined.collect()) == rows_of(duck(folder).sql(feature_jobs.POINT_IN_TIME_JOIN_SQL).fetchall())
+
+
+def test_point_in_time_join_finds_busy_accounts_before_copies_are_removed(spark, sf001, monkeypatch):
+    from cardwatch.operators import features as feat
+    from cardwatch.plans import features as feature_jobs
+
+    searched, find = [], feat.hot_key_widths
+    monkeypatch.setattr(feat, "ASOF_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(feat, "hot_key_widths", lambda rows, keys, ts, base, _: searched.append(rows) or find(rows, keys, ts, base, 200))
+    joined = feature_jobs.point_in_time_join(spark, sf001)
+    assert ["Aggregate" in rows._jdf.queryExecution().optimizedPlan().toString() for rows in searched] == [False]
+    assert rows_of(joined.collect()) == rows_of(duck(sf001).sql(feature_jobs.POINT_IN_TIME_JOIN_SQL).fetchall())
